@@ -253,12 +253,15 @@ def _scopes_of(project_key: Column, project_type: Column) -> Column:
 
 
 def scope_list(store: Store) -> DataFrame:
-    """Every scope: each stored project, each project type and ``all``."""
-    return (
+    """Every scope: each stored project, each project type and ``all`` (present
+    even when there are no projects)."""
+    per_project = (
         store.projects.select(_scopes_of(F.col("project_key"), F.col("project_type")).alias("s"))
         .select("s.scope_type", "s.scope")
-        .distinct()
+        .filter(F.col("scope_type") != ALL_SCOPE)
     )
+    everything = store.spark.createDataFrame([(ALL_SCOPE, ALL_SCOPE)], "scope_type string, scope string")
+    return per_project.unionByName(everything).distinct()
 
 
 def _scoped_pairs(store: Store, start: dt.date | None, end: dt.date | None) -> DataFrame:
