@@ -24,10 +24,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens.operators import extract as _extract
+from deliverylens.operators import load as _load
 from deliverylens.operators import metrics, reports
+from deliverylens.operators import responses as _responses
+from deliverylens.plans import build as _build
+from deliverylens.sources.capture import capture_path, read_capture
+from deliverylens.sources.capture import latest_responses as _latest
 from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
-from deliverylens.sources.store import Store, read_store
+from deliverylens.sources.store import Store, conform, read_store, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -202,3 +208,285 @@ pull_requests_with_high_complexity = _report("pull_requests_with_high_complexity
 stories_missing_pull_requests = _report("stories_missing_pull_requests")
 counts_of_stories_without_pull_requests = _report("counts_of_stories_without_pull_requests")
 releases_missing_stories = _report("releases_missing_stories")
+
+
+# --- capture ---------------------------------------------------------------
+
+
+
+def _latest_of(spark: SparkSession, store_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return _latest(read_capture(spark, capture_path(store_dir)))
+
+
+def _capture_range(latest: DataFrame) -> _build.BuildRange:
+    as_of = _build.capture_instant(latest) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rng = _build.BuildRange(None, None, as_of)
+    return _build.BuildRange(None, rng.today, as_of)
+
+
+def latest_responses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The latest capture of every requested page."""
+    return _latest_of(spark, store_dir)
+
+
+def classify_responses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """What a load does with each latest response."""
+    return _responses.classify_responses(_latest_of(spark, store_dir))
+
+
+def quarantine_responses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Write the unusable responses to a quarantine table of their own and return it."""
+    bad = _responses.quarantine_responses(_latest_of(spark, store_dir))
+    folder = fresh_dir(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(bad.schema).parquet(folder)
+
+
+def capture_status_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Responses, distinct requests and duplicates per endpoint and status."""
+    ensure_utc(spark)
+    return _responses.capture_status_counts(read_capture(spark, capture_path(store_dir)))
+
+
+def release_capture_completeness(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Whether each requested release's issue pages were captured to the end."""
+    return _responses.release_capture_completeness(_latest_of(spark, store_dir))
+
+
+def extract_projects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Software projects of the captured project list."""
+    return _extract.extract_projects(_latest_of(spark, store_dir))
+
+
+def extract_releases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Released versions of software projects up to the capture day."""
+    latest = _latest_of(spark, store_dir)
+    rng = _capture_range(latest)
+    return _extract.extract_releases(latest, rng.start, rng.end)
+
+
+def extract_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One story row per captured issue and requested release."""
+    return _extract.extract_stories(_latest_of(spark, store_dir))
+
+
+def choose_link_responses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The development-status lookup believed for each story."""
+    return _extract.choose_link_responses(_latest_of(spark, store_dir))
+
+
+def extract_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Pull requests each story links to, from its chosen lookup."""
+    return _extract.extract_story_links(_extract.choose_link_responses(_latest_of(spark, store_dir)))
+
+
+def summarize_commits(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Commit count and day range per pull request from captured commit pages."""
+    return _extract.summarize_commits(_latest_of(spark, store_dir))
+
+
+def extract_pr_details(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Detail columns of every pull request found in the capture."""
+    return _extract.extract_pr_details(_latest_of(spark, store_dir))
+
+
+def pull_requests_not_found(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Pull requests the code host reported as not found."""
+    return _extract.pull_requests_not_found(_latest_of(spark, store_dir))
+
+
+# --- loaders ---------------------------------------------------------------
+
+
+def _write_tables(spark: SparkSession, purpose: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write changed tables to a new folder of the shared folder and read them back."""
+    folder = fresh_dir(spark, purpose)
+    out = {}
+    for name, df in tables.items():
+        conform(df, name).write.mode("errorifexists").parquet(table_path(folder, name))
+        out[name] = read_table(spark, folder, name)
+    return out
+
+
+def _loaded(spark: SparkSession, store_dir: str):
+    store = _open(spark, store_dir)
+    latest = _responses.usable_responses(_latest_of(spark, store_dir))
+    return store, latest, _capture_range(latest)
+
+
+def load_projects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Add the captured software projects to the stored ones; write the table."""
+    store, latest, rng = _loaded(spark, store_dir)
+    new = _load.load_projects(store, _extract.extract_projects(latest), rng.as_of)
+    out = _write_tables(spark, "projects", projects=new.projects)["projects"]
+    return metrics.list_projects(store.with_tables(projects=out))
+
+
+def retag_projects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Give projects without a type (NULL or empty) the type ``unknown``; write the table."""
+    store = _open(spark, store_dir)
+    untyped = store.projects.filter(
+        F.col("project_type").isNull() | (F.col("project_type") == "")
+    ).select("project_key")
+    new = _load.retag_projects(store, untyped, metrics.UNKNOWN_TYPE)
+    out = _write_tables(spark, "projects", projects=new.projects)["projects"]
+    return metrics.list_projects(store.with_tables(projects=out))
+
+
+RELEASE_COLUMNS = ["id", "release_internal_id", "release_title", "release_description", "release_date", "project_id"]
+STORY_OUTPUT = ["id", "story_internal_id", "story_key", "story_title", "story_type", "story_created", "story_resolved"]
+
+
+def load_releases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Add captured releases (up to the capture day) of stored projects; write the table."""
+    store, latest, rng = _loaded(spark, store_dir)
+    batch = _extract.extract_releases(latest, rng.start, rng.end)
+    new = _load.load_releases(store, batch, rng.as_of)
+    return _write_tables(spark, "releases", releases=new.releases)["releases"].select(*RELEASE_COLUMNS)
+
+
+def _typed_stories(stories: DataFrame) -> DataFrame:
+    from deliverylens.functions.dates import instant
+
+    return stories.select(
+        "id",
+        "story_internal_id",
+        "story_key",
+        "story_title",
+        "story_type",
+        instant(F.col("story_created")).alias("story_created"),
+        instant(F.col("story_resolved")).alias("story_resolved"),
+    )
+
+
+def _story_batch(latest: DataFrame) -> DataFrame:
+    return _load.story_batch(_extract.with_story_times(_extract.story_rows(latest)))
+
+
+def load_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Add captured stories, first write wins on internal id and key; write the table."""
+    store, latest, rng = _loaded(spark, store_dir)
+    new = _load.load_stories(store, _story_batch(latest), rng.as_of)
+    return _typed_stories(_write_tables(spark, "stories", stories=new.stories)["stories"])
+
+
+def link_release_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Load captured releases and stories, then link them; write the three tables."""
+    store, latest, rng = _loaded(spark, store_dir)
+    store = _load.load_releases(store, _extract.extract_releases(latest, rng.start, rng.end), rng.as_of)
+    batch = _story_batch(latest)
+    store = _load.load_stories(store, batch, rng.as_of)
+    store = _load.link_release_stories(store, batch)
+    out = _write_tables(
+        spark,
+        "release-links",
+        releases=store.releases,
+        stories=store.stories,
+        releases_stories=store.releases_stories,
+    )
+    return _load.release_story_links(store.with_tables(**out))
+
+
+def load_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Store stubs and story links from the chosen lookups; write both tables."""
+    store, latest, rng = _loaded(spark, store_dir)
+    links = _extract.extract_story_links(_extract.choose_link_responses(latest))
+    store = _load.load_story_links(store, links, rng.as_of)
+    out = _write_tables(
+        spark,
+        "story-links",
+        pull_requests=store.pull_requests,
+        stories_pull_requests=store.stories_pull_requests,
+    )
+    return _load.story_pull_request_links(store.with_tables(**out))
+
+
+def mark_empty_releases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Mark releases whose complete listing held none of their stories; write the markers."""
+    store, latest, rng = _loaded(spark, store_dir)
+    batch = _extract.extract_stories(latest)
+    completeness = _responses.release_capture_completeness(latest)
+    store = _load.mark_empty_releases(store, batch, completeness, rng.as_of)
+    out = _write_tables(spark, "release-markers", releases_without_stories=store.releases_without_stories)
+    return _load.empty_release_markers(store.with_tables(**out))
+
+
+def mark_unlinked_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Mark stories whose chosen lookup named no pull request; write the markers."""
+    store, latest, rng = _loaded(spark, store_dir)
+    links = _extract.extract_story_links(_extract.choose_link_responses(latest))
+    store = _load.mark_unlinked_stories(store, links, rng.as_of)
+    out = _write_tables(
+        spark, "story-markers", stories_without_pull_requests=store.stories_without_pull_requests
+    )
+    return _load.unlinked_story_markers(store.with_tables(**out))
+
+
+def apply_pr_details(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Merge captured details into stored pull requests and record not-found ones."""
+    store, latest, rng = _loaded(spark, store_dir)
+    store = _load.apply_pr_details(
+        store, _extract.extract_pr_details(latest), _extract.pull_requests_not_found(latest), rng.as_of
+    )
+    out = _write_tables(
+        spark,
+        "pr-details",
+        pull_requests=store.pull_requests,
+        pull_requests_fetch_failures=store.pull_requests_fetch_failures,
+    )
+    return _load.pull_request_rows(store.with_tables(**out))
+
+
+def pending_releases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Releases dated before the day of the store's last load still waiting for stories."""
+    store = _open(spark, store_dir)
+    today = _build.BuildRange(None, None, store_window(store).as_of).today
+    return _load.pending_releases(store, today)
+
+
+def pending_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every story still waiting for a pull request lookup."""
+    return _load.pending_stories(_open(spark, store_dir), limit=None)
+
+
+def pending_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every stub pull request still waiting for details."""
+    return _load.pending_pull_requests(_open(spark, store_dir), limit=None)
+
+
+# --- build -----------------------------------------------------------------
+
+
+def _build_until(spark: SparkSession, store_dir: str, stop_after: str) -> Store:
+    store, latest, rng = _loaded(spark, store_dir)
+    _responses.check_no_abort(_latest_of(spark, store_dir))
+    return _build.run_stages(store, latest, rng, fresh_dir(spark, "build"), stop_after)
+
+
+def build_projects_and_releases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """First build stage; every release after it."""
+    return _build_until(spark, store_dir, "projects-and-releases").releases.select(*RELEASE_COLUMNS)
+
+
+def build_release_stories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """First two build stages; every release-story link after them."""
+    return _load.release_story_links(_build_until(spark, store_dir, "release-stories"))
+
+
+def build_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
+    """First three build stages; every story-PR link after them."""
+    return _load.story_pull_request_links(_build_until(spark, store_dir, "story-links"))
+
+
+def build_pr_details(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All four build stages; every pull request after them."""
+    return _load.pull_request_rows(_build_until(spark, store_dir, "pr-details"))
+
+
+def build_delivery_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The whole resumable build into a new folder; row counts of the nine tables."""
+    ensure_utc(spark)
+    return _build.build_delivery_store(
+        spark, store_dir, capture_path(store_dir), fresh_dir(spark, "build")
+    )
