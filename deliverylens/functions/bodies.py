@@ -135,10 +135,15 @@ def is_valid_json(body: Column) -> Column:
 
 
 def json_kind(body: Column) -> Column:
-    """``array``, ``object`` or ``scalar`` for valid JSON, NULL otherwise."""
-    kind = F.schema_of_variant(F.try_parse_json(body))
+    """``array``, ``object`` or ``scalar`` for valid JSON, NULL otherwise.
+
+    Validity needs a full parse; the kind of a valid document is then told by
+    its first non-blank character, which is cheaper than deriving its schema.
+    """
+    first = F.regexp_extract(body, r"^\s*(\S)", 1)
     return (
-        F.when(kind.startswith("ARRAY"), F.lit("array"))
-        .when(kind.startswith("OBJECT"), F.lit("object"))
-        .when(kind.isNotNull(), F.lit("scalar"))
+        F.when(~is_valid_json(body), F.lit(None).cast("string"))
+        .when(first == "[", F.lit("array"))
+        .when(first == "{", F.lit("object"))
+        .otherwise(F.lit("scalar"))
     )

@@ -461,7 +461,9 @@ def pending_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
 def _build_until(spark: SparkSession, store_dir: str, stop_after: str) -> Store:
     store, latest, rng = _loaded(spark, store_dir)
     _responses.check_no_abort(_latest_of(spark, store_dir))
-    return _build.run_stages(store, latest, rng, fresh_dir(spark, "build"), stop_after)
+    root = fresh_dir(spark, "build")
+    latest = _build.materialized_capture(spark, latest, root)
+    return _build.run_stages(store, latest, rng, root, stop_after)
 
 
 def build_projects_and_releases(spark: SparkSession, store_dir: str) -> DataFrame:

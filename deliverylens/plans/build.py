@@ -131,6 +131,23 @@ _STAGE_FUNCTIONS = {
 }
 
 
+def materialized_capture(spark: SparkSession, latest: DataFrame, build_root: str) -> DataFrame:
+    """The usable latest responses written once under the build folder,
+    partitioned by endpoint, and read back.
+
+    Every stage and every check reads this table instead of de-duplicating the
+    raw capture again, and each stage's endpoint filter prunes partitions.
+    """
+    folder = f"{build_root.rstrip('/')}/latest-responses"
+    done = f"{folder}.done"
+    if not path_exists(spark, f"{done}/_SUCCESS"):
+        attempt = f"{folder}-{uuid.uuid4().hex}"
+        latest.repartition("endpoint", "request_key").write.partitionBy("endpoint").parquet(attempt)
+        spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.text(done)
+    path = spark.read.text(done).first()[0]
+    return spark.read.schema(latest.schema).parquet(path).select(*latest.columns)
+
+
 def _stage_name(build_root: str, stage: str) -> str:
     return f"{build_root.rstrip('/')}/{STAGES.index(stage) + 1}-{stage}"
 
@@ -202,6 +219,6 @@ def build_delivery_store(
     quarantine = f"{build_root.rstrip('/')}/quarantine"
     if not path_exists(spark, quarantine):
         quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
-    latest = usable_responses(latest_all)
+    latest = materialized_capture(spark, usable_responses(latest_all), build_root)
     store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after)
     return store_row_counts(store)
