@@ -24,7 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens.operators import adhoc
+from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
+from deliverylens.operators import integrity
 from deliverylens.operators import load as _load
 from deliverylens.operators import metrics, reports
 from deliverylens.operators import responses as _responses
@@ -33,7 +36,9 @@ from deliverylens.sources.capture import capture_path, read_capture
 from deliverylens.sources.capture import latest_responses as _latest
 from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
-from deliverylens.sources.store import Store, conform, read_store, read_table, table_path
+from deliverylens.sources.store import Store, conform, read_store, read_table, table_path, write_store
+from deliverylens.streaming import streams
+from deliverylens.streaming.pages import StreamFolders
 
 
 @dataclass(frozen=True)
@@ -132,12 +137,15 @@ def lead_time_by_scope(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def lead_time_trends(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Monthly series of every scope with data (the chart job)."""
+    """Monthly series of every scope with data (the chart job): one series per
+    scope written under a new folder of the shared folder, and read back."""
     store = _open(spark, store_dir)
     w = store_window(store)
     if w.start is None:
-        return metrics.lead_time_trends(store, dt.date(2000, 1, 2), dt.date(2000, 1, 1))
-    return metrics.lead_time_trends(store, w.start, w.end)
+        trends = metrics.lead_time_trends(store, dt.date(2000, 1, 2), dt.date(2000, 1, 1))
+    else:
+        trends = metrics.lead_time_trends(store, w.start, w.end)
+    return metrics.write_trend_series(trends, fresh_dir(spark, "lead-time-trends"))
 
 
 def lead_time_by_release(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -311,7 +319,7 @@ def _write_tables(spark: SparkSession, purpose: str, **tables: DataFrame) -> dic
 
 def _loaded(spark: SparkSession, store_dir: str):
     store = _open(spark, store_dir)
-    latest = _responses.usable_responses(_latest_of(spark, store_dir))
+    latest = _latest_of(spark, store_dir)
     return store, latest, _capture_range(latest)
 
 
@@ -492,3 +500,70 @@ def build_delivery_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return _build.build_delivery_store(
         spark, store_dir, capture_path(store_dir), fresh_dir(spark, "build")
     )
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def stream_commit_summaries(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stream the capture's commit pages; current summary of every pull request."""
+    ensure_utc(spark)
+    folders = StreamFolders(fresh_dir(spark, "commit-summaries-stream"))
+    return streams.stream_commit_summaries(spark, capture_path(store_dir), folders)
+
+
+def stream_pr_details_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stream pull and commit pages, then merge the current details into the
+    stored pull requests; write the merged tables and return the pull requests."""
+    store = _open(spark, store_dir)
+    root = fresh_dir(spark, "pr-details-stream")
+    folders = StreamFolders(f"{root}/stream")
+    streams.stream_pr_details(spark, capture_path(store_dir), folders)
+    as_of = _capture_range(_latest_of(spark, store_dir)).as_of
+    merged = streams.upsert_streamed_details(store, folders, as_of)
+    out = write_store(merged, f"{root}/store", source=store_dir)
+    return _load.pull_request_rows(out)
+
+
+def stream_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stream development-status lookups, then store stubs, links and no-link
+    markers from the current lookups; return every story-PR link."""
+    store = _open(spark, store_dir)
+    root = fresh_dir(spark, "story-links-stream")
+    folders = StreamFolders(f"{root}/stream")
+    streams.stream_story_links(spark, capture_path(store_dir), folders)
+    as_of = _capture_range(_latest_of(spark, store_dir)).as_of
+    linked = streams.store_streamed_links(store, folders, as_of)
+    out = write_store(linked, f"{root}/store", source=store_dir)
+    return _load.story_pull_request_links(out)
+
+
+# --- store access and sinks ------------------------------------------------
+
+
+def ad_hoc_sql(spark: SparkSession, store_dir: str) -> DataFrame:
+    """A parameterised statement over the store's tables and views: lead time
+    per project type over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    params = {
+        "min_lead_time": 1,
+        "start": w.start or dt.date(1970, 1, 1),
+        "end": w.end or dt.date(1970, 1, 1),
+    }
+    return adhoc.query(store, adhoc.LEAD_TIME_BY_PROJECT_TYPE, params)
+
+
+def referential_integrity_check(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rows and orphans of every reference; orphan rows written to a quarantine folder."""
+    store = _open(spark, store_dir)
+    return integrity.referential_integrity_check(store, fresh_dir(spark, "orphans"))
+
+
+def export_outlier_reports(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Run the twelve reports as of the store's last load and write the non-empty
+    ones as CSV under a new folder of the shared folder."""
+    store = _open(spark, store_dir)
+    return _export.export_outlier_reports(
+        store, fresh_dir(spark, "reports"), store_window(store).as_of
+    )

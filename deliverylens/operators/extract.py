@@ -198,36 +198,61 @@ def extract_story_links(chosen: DataFrame) -> DataFrame:
     )
 
 
+def link_lookup_page(status: Column, body: Column) -> Column:
+    """What one development-status response contributes: whether a load believes
+    it (status 200 and a non-empty ``detail``) and the pull requests it names."""
+    usable = (status == 200) & has_pull_request_detail(body)
+    return F.struct(
+        usable.alias("usable"),
+        F.when(usable, pull_request_links(body)).alias("links"),
+    )
+
+
+def choose_links(pages: DataFrame) -> DataFrame:
+    """(story_internal_id, pull_requests) from latest lookup pages carrying
+    :func:`link_lookup_page` fields: the links of the smallest usable rank, an
+    empty list when no rank is usable.  Equals :func:`extract_story_links` of
+    :func:`choose_link_responses` over the same responses."""
+    chosen = F.min(F.when(F.col("usable"), F.struct("seq", "links")))
+    return pages.groupBy(F.col("request_key").alias("story_internal_id")).agg(
+        chosen.alias("c")
+    ).select(
+        "story_internal_id",
+        F.coalesce(F.col("c.links"), F.array().cast(f"array<{PR_LINK}>")).alias("pull_requests"),
+    )
+
+
 def _commit_day(commit: Column) -> Column:
     author = commit.getField("commit").getField("author").getField("date")
     committer = commit.getField("commit").getField("committer").getField("date")
     return written_date(F.coalesce(F.nullif(author, F.lit("")), committer))
 
 
-def summarize_commits(latest: DataFrame) -> DataFrame:
-    """Commit count and first and last commit day per pull request.
-
-    Only pages before the first failed page (status other than 200, or a body
-    that is not a JSON array) count.  Each page is reduced to its count and
-    day range with array functions, then pages are combined per pull request;
-    the window and the aggregate share one shuffle by ``request_key``.
-    """
-    pages = latest.filter(F.col("endpoint") == "commits")
-    failed = (F.col("status") != 200) | F.coalesce(json_kind(F.col("body")) != "array", F.lit(True))
-    first_failed = F.min(F.when(failed, F.col("seq"))).over(Window.partitionBy("request_key"))
-    commits = parse(F.col("body"), COMMITS_BODY)
+def commit_page(status: Column, body: Column) -> Column:
+    """What one commits page contributes: whether it is usable (status 200 and a
+    JSON array), its commit count and its first and last commit day."""
+    ok = (status == 200) & F.coalesce(json_kind(body) == "array", F.lit(False))
+    commits = parse(body, COMMITS_BODY)
     days = F.transform(commits, _commit_day)
-    per_page = (
-        pages.withColumn("first_failed", first_failed)
-        .withColumn(
-            "used", F.col("first_failed").isNull() | (F.col("seq") < F.col("first_failed"))
-        )
-        .select(
-            "request_key",
-            F.when(F.col("used"), F.size(commits)).alias("n"),
-            F.when(F.col("used"), F.array_min(days)).alias("first_day"),
-            F.when(F.col("used"), F.array_max(days)).alias("last_day"),
-        )
+    return F.struct(
+        ok.alias("ok"),
+        F.when(ok, F.size(commits)).alias("n"),
+        F.when(ok, F.array_min(days)).alias("first_day"),
+        F.when(ok, F.array_max(days)).alias("last_day"),
+    )
+
+
+def combine_commit_pages(pages: DataFrame) -> DataFrame:
+    """Per ``request_key``, roll up latest commit pages carrying :func:`commit_page`
+    fields: only pages before the first unusable one count.  The window and the
+    aggregate share one shuffle by ``request_key``."""
+    first_failed = F.min(F.when(~F.col("ok"), F.col("seq"))).over(Window.partitionBy("request_key"))
+    used = F.col("first_failed").isNull() | (F.col("seq") < F.col("first_failed"))
+    per_page = pages.withColumn("first_failed", first_failed).select(
+        "request_key",
+        F.when(used, F.col("n")).alias("n"),
+        F.when(used, F.col("first_day")).alias("first_day"),
+        F.when(used, F.col("last_day")).alias("last_day"),
     )
     return per_page.groupBy("request_key").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("commit_count"),
@@ -236,6 +261,19 @@ def summarize_commits(latest: DataFrame) -> DataFrame:
     )
 
 
+def summarize_commits(latest: DataFrame) -> DataFrame:
+    """Commit count and first and last commit day per pull request.
+
+    Only pages before the first failed page (status other than 200, or a body
+    that is not a JSON array) count.  Each page is reduced to its count and
+    day range with array functions, then pages are combined per pull request.
+    """
+    pages = latest.filter(F.col("endpoint") == "commits").select(
+        "request_key", "seq", commit_page(F.col("status"), F.col("body")).alias("p")
+    )
+    return combine_commit_pages(pages.select("request_key", "seq", "p.*"))
+
+
 PR_DETAIL_OUTPUT = (
     "pr_owner",
     "pr_repository",
@@ -250,24 +288,44 @@ PR_DETAIL_OUTPUT = (
 )
 
 
-def extract_pr_details(latest: DataFrame) -> DataFrame:
-    """Detail columns of every pull request answered with status 200, with its
-    commit summary (0 and NULL days when it has none)."""
-    pulls = latest.filter((F.col("endpoint") == "pull") & (F.col("status") == 200))
-    body = parse(F.col("body"), PULL_BODY)
-    details = pulls.select(
-        "request_key",
-        *split_pr_key(F.col("request_key")),
-        body.getField("title").alias("pr_title"),
-        written_date(body.getField("created_at")).alias("pr_open"),
-        written_date(body.getField("closed_at")).alias("pr_close"),
-        body.getField("changed_files").alias("changed_files_count"),
+def pull_page(body: Column) -> Column:
+    """The detail fields of one pull response body."""
+    parsed = parse(body, PULL_BODY)
+    return F.struct(
+        parsed.getField("title").alias("pr_title"),
+        written_date(parsed.getField("created_at")).alias("pr_open"),
+        written_date(parsed.getField("closed_at")).alias("pr_close"),
+        parsed.getField("changed_files").alias("changed_files_count"),
     )
+
+
+def pr_details(pulls: DataFrame, commit_summary: DataFrame) -> DataFrame:
+    """Detail rows, with their ``request_key``, from status-200 pull pages carrying
+    :func:`pull_page` fields and commit summaries (0 and NULL days for a pull
+    request without one)."""
     return (
-        details.join(summarize_commits(latest), "request_key", "left")
+        pulls.select(
+            "request_key",
+            *split_pr_key(F.col("request_key")),
+            "pr_title",
+            "pr_open",
+            "pr_close",
+            "changed_files_count",
+        )
+        .join(commit_summary, "request_key", "left")
         .withColumn("commit_count", F.coalesce("commit_count", F.lit(0)).cast("long"))
-        .select(*PR_DETAIL_OUTPUT)
+        .select("request_key", *PR_DETAIL_OUTPUT)
+    )
+
+
+def extract_pr_details(latest: DataFrame) -> DataFrame:
+    """Detail columns of every pull request answered with status 200, with its
+    commit summary (0 and NULL days when it has none)."""
+    pulls = latest.filter((F.col("endpoint") == "pull") & (F.col("status") == 200)).select(
+        "request_key", pull_page(F.col("body")).alias("p")
     )
+    details = pr_details(pulls.select("request_key", "p.*"), summarize_commits(latest))
+    return details.select(*PR_DETAIL_OUTPUT)
 
 
 def pull_requests_not_found(latest: DataFrame) -> DataFrame:

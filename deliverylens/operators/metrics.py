@@ -504,3 +504,32 @@ def load_progress(store: Store) -> DataFrame:
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+TREND_COLUMNS = (
+    "scope_type",
+    "scope",
+    "month",
+    "median_lead_time",
+    "mean_lead_time",
+    "scope_median",
+    "scope_pr_count",
+)
+
+
+def write_trend_series(trends: DataFrame, folder: str) -> DataFrame:
+    """Write one chart series per scope (a Parquet folder per scope type and
+    scope) and return what was written.
+
+    The series are read back with the written schema, so scope names that look
+    like numbers stay text.
+    """
+    schema = trends.select(*TREND_COLUMNS).schema
+    (
+        trends.repartition("scope_type", "scope")
+        .sortWithinPartitions("scope_type", "scope", "month")
+        .write.mode("errorifexists")
+        .partitionBy("scope_type", "scope")
+        .parquet(folder)
+    )
+    return trends.sparkSession.read.schema(schema).parquet(folder).select(*TREND_COLUMNS)

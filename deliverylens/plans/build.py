@@ -11,8 +11,10 @@ Each stage writes its whole store to its own folder under the build folder.
 That cuts the lineage between stages and makes the build resumable: a stage
 whose folder is complete is read back instead of recomputed.  The build never
 writes to the folder it reads.  Before anything is written the capture is
-checked for responses that must abort a load, and unusable responses are set
-aside in a quarantine table.
+checked for responses that must abort a load, and unusable responses are
+copied aside to a quarantine table for inspection.  They stay in the capture
+the stages read: an unusable lookup counts as "no pull request" and an unusable
+commits page ends the pages that count, exactly as the extractors define.
 
 Items are never looked up twice: once linked, marked or filled in, late data
 for them is not applied (calling the loaders directly does apply it).  A
@@ -36,7 +38,6 @@ from deliverylens.operators.responses import (
     check_no_abort,
     quarantine_responses,
     release_capture_completeness,
-    usable_responses,
 )
 from deliverylens.sources.capture import latest_responses, read_capture
 from deliverylens.sources.store import (
@@ -132,7 +133,7 @@ _STAGE_FUNCTIONS = {
 
 
 def materialized_capture(spark: SparkSession, latest: DataFrame, build_root: str) -> DataFrame:
-    """The usable latest responses written once under the build folder,
+    """The latest responses written once under the build folder,
     partitioned by endpoint, and read back.
 
     Every stage and every check reads this table instead of de-duplicating the
@@ -219,6 +220,6 @@ def build_delivery_store(
     quarantine = f"{build_root.rstrip('/')}/quarantine"
     if not path_exists(spark, quarantine):
         quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
-    latest = materialized_capture(spark, usable_responses(latest_all), build_root)
+    latest = materialized_capture(spark, latest_all, build_root)
     store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after)
     return store_row_counts(store)
