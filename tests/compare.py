@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = (
     "projects",
@@ -46,6 +47,8 @@ def _norm(value):
         return value
     if hasattr(value, "as_integer_ratio") and not isinstance(value, (int, bool)):
         return round(float(value), 6)
+    if isinstance(value, Row):
+        value = value.asDict(recursive=False)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
