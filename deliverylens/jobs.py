@@ -471,7 +471,7 @@ def _build_until(spark: SparkSession, store_dir: str, stop_after: str) -> Store:
     _responses.check_no_abort(_latest_of(spark, store_dir))
     root = fresh_dir(spark, "build")
     latest = _build.materialized_capture(spark, latest, root)
-    return _build.run_stages(store, latest, rng, root, stop_after)
+    return _build.run_stages(store, latest, rng, root, stop_after, store_dir)
 
 
 def build_projects_and_releases(spark: SparkSession, store_dir: str) -> DataFrame:

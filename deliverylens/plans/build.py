@@ -7,9 +7,11 @@ Four stages run in order, each on the tables the one before left:
 3. pull request links of stories still pending, stubs, and no-link markers;
 4. details of stub pull requests still pending, and not-found markers.
 
-Each stage writes its whole store to its own folder under the build folder.
-That cuts the lineage between stages and makes the build resumable: a stage
-whose folder is complete is read back instead of recomputed.  The build never
+Each stage writes the tables it changed to its own folder under the build
+folder, with a manifest of where all nine tables of its store live; the last
+stage writes all nine, so its folder is the new store.  That cuts the lineage
+between stages and makes the build resumable: a stage whose folder is complete
+is read back instead of recomputed.  The build never
 writes to the folder it reads.  Before anything is written the capture is
 checked for responses that must abort a load, and unusable responses are
 copied aside to a quarantine table for inspection.  They stay in the capture
@@ -41,12 +43,15 @@ from deliverylens.operators.responses import (
 )
 from deliverylens.sources.capture import latest_responses, read_capture
 from deliverylens.sources.store import (
+    TABLE_NAMES,
     Store,
+    conform,
     initialize_store,
     path_exists,
     read_store,
+    read_table,
     store_row_counts,
-    write_store,
+    table_path,
 )
 
 STAGES = ("projects-and-releases", "release-stories", "story-links", "pr-details")
@@ -153,12 +158,17 @@ def _stage_name(build_root: str, stage: str) -> str:
     return f"{build_root.rstrip('/')}/{STAGES.index(stage) + 1}-{stage}"
 
 
+# Name of the small table, inside a stage folder, that says where each of the
+# nine tables of the stage's store lives.
+MANIFEST = "_tables"
+
+
 def finished_stage(spark: SparkSession, build_root: str, stage: str) -> str | None:
     """Folder of a finished stage, or ``None``.
 
-    A stage writes its store to a fresh attempt folder and only then records
-    that folder in its ``.done`` marker, so a stage stopped half-way leaves no
-    marker and is simply run again into a new attempt folder.
+    A stage writes to a fresh attempt folder and only then records that folder
+    in its ``.done`` marker, so a stage stopped half-way leaves no marker and is
+    simply run again into a new attempt folder.
     """
     done = f"{_stage_name(build_root, stage)}.done"
     if not path_exists(spark, f"{done}/_SUCCESS"):
@@ -166,23 +176,67 @@ def finished_stage(spark: SparkSession, build_root: str, stage: str) -> str | No
     return spark.read.text(done).first()[0]
 
 
+def _write_stage(
+    before: Store, after: Store, locations: dict[str, str], folder: str, everything: bool
+) -> dict[str, str]:
+    """Write the tables a stage changed (all nine when ``everything``) to
+    ``folder`` and a manifest of where every table of the stage's store lives.
+
+    A loader leaves the tables it does not touch as the very same DataFrames,
+    so a table is unchanged exactly when it is the object the stage received.
+    Intermediate stages therefore write two or three tables instead of nine.
+    """
+    spark = after.spark
+    out: dict[str, str] = {}
+    for name in TABLE_NAMES:
+        if everything or after.table(name) is not before.table(name):
+            conform(after.table(name), name).write.mode("errorifexists").parquet(table_path(folder, name))
+            out[name] = folder
+        else:
+            out[name] = locations[name]
+    manifest = spark.createDataFrame(sorted(out.items()), "table_name string, root string")
+    manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
+    return out
+
+
+def _read_stage(spark: SparkSession, folder: str) -> dict[str, str]:
+    rows = spark.read.schema("table_name string, root string").json(f"{folder}/{MANIFEST}").collect()
+    return {r["table_name"]: r["root"] for r in rows}
+
+
+def _read_located(spark: SparkSession, locations: dict[str, str]) -> Store:
+    return Store(**{name: read_table(spark, locations[name], name) for name in TABLE_NAMES})
+
+
 def run_stages(
     store: Store,
     latest: DataFrame,
     rng: BuildRange,
     build_root: str,
     stop_after: str | None = None,
+    source_root: str | None = None,
 ) -> Store:
     """Run the stages in order, each written to its own folder; finished stages
-    are read back instead of recomputed.  ``stop_after`` ends the run after a stage."""
+    are read back instead of recomputed.  ``stop_after`` ends the run after a stage.
+
+    ``store`` is read from ``source_root``.  Intermediate stages write only the
+    tables they changed; the last stage writes all nine tables, so its folder
+    is a complete new store.  Every stage reads the tables of the stage before
+    from where they were written, which cuts the lineage between stages.
+    """
     spark = store.spark
+    locations = {name: source_root for name in TABLE_NAMES} if source_root else None
     for stage in STAGES:
         folder = finished_stage(spark, build_root, stage)
         if folder is not None:
-            store = read_store(spark, folder)
+            locations = _read_stage(spark, folder)
+            store = _read_located(spark, locations)
         else:
+            last = stage == STAGES[-1]
             folder = f"{_stage_name(build_root, stage)}-{uuid.uuid4().hex}"
-            store = write_store(_STAGE_FUNCTIONS[stage](store, latest, rng), folder)
+            after = _STAGE_FUNCTIONS[stage](store, latest, rng)
+            locations = _write_stage(store, after, locations or {}, folder, last or locations is None)
+            store = _read_located(spark, locations)
             spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(
                 f"{_stage_name(build_root, stage)}.done"
             )
@@ -221,5 +275,5 @@ def build_delivery_store(
     if not path_exists(spark, quarantine):
         quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
     latest = materialized_capture(spark, latest_all, build_root)
-    store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after)
+    store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
     return store_row_counts(store)
