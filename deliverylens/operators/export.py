@@ -14,6 +14,7 @@ multi-line titles survive a round trip (read them back with ``multiLine``).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -45,28 +46,52 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark, folder: str, schema) -> DataFrame:
-    """Read a report written by :func:`write_csv`."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(folder)
+    """Read a report written by :func:`write_csv`.
+
+    The writer leaves a NULL field empty and writes an empty string as ``""``.
+    The reader is given a NULL marker that never occurs, so an empty quoted
+    field stays an empty string while an empty unquoted field reads as NULL.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .csv(folder)
+    )
 
 
 def export_outlier_reports(
-    store: Store, root: str, as_of: dt.datetime, lookback_days: int = reports.LOOKBACK_DAYS
+    store: Store,
+    root: str,
+    as_of: dt.datetime,
+    lookback_days: int = reports.LOOKBACK_DAYS,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run the twelve reports with one ``as_of`` and write the non-empty ones.
 
-    Each report is computed once: it is persisted, counted, written if it has
-    rows, and released.  Returns (report, row_count, written) in run order.
+    The windowed reports run on :func:`~deliverylens.operators.reports.recent_store`,
+    so the large tables are scanned once for all of them.  Up to
+    ``parallelism`` reports run as concurrent Spark jobs.  Each report is
+    computed once: it is persisted, counted, written if it has rows, and
+    released.  Returns (report, row_count, written) in run order.
     """
     spark = store.spark
     folder = report_folder(root, as_of)
-    rows = []
-    for name in reports.REPORTS:
-        df = reports.run_report(name, store, as_of, lookback_days).persist(StorageLevel.MEMORY_AND_DISK)
+    recent = reports.recent_store(store, as_of, lookback_days)
+
+    def run(name: str) -> tuple[str, int, bool]:
+        source = recent if name in reports.WINDOWED_REPORTS else store
+        df = reports.run_report(name, source, as_of, lookback_days)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = df.count()
             if count > 0:
                 write_csv(df, f"{folder}/{name}")
         finally:
             df.unpersist()
-        rows.append((name, count, count > 0))
+        return name, count, count > 0
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, reports.REPORTS))
     return spark.createDataFrame(rows, "report string, row_count bigint, written boolean")

@@ -30,6 +30,7 @@ from deliverylens.functions.dates import (
     written_date,
 )
 from deliverylens.functions.urls import pr_url
+from deliverylens.plans.lineage import cut
 from deliverylens.sources.store import Store
 
 LOOKBACK_DAYS = 60
@@ -438,3 +439,58 @@ def run_report(name: str, store: Store, as_of: dt.datetime, lookback_days: int =
     if name == "releases_missing_stories":
         return fn(store)
     return fn(store, as_of, lookback_days)
+
+
+# Reports that read only releases inside a look-back window and what those
+# releases link to; the other three also read older releases.
+WINDOWED_REPORTS = tuple(
+    name
+    for name in REPORTS
+    if name
+    not in (
+        "releases_with_shared_stories",
+        "counts_of_stories_without_pull_requests",
+        "releases_missing_stories",
+    )
+)
+
+
+def recent_store(store: Store, as_of: dt.datetime, lookback_days: int = LOOKBACK_DAYS) -> Store:
+    """The part of the store the windowed reports read, checkpointed.
+
+    Releases dated on or after the earlier of the two window starts, their
+    story links, those stories, the stories' pull request links and those pull
+    requests; projects and markers stay whole.  Each large table is scanned
+    once with a semi-join against the recent keys, instead of once per report.
+    Recent releases are a small share of the history, so the restricted tables
+    are small, but nothing here assumes so: the semi-joins shuffle when their
+    key sets are large.
+    """
+    first_day = min(
+        instant_window_start(as_of, lookback_days), date_window_start(as_of, lookback_days)
+    )
+    releases = cut(store.releases.filter(F.col("release_date") >= F.lit(first_day)))
+    links = cut(
+        store.releases_stories.join(
+            releases.select(F.col("id").alias("release_id")), "release_id", "left_semi"
+        )
+    )
+    story_ids = links.select(F.col("story_id").alias("id")).distinct()
+    stories = cut(store.stories.join(story_ids, "id", "left_semi"))
+    story_prs = cut(
+        store.stories_pull_requests.join(
+            story_ids.select(F.col("id").alias("story_id")), "story_id", "left_semi"
+        )
+    )
+    prs = cut(
+        store.pull_requests.join(
+            story_prs.select(F.col("pr_id").alias("id")).distinct(), "id", "left_semi"
+        )
+    )
+    return store.with_tables(
+        releases=releases,
+        releases_stories=links,
+        stories=stories,
+        stories_pull_requests=story_prs,
+        pull_requests=prs,
+    )
