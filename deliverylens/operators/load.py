@@ -43,30 +43,30 @@ def first_writes(
     rows clashing with it are certainly not.  Each round inserts the former,
     drops the latter and repeats on the rest, so clean data takes one round and
     every round makes progress.  Rows with a NULL key are rejected.
+
+    The candidates and each round's winners are checkpointed, so the stored
+    keys are scanned once and no round recomputes the rounds before it.
     """
     spark = batch.sparkSession
-    cand = (
+    cand = cut(
         batch.filter(F.col(key_a).isNotNull() & F.col(key_b).isNotNull())
         .join(stored.select(key_a).filter(F.col(key_a).isNotNull()).distinct(), key_a, "left_anti")
         .join(stored.select(key_b).filter(F.col(key_b).isNotNull()).distinct(), key_b, "left_anti")
     )
     accepted: DataFrame | None = None
-    rounds = 0
     while True:
         first_a = cand.groupBy(key_a).agg(F.min(order).alias(order))
         first_b = cand.groupBy(key_b).agg(F.min(order).alias(order))
-        winners = cand.join(first_a, [key_a, order], "left_semi").join(first_b, [key_b, order], "left_semi")
-        if rounds:
-            winners = cut(winners)
+        winners = cut(
+            cand.join(first_a, [key_a, order], "left_semi").join(first_b, [key_b, order], "left_semi")
+        )
         accepted = winners if accepted is None else accepted.unionByName(winners)
         rest = cand.join(winners.select(key_a), key_a, "left_anti").join(
             winners.select(key_b), key_b, "left_anti"
         )
         if rest.isEmpty():
             break
-        rounds += 1
         cand = cut(rest)
-        accepted = cut(accepted)
     return accepted if accepted is not None else spark.createDataFrame([], batch.schema)
 
 

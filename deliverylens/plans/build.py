@@ -18,6 +18,10 @@ copied aside to a quarantine table for inspection.  They stay in the capture
 the stages read: an unusable lookup counts as "no pull request" and an unusable
 commits page ends the pages that count, exactly as the extractors define.
 
+Each stage parses its batch from the capture once and checkpoints it, since
+the loaders read a batch several times (duplicate checks, first-write rounds,
+links, markers) and parsing response bodies is the expensive part.
+
 Items are never looked up twice: once linked, marked or filled in, late data
 for them is not applied (calling the loaders directly does apply it).  A
 release whose issue listing was not captured to the end is left pending: its
@@ -36,6 +40,7 @@ from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import as_utc_naive
 from deliverylens.operators import extract, load
+from deliverylens.plans.lineage import cut
 from deliverylens.operators.responses import (
     check_no_abort,
     quarantine_responses,
@@ -83,9 +88,9 @@ def build_projects_and_releases(store: Store, latest: DataFrame, rng: BuildRange
     project does not stop its releases from loading.
     """
     check_no_abort(latest, ("projects", "versions"))
-    projects = extract.extract_projects(latest)
+    projects = cut(extract.extract_projects(latest))
     store = load.load_projects(store, projects, rng.as_of)
-    releases = extract.extract_releases(latest, rng.start, rng.end, projects)
+    releases = cut(extract.extract_releases(latest, rng.start, rng.end, projects))
     return load.load_releases(store, releases, rng.as_of)
 
 
@@ -99,7 +104,7 @@ def build_release_stories(store: Store, latest: DataFrame, rng: BuildRange) -> S
     rows = extract.with_story_times(extract.story_rows(latest)).join(
         complete, "release_internal_id", "left_semi"
     )
-    batch = load.story_batch(rows)
+    batch = cut(load.story_batch(rows))
     store = load.load_stories(store, batch, rng.as_of)
     store = load.link_release_stories(store, batch)
     return load.mark_empty_releases(store, batch, completeness, rng.as_of)
@@ -111,7 +116,7 @@ def build_story_links(store: Store, latest: DataFrame, rng: BuildRange) -> Store
         F.col("story_internal_id").alias("request_key")
     )
     lookups = latest.filter(F.col("endpoint") == "dev_status").join(pending, "request_key", "left_semi")
-    links = extract.extract_story_links(extract.choose_link_responses(lookups))
+    links = cut(extract.extract_story_links(extract.choose_link_responses(lookups)))
     store = load.load_story_links(store, links, rng.as_of)
     return load.mark_unlinked_stories(store, links, rng.as_of)
 
