@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +33,12 @@ from deliverylens.operators import load as _load
 from deliverylens.operators import metrics, reports
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
+from deliverylens.plans.lineage import cut
 from deliverylens.sources.capture import capture_path, read_capture
 from deliverylens.sources.capture import latest_responses as _latest
 from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
-from deliverylens.sources.store import Store, conform, read_store, read_table, table_path, write_store
+from deliverylens.sources.store import Store, conform, read_store, read_table, table_path
 from deliverylens.streaming import streams
 from deliverylens.streaming.pages import StreamFolders
 
@@ -383,7 +385,7 @@ def link_release_stories(spark: SparkSession, store_dir: str) -> DataFrame:
     """Load captured releases and stories, then link them; write the three tables."""
     store, latest, rng = _loaded(spark, store_dir)
     store = _load.load_releases(store, _extract.extract_releases(latest, rng.start, rng.end), rng.as_of)
-    batch = _story_batch(latest)
+    batch = cut(_story_batch(latest))
     store = _load.load_stories(store, batch, rng.as_of)
     store = _load.link_release_stories(store, batch)
     out = _write_tables(
@@ -467,11 +469,16 @@ def pending_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _build_until(spark: SparkSession, store_dir: str, stop_after: str) -> Store:
-    store, latest, rng = _loaded(spark, store_dir)
-    _responses.check_no_abort(_latest_of(spark, store_dir))
-    root = fresh_dir(spark, "build")
-    latest = _build.materialized_capture(spark, latest, root)
-    return _build.run_stages(store, latest, rng, root, stop_after, store_dir)
+    store = _open(spark, store_dir)
+    latest = _latest_of(spark, store_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _responses.check_no_abort(latest)
+        rng = _capture_range(latest)
+        root = fresh_dir(spark, "build")
+        copy = _build.materialized_capture(spark, latest, root)
+    finally:
+        latest.unpersist()
+    return _build.run_stages(store, copy, rng, root, stop_after, store_dir)
 
 
 def build_projects_and_releases(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -521,8 +528,13 @@ def stream_pr_details_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
     streams.stream_pr_details(spark, capture_path(store_dir), folders)
     as_of = _capture_range(_latest_of(spark, store_dir)).as_of
     merged = streams.upsert_streamed_details(store, folders, as_of)
-    out = write_store(merged, f"{root}/store", source=store_dir)
-    return _load.pull_request_rows(out)
+    out = _write_tables(
+        spark,
+        "pr-details-merged",
+        pull_requests=merged.pull_requests,
+        pull_requests_fetch_failures=merged.pull_requests_fetch_failures,
+    )
+    return _load.pull_request_rows(store.with_tables(**out))
 
 
 def stream_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -534,8 +546,14 @@ def stream_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
     streams.stream_story_links(spark, capture_path(store_dir), folders)
     as_of = _capture_range(_latest_of(spark, store_dir)).as_of
     linked = streams.store_streamed_links(store, folders, as_of)
-    out = write_store(linked, f"{root}/store", source=store_dir)
-    return _load.story_pull_request_links(out)
+    out = _write_tables(
+        spark,
+        "story-links-merged",
+        pull_requests=linked.pull_requests,
+        stories_pull_requests=linked.stories_pull_requests,
+        stories_without_pull_requests=linked.stories_without_pull_requests,
+    )
+    return _load.story_pull_request_links(store.with_tables(**out))
 
 
 # --- store access and sinks ------------------------------------------------

@@ -35,6 +35,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,17 +269,23 @@ def build_delivery_store(
     """
     if build_root.rstrip("/") == store_root.rstrip("/"):
         raise ValueError("the build folder must differ from the store it reads")
-    initialize_store(spark, store_root)
-    latest_all = latest_responses(read_capture(spark, capture))
-    check_no_abort(latest_all)
-    if as_of is None:
-        as_of = capture_instant(latest_all) or dt.datetime.now(dt.timezone.utc)
-    rng = BuildRange(start, end, as_of)
-    if end is None:
-        rng = BuildRange(start, rng.today, as_of)
-    quarantine = f"{build_root.rstrip('/')}/quarantine"
-    if not path_exists(spark, quarantine):
-        quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
-    latest = materialized_capture(spark, latest_all, build_root)
+    # The abort check, the capture instant, the quarantine and the build's own
+    # copy all read the de-duplicated capture; it is computed once and cached
+    # (not written, since nothing may be written before the abort check).
+    latest_all = latest_responses(read_capture(spark, capture)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_no_abort(latest_all)
+        initialize_store(spark, store_root)
+        if as_of is None:
+            as_of = capture_instant(latest_all) or dt.datetime.now(dt.timezone.utc)
+        rng = BuildRange(start, end, as_of)
+        if end is None:
+            rng = BuildRange(start, rng.today, as_of)
+        quarantine = f"{build_root.rstrip('/')}/quarantine"
+        if not path_exists(spark, quarantine):
+            quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
+        latest = materialized_capture(spark, latest_all, build_root)
+    finally:
+        latest_all.unpersist()
     store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
     return store_row_counts(store)
