@@ -21,17 +21,19 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
-    It is the folder named by ``spark.checkpoint.dir``.  A job that must write
-    somewhere of its own (a snapshot, a report folder, a streaming checkpoint)
-    takes a fresh sub-folder of it, so it never writes to a machine-local path.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  Where neither is set, a folder under the session's
+    warehouse directory is used and set as the checkpoint folder; on a cluster
+    the warehouse lives on shared storage.  A job that must write somewhere of
+    its own (a snapshot, a report folder, a streaming checkpoint) takes a fresh
+    sub-folder of it, so it never writes to a machine-local path.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/deliverylens-shared"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
