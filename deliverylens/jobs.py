@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens.functions.dates import as_utc_naive
 from deliverylens.operators import adhoc
 from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
@@ -230,9 +231,9 @@ def _latest_of(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _capture_range(latest: DataFrame) -> _build.BuildRange:
+    """Everything released up to the UTC day of the latest capture, as of that capture."""
     as_of = _build.capture_instant(latest) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rng = _build.BuildRange(None, None, as_of)
-    return _build.BuildRange(None, rng.today, as_of)
+    return _build.BuildRange(None, as_utc_naive(as_of).date(), as_of)
 
 
 def latest_responses(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def _projects(spark, rows):
 
 def test_load_projects_orders_by_title_and_replay_changes_nothing(spark):
     store = empty_store(spark)
-    # Two projects share a key; the one whose title sorts first wins it.
+    # Made-up projects for the test: two share a key; the one whose title sorts first wins it.
     batch = _projects(
         spark,
         [
@@ -120,18 +120,18 @@ def test_load_releases_rejects_repeated_ids_and_drops_unknown_projects(spark):
 
 
 def _story_rows(spark, rows):
-    """(release, story id, key, seq, pos) as extracted issue rows with times."""
+    """(release, story id, key, seq, pos) as extracted issue rows with times (made up for the tests)."""
+    created = "2025-01-02T10:00:00.000+0100"
     full = [
-        (rel, sid, key, f"title {key}", "Story", "2025-01-02T10:00:00.000+0100", None, None, None, None,
-         "2025-01-02T10:00:00.000+0100", None, seq, pos)
+        (rel, sid, key, f"title {key}", "Story", None, None, None, created, None, seq, pos)
         for rel, sid, key, seq, pos in rows
     ]
     df = spark.createDataFrame(
         full,
         "release_internal_id string, story_internal_id string, story_key string, story_title string, "
-        "story_type string, created_text string, resolved_text string, story_created timestamp, "
-        "story_resolved timestamp, story_resolved_local date, c2 string, r2 string, seq int, pos int",
-    ).drop("c2", "r2")
+        "story_type string, story_created timestamp, story_resolved timestamp, "
+        "story_resolved_local date, created_text string, resolved_text string, seq int, pos int",
+    )
     return load.story_batch(df)
 
 
