@@ -17,12 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import stored_time_text
-from deliverylens.functions.ids import max_id, with_new_ids
+from deliverylens.functions.ids import max_id_in, with_new_ids
+from deliverylens.operators.integrity import REFERENCES
 from deliverylens.operators.extract import STORY_COLUMNS
 from deliverylens.plans.lineage import cut
 from deliverylens.sources.store import PR_DETAIL_COLUMNS, Store, conform
 
 
+def id_base(store: Store, table: str) -> int:
+    """The largest id of ``table`` or of any column referring to it; new rows
+    of ``table`` take ids above it, so no orphan link ever adopts a new row."""
+    columns = [(store.table(table), "id")]
+    columns += [(store.table(t), c) for t, c, referred in REFERENCES if referred == table]
+    return max_id_in(columns)
+
+
 class BatchRejected(ValueError):
     """A batch breaks a rule that makes the whole batch fail, so nothing is stored."""
 
@@ -83,7 +92,7 @@ def load_projects(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
         "project_internal_id", "project_key", "project_title", "project_type"
     ).distinct().withColumn("_order", order)
     new = first_writes(rows, store.projects, "project_internal_id", "project_key", "_order").drop("_order")
-    new = with_new_ids(new, ["project_internal_id"], max_id(store.projects)).withColumn(
+    new = with_new_ids(new, ["project_internal_id"], id_base(store, "projects")).withColumn(
         "created_at", _ts(as_of)
     )
     return store.with_tables(projects=store.projects.unionByName(conform(new, "projects")))
@@ -131,9 +140,8 @@ def load_releases(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
         ["release_internal_id", "project_id"],
         "left_anti",
     )
-    new = with_new_ids(new, ["project_id", "release_internal_id"], max_id(store.releases)).withColumn(
-        "created_at", _ts(as_of)
-    )
+    new = with_new_ids(new, ["project_id", "release_internal_id"], id_base(store, "releases"))
+    new = new.withColumn("created_at", _ts(as_of))
     return store.with_tables(releases=store.releases.unionByName(conform(new, "releases")))
 
 
@@ -180,7 +188,7 @@ def load_stories(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
         stored_time_text(F.col("created_text")).alias("story_created"),
         stored_time_text(F.col("resolved_text")).alias("story_resolved"),
     )
-    new = with_new_ids(new, ["story_internal_id"], max_id(store.stories)).withColumn(
+    new = with_new_ids(new, ["story_internal_id"], id_base(store, "stories")).withColumn(
         "created_at", _ts(as_of)
     )
     return store.with_tables(stories=store.stories.unionByName(conform(new, "stories")))
@@ -249,24 +257,31 @@ PR_KEY = ["pr_owner", "pr_repository", "pr_number"]
 
 def load_story_links(store: Store, links: DataFrame, as_of: dt.datetime) -> Store:
     """Insert a stub for every unseen pull request of the links (even of unknown
-    stories), then a link from each known story to each of its pull requests."""
+    stories), then a link from each known story to each of its pull requests.
+
+    The batch's distinct pull request keys are matched against the stored ones
+    in one left join, which yields both the ids of known pull requests and the
+    keys that need a stub; the large pull request table is shuffled once.
+    """
     flat = links.select(
         "story_internal_id", F.explode("pull_requests").alias("p")
     ).select("story_internal_id", "p.pr_owner", "p.pr_repository", "p.pr_number").distinct()
-    stubs = (
-        flat.select(*PR_KEY)
-        .distinct()
-        .join(store.pull_requests.select(*PR_KEY), PR_KEY, "left_anti")
+    stored_keys = store.pull_requests.select(F.col("id").alias("pr_id"), *PR_KEY)
+    matched = cut(flat.select(*PR_KEY).distinct().join(stored_keys, PR_KEY, "left"))
+    stubs = with_new_ids(
+        matched.filter(F.col("pr_id").isNull()).select(*PR_KEY), PR_KEY, id_base(store, "pull_requests")
     )
-    stubs = with_new_ids(stubs, PR_KEY, max_id(store.pull_requests))
     for name in PR_DETAIL_COLUMNS:
         stubs = stubs.withColumn(name, F.lit(None))
     stubs = stubs.withColumn("created_at", _ts(as_of))
     prs = store.pull_requests.unionByName(conform(stubs, "pull_requests"))
+    batch_ids = matched.filter(F.col("pr_id").isNotNull()).unionByName(
+        stubs.select(F.col("id").alias("pr_id"), *PR_KEY)
+    )
     stories = store.stories.select(F.col("id").alias("story_id"), "story_internal_id")
     pairs = (
         flat.join(stories, "story_internal_id")
-        .join(prs.select(F.col("id").alias("pr_id"), *PR_KEY), PR_KEY)
+        .join(batch_ids, PR_KEY)
         .select("story_id", "pr_id")
         .distinct()
     )

@@ -176,3 +176,22 @@ def test_apply_pr_details_overwrites_with_nulls_and_replays_cleanly(spark):
 def test_conform_keeps_stored_schema(spark):
     store = empty_store(spark)
     assert conform(store.projects, "projects").schema == store.projects.schema
+
+
+def test_new_rows_never_take_an_id_an_orphan_link_points_at(spark):
+    # Made-up store for the test: story 1 links to pull request 7, which does not exist.
+    from deliverylens.sources.store import SCHEMAS
+
+    store = empty_store(spark).with_tables(
+        stories=spark.createDataFrame(
+            [(1, "s1", "S-1", "t", "Story", "2025-01-01 00:00:00+00:00", None, AS_OF)], SCHEMAS["stories"]
+        ),
+        stories_pull_requests=spark.createDataFrame([(1, 7)], SCHEMAS["stories_pull_requests"]),
+    )
+    links = spark.createDataFrame(
+        [("s1", [("o", "r", str(n)) for n in range(1, 6)])],
+        "story_internal_id string, pull_requests array<struct<pr_owner:string,pr_repository:string,pr_number:string>>",
+    )
+    loaded = load.load_story_links(store, links, AS_OF)
+    assert min(r.id for r in loaded.pull_requests.collect()) > 7
+    assert loaded.stories_pull_requests.count() == 6

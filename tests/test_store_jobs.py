@@ -164,3 +164,42 @@ def test_load_stories_equals_sequential_inserts_over_the_capture(spark, odd_dir)
 def test_store_window_defaults(spark, odd_dir):
     w = jobs.store_window(read_store(spark, odd_dir))
     assert isinstance(w.as_of, dt.datetime) and w.start <= w.end
+
+
+def test_load_story_links_equals_brute_force_over_the_capture(spark, odd_dir):
+    """Joins keep every match, so repeated ids and repeated rows of the odd
+    tables multiply rows here exactly as they do in the job."""
+    from deliverylens.operators import result_statement
+
+    from .compare import duckdb_rows
+
+    _, chosen = duckdb_rows(odd_dir, result_statement("extract_story_links"))
+    store = read_store(spark, odd_dir)
+    stories = [(r.id, r.story_internal_id, r.story_key) for r in store.stories.collect()]
+    prs = [(r.id, (r.pr_owner, r.pr_repository, r.pr_number)) for r in store.pull_requests.collect()]
+    stored_pairs = [(r.story_id, r.pr_id) for r in store.stories_pull_requests.collect()]
+
+    def ids_of(key):
+        return [i for i, k in prs if k == key] or [("new", key)]
+
+    pairs = set()
+    for story_internal_id, links in chosen:
+        for story_id, internal_id, _ in stories:
+            if internal_id != story_internal_id:
+                continue
+            for link in links:
+                key = (link["pr_owner"], link["pr_repository"], link["pr_number"])
+                pairs.update((story_id, pr_id) for pr_id in ids_of(key))
+    all_pairs = stored_pairs + sorted(pairs - set(stored_pairs), key=str)
+    want = []
+    for story_id, pr_id in all_pairs:
+        story_keys = [k for i, _, k in stories if i == story_id] or [None]
+        if isinstance(pr_id, tuple):
+            pr_keys = [pr_id[1]]
+        else:
+            pr_keys = [k for i, k in prs if i == pr_id] or [(None, None, None)]
+        want += [(story_id, sk, *pk) for sk in story_keys for pk in pr_keys]
+    got = jobs.load_story_links(spark, odd_dir)
+    assert as_multiset(
+        (r.story_id, r.story_key, r.pr_owner, r.pr_repository, r.pr_number) for r in got.collect()
+    ) == as_multiset(want)
