@@ -321,8 +321,11 @@ def _write_tables(spark: SparkSession, purpose: str, **tables: DataFrame) -> dic
 
 
 def _loaded(spark: SparkSession, store_dir: str):
+    """Store, latest responses and range of a load; a capture holding a response
+    that must abort a load fails here, before anything is written."""
     store = _open(spark, store_dir)
     latest = _latest_of(spark, store_dir)
+    _responses.check_no_abort(latest)
     return store, latest, _capture_range(latest)
 
 

@@ -191,3 +191,19 @@ def test_classification_and_abort(spark):
     }
     with pytest.raises(responses.CaptureAborted):
         responses.check_no_abort(latest)
+
+
+def test_a_load_on_a_capture_with_an_abort_writes_nothing(spark, tmp_path, odd_dir):
+    from deliverylens import jobs
+    from deliverylens.sources.store import TABLE_NAMES, table_path
+
+    # Made-up capture for the test: the project list answered 429 (rate-limited).
+    folder = tmp_path / "store"
+    folder.mkdir()
+    for name in TABLE_NAMES:
+        spark.read.parquet(table_path(odd_dir, name)).write.parquet(table_path(str(folder), name))
+    capture(spark, [("projects", "", 1, 429, None, 0)]).write.parquet(str(folder / "api_responses.parquet"))
+    before = sorted(p.name for p in folder.iterdir())
+    with pytest.raises(responses.CaptureAborted):
+        jobs.load_projects(spark, str(folder))
+    assert sorted(p.name for p in folder.iterdir()) == before
