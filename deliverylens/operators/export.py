@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import as_utc_naive
 from deliverylens.operators import reports

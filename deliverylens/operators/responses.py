@@ -121,11 +121,6 @@ def quarantine_responses(latest: DataFrame) -> DataFrame:
     )
 
 
-def usable_responses(latest: DataFrame) -> DataFrame:
-    """Latest responses without a quarantine problem."""
-    return latest.filter(problem(F.col("endpoint"), F.col("status"), F.col("body")).isNull())
-
-
 def capture_status_counts(raw: DataFrame) -> DataFrame:
     """Responses, distinct requests, duplicate rows and latest capture per (endpoint, status).
 

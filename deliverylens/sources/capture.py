@@ -48,6 +48,3 @@ def latest_responses(raw: DataFrame) -> DataFrame:
         .select(*PAGE_KEY, "r.status", "r.body", "r.captured_at")
     )
 
-
-def endpoint_pages(latest: DataFrame, endpoint: str) -> DataFrame:
-    return latest.filter(F.col("endpoint") == endpoint)
