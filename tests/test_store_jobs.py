@@ -203,3 +203,36 @@ def test_load_story_links_equals_brute_force_over_the_capture(spark, odd_dir):
     assert as_multiset(
         (r.story_id, r.story_key, r.pr_owner, r.pr_repository, r.pr_number) for r in got.collect()
     ) == as_multiset(want)
+
+
+def test_trend_series_are_written_one_folder_per_scope(spark, odd_dir, tmp_path):
+    store = read_store(spark, odd_dir)
+    w = jobs.store_window(store)
+    trends = metrics.lead_time_trends(store, w.start, w.end)
+    written = metrics.write_trend_series(trends, str(tmp_path / "series"))
+    assert as_multiset(map(tuple, written.collect())) == as_multiset(map(tuple, trends.collect()))
+    scopes = {(r.scope_type, r.scope) for r in trends.select("scope_type", "scope").distinct().collect()}
+    folders = {
+        (t.name.split("=", 1)[1], s.name.split("=", 1)[1])
+        for t in (tmp_path / "series").iterdir()
+        if t.is_dir()
+        for s in t.iterdir()
+        if s.is_dir()
+    }
+    assert len(folders) == len(scopes)
+
+
+def test_integrity_check_writes_exactly_the_orphans_it_counts(spark, odd_dir, tmp_path):
+    from deliverylens.operators import integrity
+
+    store = read_store(spark, odd_dir)
+    counts = {r.reference: r for r in integrity.referential_integrity_check(store, str(tmp_path)).collect()}
+    assert len(counts) == len(integrity.REFERENCES)
+    for table, column, referred in integrity.REFERENCES:
+        name = integrity.reference_name(table, column)
+        written = spark.read.parquet(str(tmp_path / name))
+        ids = {r.id for r in store.table(referred).select("id").collect()}
+        rows = store.table(table).select(column).collect()
+        assert counts[name].rows == len(rows)
+        assert counts[name].orphans == sum(1 for r in rows if r[0] is None or r[0] not in ids)
+        assert written.count() == counts[name].orphans
