@@ -160,15 +160,30 @@ def story_batch(rows: DataFrame) -> DataFrame:
 
 
 def check_story_batch(batch: DataFrame) -> None:
-    """Fail when a (story, release) pair repeats by internal id or by key."""
-    for key in ("story_internal_id", "story_key"):
-        hit = (
-            batch.groupBy(key, "release_internal_id").count().filter(F.col("count") > 1).head(1)
-        )
-        if hit:
-            raise BatchRejected(
-                f"story {hit[0][key]!r} repeats in release {hit[0]['release_internal_id']!r}"
+    """Fail when a (story, release) pair repeats by internal id or by key.
+
+    Both tests run in one job: the batch's (id, release) and (key, release)
+    pairs are tagged and counted together, and one repeated pair is fetched.
+    """
+    pairs = batch.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("story_internal_id").alias("kind"), F.col("story_internal_id").alias("value")),
+                F.struct(F.lit("story_key").alias("kind"), F.col("story_key").alias("value")),
             )
+        ).alias("p"),
+        "release_internal_id",
+    ).select("p.kind", "p.value", "release_internal_id")
+    hit = (
+        pairs.groupBy("kind", "value", "release_internal_id")
+        .count()
+        .filter(F.col("count") > 1)
+        .head(1)
+    )
+    if hit:
+        raise BatchRejected(
+            f"story {hit[0]['value']!r} repeats in release {hit[0]['release_internal_id']!r}"
+        )
 
 
 def load_stories(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
