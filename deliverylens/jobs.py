@@ -524,40 +524,26 @@ def stream_commit_summaries(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def stream_pr_details_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Stream pull and commit pages, then merge the current details into the
-    stored pull requests; write the merged tables and return the pull requests."""
+    """Stream pull and commit pages, upserting the current details into the
+    stored pull requests after every micro-batch; the pull requests of the
+    last merged version."""
     store = _open(spark, store_dir)
-    root = fresh_dir(spark, "pr-details-stream")
-    folders = StreamFolders(f"{root}/stream")
-    streams.stream_pr_details(spark, capture_path(store_dir), folders)
+    folders = StreamFolders(fresh_dir(spark, "pr-details-stream"))
     as_of = _capture_range(_latest_of(spark, store_dir)).as_of
-    merged = streams.upsert_streamed_details(store, folders, as_of)
-    out = _write_tables(
-        spark,
-        "pr-details-merged",
-        pull_requests=merged.pull_requests,
-        pull_requests_fetch_failures=merged.pull_requests_fetch_failures,
-    )
-    return _load.pull_request_rows(store.with_tables(**out))
+    streams.stream_pr_details(spark, capture_path(store_dir), folders, into=(store, as_of))
+    merged = streams.merged_store(spark, folders, store, streams.PR_DETAIL_TABLES)
+    return _load.pull_request_rows(merged)
 
 
 def stream_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Stream development-status lookups, then store stubs, links and no-link
-    markers from the current lookups; return every story-PR link."""
+    """Stream development-status lookups, storing stubs, links and no-link
+    markers after every micro-batch; every story-PR link of the last version."""
     store = _open(spark, store_dir)
-    root = fresh_dir(spark, "story-links-stream")
-    folders = StreamFolders(f"{root}/stream")
-    streams.stream_story_links(spark, capture_path(store_dir), folders)
+    folders = StreamFolders(fresh_dir(spark, "story-links-stream"))
     as_of = _capture_range(_latest_of(spark, store_dir)).as_of
-    linked = streams.store_streamed_links(store, folders, as_of)
-    out = _write_tables(
-        spark,
-        "story-links-merged",
-        pull_requests=linked.pull_requests,
-        stories_pull_requests=linked.stories_pull_requests,
-        stories_without_pull_requests=linked.stories_without_pull_requests,
-    )
-    return _load.story_pull_request_links(store.with_tables(**out))
+    streams.stream_story_links(spark, capture_path(store_dir), folders, into=(store, as_of))
+    linked = streams.merged_store(spark, folders, store, streams.STORY_LINK_TABLES)
+    return _load.story_pull_request_links(linked)
 
 
 # --- store access and sinks ------------------------------------------------

@@ -22,6 +22,10 @@ The plan, for one stream:
    results to an update log under ``batch_id=<n>``.  A replayed micro-batch
    overwrites its own folder, so the log never holds a batch twice.
 5. The current result of each request is its row of the highest batch.
+6. Streams that feed stored tables may merge the current results into them
+   after every micro-batch, writing the changed tables as version
+   ``v=<batch id>`` and then recording the version; readers take the highest
+   recorded version, and a replayed batch overwrites its own version.
 
 Keys are single requests (one pull request, one story), so no key holds more
 than a handful of pages, however skewed repositories or projects are.
@@ -38,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deliverylens.sources.capture import CAPTURE_SCHEMA
-from deliverylens.sources.store import path_exists
+from deliverylens.sources.store import conform, path_exists, table_path
 
 
 def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,6 +101,14 @@ class StreamFolders:
     def updates(self) -> str:
         return f"{self.root.rstrip('/')}/updates"
 
+    @property
+    def versions(self) -> str:
+        return f"{self.root.rstrip('/')}/merged"
+
+    @property
+    def version_log(self) -> str:
+        return f"{self.root.rstrip('/')}/merged-versions"
+
 
 def run_page_stream(
     stream: DataFrame,
@@ -106,10 +118,15 @@ def run_page_stream(
     folders: StreamFolders,
     *,
     available_now: bool = True,
+    after_batch: Callable[[int], None] | None = None,
 ):
     """Start the stream; ``combine`` maps latest pages of the touched requests
     to their result rows, which are written to the update log.
 
+    ``after_batch`` runs once a micro-batch's log is written (for example to
+    merge the current results into a stored table).  It must be idempotent per
+    batch id, since a restarted stream replays its last unfinished batch.
+
     With ``available_now`` the stream processes what has arrived and stops
     (the call returns when it is done); otherwise the started query is returned.
     """
@@ -118,6 +135,8 @@ def run_page_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result = combine(latest_pages(batch))
         result.write.mode("overwrite").parquet(f"{folders.updates}/batch_id={batch_id}")
+        if after_batch is not None:
+            after_batch(batch_id)
 
     writer = (
         history.writeStream.outputMode("update")
@@ -143,3 +162,27 @@ def current_results(spark: SparkSession, folders: StreamFolders, schema: T.Struc
         .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         .select(key, *[F.col(f"v.{c}").alias(c) for c in values])
     )
+
+
+def write_version(spark: SparkSession, folders: StreamFolders, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Write the tables merged after ``batch_id`` as version ``batch_id`` and then
+    record the version; a replayed batch overwrites its own version."""
+    folder = f"{folders.versions}/v={batch_id}"
+    for name, df in tables.items():
+        conform(df, name).write.mode("overwrite").parquet(table_path(folder, name))
+    spark.createDataFrame([(batch_id, folder)], "version long, folder string").write.mode(
+        "overwrite"
+    ).parquet(f"{folders.version_log}/batch_id={batch_id}")
+
+
+def latest_version(spark: SparkSession, folders: StreamFolders) -> str | None:
+    """Folder of the highest recorded version, or ``None`` before the first batch."""
+    if not path_exists(spark, folders.version_log):
+        return None
+    row = (
+        spark.read.schema("version long, folder string, batch_id long")
+        .parquet(folders.version_log)
+        .agg(F.max_by("folder", "version").alias("folder"))
+        .first()
+    )
+    return row["folder"] if row else None

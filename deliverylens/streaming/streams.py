@@ -5,8 +5,8 @@ Each stream keeps per-request results current in an update log (see
 current results equal the batch extractors over the latest responses, because
 both run the same per-page payload and combine functions.  The stores built
 from them (stubs, links, markers, merged details) are derived by the batch
-loaders from the current results, so a rank-1 lookup arriving after a rank-2
-one replaces its links instead of adding to them.
+loaders from the current results after every micro-batch, so a rank-1 lookup
+arriving after a rank-2 one replaces its links instead of adding to them.
 """
 
 from __future__ import annotations
@@ -19,14 +19,20 @@ from pyspark.sql import types as T
 
 from deliverylens.functions.urls import split_pr_key
 from deliverylens.operators import extract, load
-from deliverylens.sources.store import Store
+from deliverylens.sources.store import Store, read_table
 from deliverylens.streaming.pages import (
     StreamFolders,
     capture_stream,
     current_results,
+    latest_version,
     run_page_stream,
+    write_version,
 )
 
+# Tables each stream's merge changes.
+PR_DETAIL_TABLES = ("pull_requests", "pull_requests_fetch_failures")
+STORY_LINK_TABLES = ("pull_requests", "stories_pull_requests", "stories_without_pull_requests")
+
 COMMIT_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("request_key", T.StringType()),
@@ -143,14 +149,29 @@ def stream_pr_details(
     capture: str,
     folders: StreamFolders,
     max_files_per_trigger: int | None = None,
+    into: tuple[Store, dt.datetime] | None = None,
 ) -> None:
-    """Run the pull-request stream (pull and commits pages) over what has arrived."""
+    """Run the pull-request stream (pull and commits pages) over what has arrived.
+
+    With ``into`` = (store, as_of), every micro-batch also upserts the current
+    details into the store's pull requests and fetch-failure markers and writes
+    them as a new version (see :func:`merged_store`).
+    """
+    after = None
+    if into is not None:
+        store, as_of = into
+
+        def after(batch_id: int) -> None:
+            merged = upsert_streamed_details(store, folders, as_of)
+            write_version(spark, folders, batch_id, {n: merged.table(n) for n in PR_DETAIL_TABLES})
+
     run_page_stream(
         capture_stream(spark, capture, max_files_per_trigger),
         ("pull", "commits"),
         _pr_page(F.col("status"), F.col("body"), F.col("endpoint")),
         _pr_states,
         folders,
+        after_batch=after,
     )
 
 
@@ -177,14 +198,29 @@ def stream_story_links(
     capture: str,
     folders: StreamFolders,
     max_files_per_trigger: int | None = None,
+    into: tuple[Store, dt.datetime] | None = None,
 ) -> None:
-    """Run the development-status stream over what has arrived."""
+    """Run the development-status stream over what has arrived.
+
+    With ``into`` = (store, as_of), every micro-batch also stores stubs, links
+    and no-link markers from the current lookups and writes them as a new
+    version (see :func:`merged_store`).
+    """
+    after = None
+    if into is not None:
+        store, as_of = into
+
+        def after(batch_id: int) -> None:
+            linked = store_streamed_links(store, folders, as_of)
+            write_version(spark, folders, batch_id, {n: linked.table(n) for n in STORY_LINK_TABLES})
+
     run_page_stream(
         capture_stream(spark, capture, max_files_per_trigger),
         ("dev_status",),
         extract.link_lookup_page(F.col("status"), F.col("body")),
         extract.choose_links,
         folders,
+        after_batch=after,
     )
 
 
@@ -198,3 +234,12 @@ def store_streamed_links(store: Store, folders: StreamFolders, as_of: dt.datetim
     links = streamed_story_links(store.spark, folders)
     store = load.load_story_links(store, links, as_of)
     return load.mark_unlinked_stories(store, links, as_of)
+
+
+def merged_store(spark: SparkSession, folders: StreamFolders, store: Store, tables: tuple[str, ...]) -> Store:
+    """``store`` with ``tables`` replaced by the latest version a stream merged,
+    or unchanged before the stream's first micro-batch."""
+    folder = latest_version(spark, folders)
+    if folder is None:
+        return store
+    return store.with_tables(**{name: read_table(spark, folder, name) for name in tables})

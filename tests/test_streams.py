@@ -13,13 +13,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from deliverylens.operators import extract
+from deliverylens.operators import extract, load
 from deliverylens.sources.capture import CAPTURE_SCHEMA, latest_responses, read_capture
+from deliverylens.sources.store import read_store
 from deliverylens.streaming import streams
 from deliverylens.streaming.pages import StreamFolders
 
 from .compare import as_multiset
 
+MERGE_AS_OF = dt.datetime(2026, 6, 30, 12, 0)
+
 
 def _rows(df):
     return as_multiset(tuple(r) for r in df.collect())
@@ -122,3 +125,43 @@ def test_earlier_rank_arriving_later_replaces_links(spark, tmp_path):
     assert [(r.story_internal_id, [tuple(p) for p in r.pull_requests]) for r in got] == [
         ("S-1", [("o", "r", "1")])
     ]
+
+
+@pytest.fixture(scope="module")
+def merged_streams(spark, odd_dir, tmp_path_factory):
+    """Both store-feeding streams over a shuffled capture arriving in two runs,
+    merging into the odd store after every micro-batch."""
+    table = pq.read_table(f"{odd_dir}/api_responses.parquet")
+    parts = np.array_split(np.random.default_rng(11).permutation(table.num_rows), 4)
+    folder = tmp_path_factory.mktemp("capture-merged")
+    _write_chunks(table, folder, parts[:2])
+    root = tmp_path_factory.mktemp("merged")
+    folders = {"details": StreamFolders(f"{root}/details"), "links": StreamFolders(f"{root}/links")}
+    store = read_store(spark, odd_dir)
+    into = (store, MERGE_AS_OF)
+    for _ in range(2):
+        streams.stream_pr_details(spark, str(folder), folders["details"], max_files_per_trigger=1, into=into)
+        streams.stream_story_links(spark, str(folder), folders["links"], max_files_per_trigger=1, into=into)
+        _write_chunks(table, folder, parts[2:], start=2)
+    return store, folders
+
+
+def test_details_are_upserted_after_every_batch(spark, latest, merged_streams):
+    store, folders = merged_streams
+    merged = streams.merged_store(spark, folders["details"], store, streams.PR_DETAIL_TABLES)
+    want = load.apply_pr_details(
+        store, extract.extract_pr_details(latest), extract.pull_requests_not_found(latest), MERGE_AS_OF
+    )
+    assert _rows(merged.pull_requests) == _rows(want.pull_requests)
+    assert _rows(merged.pull_requests_fetch_failures) == _rows(want.pull_requests_fetch_failures)
+    versions = spark.read.parquet(folders["details"].version_log).count()
+    assert versions >= 4
+
+
+def test_links_are_stored_after_every_batch(spark, latest, merged_streams):
+    store, folders = merged_streams
+    merged = streams.merged_store(spark, folders["links"], store, streams.STORY_LINK_TABLES)
+    links = extract.extract_story_links(extract.choose_link_responses(latest))
+    want = load.mark_unlinked_stories(load.load_story_links(store, links, MERGE_AS_OF), links, MERGE_AS_OF)
+    for name in streams.STORY_LINK_TABLES:
+        assert _rows(merged.table(name)) == _rows(want.table(name)), name
