@@ -168,7 +168,10 @@ def check_story_batch(batch: DataFrame) -> None:
     pairs = batch.select(
         F.explode(
             F.array(
-                F.struct(F.lit("story_internal_id").alias("kind"), F.col("story_internal_id").alias("value")),
+                F.struct(
+                    F.lit("story_internal_id").alias("kind"),
+                    F.col("story_internal_id").alias("value"),
+                ),
                 F.struct(F.lit("story_key").alias("kind"), F.col("story_key").alias("value")),
             )
         ).alias("p"),

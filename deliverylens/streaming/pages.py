@@ -45,7 +45,9 @@ from deliverylens.sources.capture import CAPTURE_SCHEMA
 from deliverylens.sources.store import conform, path_exists, table_path
 
 
-def capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def capture_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Captured responses as a stream, read with the capture schema.
 
     ``path`` is a folder of capture files, or a single capture file (watched
@@ -150,7 +152,9 @@ def run_page_stream(
     return writer.start()
 
 
-def current_results(spark: SparkSession, folders: StreamFolders, schema: T.StructType, key: str) -> DataFrame:
+def current_results(
+    spark: SparkSession, folders: StreamFolders, schema: T.StructType, key: str
+) -> DataFrame:
     """The latest row of every request in the update log (the highest batch wins)."""
     logged = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not path_exists(spark, folders.updates):
@@ -164,7 +168,9 @@ def current_results(spark: SparkSession, folders: StreamFolders, schema: T.Struc
     )
 
 
-def write_version(spark: SparkSession, folders: StreamFolders, batch_id: int, tables: dict[str, DataFrame]) -> None:
+def write_version(
+    spark: SparkSession, folders: StreamFolders, batch_id: int, tables: dict[str, DataFrame]
+) -> None:
     """Write the tables merged after ``batch_id`` as version ``batch_id`` and then
     record the version; a replayed batch overwrites its own version."""
     folder = f"{folders.versions}/v={batch_id}"

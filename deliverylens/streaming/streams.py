@@ -236,7 +236,9 @@ def store_streamed_links(store: Store, folders: StreamFolders, as_of: dt.datetim
     return load.mark_unlinked_stories(store, links, as_of)
 
 
-def merged_store(spark: SparkSession, folders: StreamFolders, store: Store, tables: tuple[str, ...]) -> Store:
+def merged_store(
+    spark: SparkSession, folders: StreamFolders, store: Store, tables: tuple[str, ...]
+) -> Store:
     """``store`` with ``tables`` replaced by the latest version a stream merged,
     or unchanged before the stream's first micro-batch."""
     folder = latest_version(spark, folders)
