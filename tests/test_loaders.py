@@ -195,3 +195,23 @@ def test_new_rows_never_take_an_id_an_orphan_link_points_at(spark):
     loaded = load.load_story_links(store, links, AS_OF)
     assert min(r.id for r in loaded.pull_requests.collect()) > 7
     assert loaded.stories_pull_requests.count() == 6
+
+
+def test_pending_lists_with_a_limit_keep_the_first_by_natural_key(spark):
+    # Made-up store for the test: 110 pending stories, one marked and one linked; five stubs, one marked.
+    from deliverylens.sources.store import SCHEMAS
+
+    stories = [(i, f"s{i}", f"K-{i:03d}", "t", "Story", "2025-01-01 00:00:00+00:00", None, AS_OF) for i in range(1, 113)]
+    stubs = [(i, None, "o", "r", str(n), None, None, None, None, None, None, AS_OF) for i, n in enumerate([5, 3, 9, 1, 7], 1)]
+    store = empty_store(spark).with_tables(
+        stories=spark.createDataFrame(stories, SCHEMAS["stories"]),
+        stories_without_pull_requests=spark.createDataFrame([(1, AS_OF)], SCHEMAS["stories_without_pull_requests"]),
+        stories_pull_requests=spark.createDataFrame([(2, 99)], SCHEMAS["stories_pull_requests"]),
+        pull_requests=spark.createDataFrame(stubs, SCHEMAS["pull_requests"]),
+        pull_requests_fetch_failures=spark.createDataFrame([(4, AS_OF)], SCHEMAS["pull_requests_fetch_failures"]),
+    )
+    assert load.pending_stories(store, limit=None).count() == 110
+    first = [r.story_key for r in load.pending_stories(store).collect()]
+    assert first == [f"K-{i:03d}" for i in range(3, 103)]
+    assert [r.pr_number for r in load.pending_pull_requests(store, limit=2).collect()] == ["3", "5"]
+    assert load.pending_pull_requests(store, limit=None).count() == 4
