@@ -120,11 +120,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.parquet(path)
     key = files.schema["doc_ids"].dataType.elementType.simpleString()
-    # One row per file of the set: its ids are counted from those of all earlier files.
+    # One row of 12 bytes per task that wrote the set, so few that they can go to every worker.
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("in_part"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("base"))
-    segments = files.join(parts, "part").select(
+    segments = files.join(F.broadcast(parts), "part").select(
         (F.col("base") + F.col("before")).alias("start"), "doc_ids", "doc_tokens", "stream"
     )
 
