@@ -67,10 +67,8 @@ class PieceLengths:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.lengths) > self.max_lengths:
             self.lengths = dict(self.table)
-        new = list(pieces.difference(self.lengths))
-        for first in range(0, len(new), 20_000):
-            part = new[first : first + 20_000]
-            self.lengths.update(zip(part, self.coder.ids_of_pieces(part)[1].tolist(), strict=True))
+        for piece in pieces.difference(self.lengths):
+            self.lengths[piece] = len(self.coder.piece_ids(piece)) // 4
 
     def count(self, texts: list[str | None]) -> Iterator[int]:
         for step in steps(texts):
@@ -78,7 +76,7 @@ class PieceLengths:
             self._learn(set().union(*filter(None, split)))
             length = self.lengths.__getitem__
             for text, pieces in zip(step, split, strict=True):
-                yield len(self.coder.ids_of([text])[0]) if pieces is None else sum(map(length, pieces))
+                yield len(self.coder.ids_of([text or ""])[0]) if pieces is None else sum(map(length, pieces))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = TABLE_SIZE) -> DataFrame:
@@ -87,10 +85,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, table_size: int = TABLE_SIZE)
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null text
     counts as empty: no bytes and no tokens. Repeated rows each get a row.
     """
-    spark = docs.sparkSession
-    pieces = frequent_pieces(docs, tokenizer, table_size)
-    lengths = PieceEncoder(tokenizer).ids_of_pieces(pieces)[1].tolist() if pieces else []
-    shared = spark.sparkContext.broadcast(dict(zip(pieces, lengths, strict=True)))
+    coder = PieceEncoder(tokenizer)
+    table = {piece: len(coder.piece_ids(piece)) // 4 for piece in frequent_pieces(docs, tokenizer, table_size)}
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = PieceLengths(encoder(tokenizer), shared.value)

@@ -29,9 +29,14 @@ PLAIN_TEXT = re.compile("[\\t\\n\\r\\x20-\\x7e\\xa1-\\xff–—‘’“”…
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 DIGITS = "0-9²³¹¼-¾"
 #: Pre-tokens in each of the two generations that a worker remembers.
-MAX_PIECES = 350_000
+MAX_PIECES = 500_000
 #: Characters given to one step, which bounds what a step holds in memory.
-STEP_CHARS = 1_000_000
+STEP_CHARS = 4_000_000
+
+#: Byte-level vocabularies write a byte as the Latin-1 character of that number if it is visible, and the others,
+#: in order, as the characters from 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: chr(256 + place) for place, byte in enumerate(_HIDDEN)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,6 +91,8 @@ class PieceEncoder:
         self.find = _for_plain_text(pattern).findall if pattern else None
         specials = [re.escape(token["content"]) for token in config.get("added_tokens", [])]
         self.specials = re.compile("|".join(specials) or "(?!)", re.IGNORECASE)
+        self.merge = self.tokenizer.model.tokenize
+        self.codes = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -100,11 +107,11 @@ class PieceEncoder:
         """Token ids of whole texts by the library itself."""
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids_of_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all these pre-tokens in a row, and how many each has."""
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        words = np.array(found.word_ids, np.int64)
-        return np.array(found.ids, "<u4"), np.bincount(words, minlength=len(pieces))
+    def piece_ids(self, piece: str) -> bytes:
+        """Ids of one pre-token, by the tokenizer's merge rules alone."""
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1")
+        return b"".join([self.codes[token.id] for token in self.merge(piece.translate(BYTE_LETTERS))])
 
     def learn(self, pieces: set[str]) -> None:
         """Make the ids of all these pre-tokens known."""
@@ -114,12 +121,8 @@ class PieceEncoder:
             new = pieces
         back = new.intersection(self.older)
         self.known.update(zip(back, map(self.older.__getitem__, back), strict=True))
-        new = list(new - back)
-        for first in range(0, len(new), 20_000):
-            part = new[first : first + 20_000]
-            ids, lengths = self.ids_of_pieces(part)
-            ends = (4 * np.cumsum(lengths)).tolist()
-            self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        for piece in new - back:
+            self.known[piece] = self.piece_ids(piece)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -129,7 +132,7 @@ class PieceEncoder:
             known = self.known.__getitem__
             for text, pieces in zip(step, split, strict=True):
                 if pieces is None:
-                    yield np.array(self.ids_of([text])[0], "<u4").tobytes()
+                    yield np.array(self.ids_of([text or ""])[0], "<u4").tobytes()
                 else:
                     yield b"".join(map(known, pieces))
 
