@@ -17,6 +17,8 @@ LOW = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
 MAX_LANES = 4096
+#: Symbols that each lane has at least, so that states stay a small part of a block.
+LANE_SYMBOLS = 256
 
 
 def frequencies(counts: np.ndarray) -> np.ndarray:
@@ -43,7 +45,7 @@ def starts(freq: np.ndarray) -> np.ndarray:
 
 def encode(symbols: np.ndarray, freq: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lanes' last states and the words of one block."""
-    lanes = min(MAX_LANES, len(symbols))
+    lanes = min(MAX_LANES, -(-len(symbols) // LANE_SYMBOLS))
     state, words = np.full(lanes, LOW, np.uint64), []
     limit = np.uint64(63 - SCALE_BITS)
     for first in range((len(symbols) - 1) // lanes * lanes, -1, -lanes) if lanes else ():
@@ -57,7 +59,9 @@ def encode(symbols: np.ndarray, freq: np.ndarray, start: np.ndarray) -> tuple[np
     return state, np.concatenate(words[::-1]) if words else np.zeros(0, np.uint32)
 
 
-def decode(count: int, state: np.ndarray, words: np.ndarray, freq: np.ndarray, start: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def decode(
+    count: int, state: np.ndarray, words: np.ndarray, freq: np.ndarray, start: np.ndarray, slots: np.ndarray
+) -> np.ndarray:
     """The ``count`` symbols of a block; ``slots`` names the symbol of each slot."""
     lanes, state, at = len(state), state.copy(), 0
     out, mask = np.empty(count, np.uint32), np.uint64((1 << SCALE_BITS) - 1)
@@ -67,6 +71,8 @@ def decode(count: int, state: np.ndarray, words: np.ndarray, freq: np.ndarray, s
         part = slots[slot]
         x = freq[part] * (x >> SCALE) + slot - start[part]
         low = np.flatnonzero(x < LOW)
+        if at + len(low) > len(words):
+            raise ValueError("a block of token ids is damaged: it ends early")
         x[low] = x[low] << WORD_BITS | words[at : at + len(low)]
         at += len(low)
         state[: len(x)] = x

@@ -32,7 +32,7 @@ from deliverylens.session import fresh_dir
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-#: Different fingerprints that are compared with each other in one bucket at most.
+#: Different fingerprints that are compared with each other in one bucket at most. From 128 on, three steps are enough.
 BUCKET = 1024
 #: Shingles whose bits are counted in one step.
 STEP = 100_000

@@ -68,7 +68,7 @@ def read_stream(stream: bytes) -> Iterator[np.ndarray]:
         at += 8 * lanes + 4 * n_words
         ids = ans.decode(count, state, words, freq, start, slots)
         if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
-            raise ValueError("a block of token ids has a wrong checksum")
+            raise ValueError("a block of token ids is damaged: its checksum differs")
         yield ids
 
 

@@ -29,7 +29,7 @@ PLAIN_TEXT = re.compile("[\\t\\n\\r\\x20-\\x7e\\xa1-\\xff–—‘’“”…
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 DIGITS = "0-9²³¹¼-¾"
 #: Pre-tokens in each of the two generations that a worker remembers.
-MAX_PIECES = 500_000
+MAX_PIECES = 450_000
 #: Characters given to one step, which bounds what a step holds in memory.
 STEP_CHARS = 4_000_000
 
