@@ -129,21 +129,20 @@ def parse(body: Column, schema: T.DataType) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
-def is_valid_json(body: Column) -> Column:
-    """True when the body is well-formed JSON; false for NULL, empty or broken text."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
-
-
 def json_kind(body: Column) -> Column:
-    """``array``, ``object`` or ``scalar`` for valid JSON, NULL otherwise.
+    """``array``, ``object`` or ``scalar`` for valid JSON of any size, NULL otherwise.
 
-    Validity needs a full parse; the kind of a valid document is then told by
-    its first non-blank character, which is cheaper than deriving its schema.
+    Repeated keys are valid. Text after an array or object is not.
     """
-    first = F.regexp_extract(body, r"^\s*(\S)", 1)
+    text = F.btrim(body, F.lit(" \t\r\n"))
+    last = F.substring(text, -1, 1)
     return (
-        F.when(~is_valid_json(body), F.lit(None).cast("string"))
-        .when(first == "[", F.lit("array"))
-        .when(first == "{", F.lit("object"))
-        .otherwise(F.lit("scalar"))
+        F.when(text.startswith("["), F.when(F.json_array_length(body).isNotNull() & (last == "]"), F.lit("array")))
+        .when(text.startswith("{"), F.when(F.json_object_keys(body).isNotNull() & (last == "}"), F.lit("object")))
+        .when((text == "null") | F.get_json_object(body, "$").isNotNull(), F.lit("scalar"))
     )
+
+
+def is_valid_json(body: Column) -> Column:
+    """True when the body is well-formed JSON; false for NULL, empty or broken text."""
+    return json_kind(body).isNotNull()

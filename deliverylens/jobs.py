@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from deliverylens.operators import metrics, reports
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
 from deliverylens.plans.lineage import cut
-from deliverylens.sources.capture import capture_path, read_capture
+from deliverylens.sources.capture import capture_path, latest_statuses, read_capture
 from deliverylens.sources.capture import latest_responses as _latest
 from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
@@ -225,14 +224,18 @@ releases_missing_stories = _report("releases_missing_stories")
 
 
 
-def _latest_of(spark: SparkSession, store_dir: str) -> DataFrame:
+def _raw(spark: SparkSession, store_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return _latest(read_capture(spark, capture_path(store_dir)))
+    return read_capture(spark, capture_path(store_dir))
+
 
+def _latest_of(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _latest(_raw(spark, store_dir))
 
-def _capture_range(latest: DataFrame) -> _build.BuildRange:
+
+def _capture_range(raw: DataFrame) -> _build.BuildRange:
     """Everything released up to the UTC day of the latest capture, as of that capture."""
-    as_of = _build.capture_instant(latest) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = _build.capture_instant(raw) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return _build.BuildRange(None, as_utc_naive(as_of).date(), as_of)
 
 
@@ -272,9 +275,8 @@ def extract_projects(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def extract_releases(spark: SparkSession, store_dir: str) -> DataFrame:
     """Released versions of software projects up to the capture day."""
-    latest = _latest_of(spark, store_dir)
-    rng = _capture_range(latest)
-    return _extract.extract_releases(latest, rng.start, rng.end)
+    rng = _capture_range(_raw(spark, store_dir))
+    return _extract.extract_releases(_latest_of(spark, store_dir), rng.start, rng.end)
 
 
 def extract_stories(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -323,10 +325,9 @@ def _write_tables(spark: SparkSession, purpose: str, **tables: DataFrame) -> dic
 def _loaded(spark: SparkSession, store_dir: str):
     """Store, latest responses and range of a load; a capture holding a response
     that must abort a load fails here, before anything is written."""
-    store = _open(spark, store_dir)
-    latest = _latest_of(spark, store_dir)
-    _responses.check_no_abort(latest)
-    return store, latest, _capture_range(latest)
+    store, raw = _open(spark, store_dir), _raw(spark, store_dir)
+    _responses.check_no_abort(latest_statuses(raw))
+    return store, _latest(raw), _capture_range(raw)
 
 
 def load_projects(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -473,16 +474,11 @@ def pending_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _build_until(spark: SparkSession, store_dir: str, stop_after: str) -> Store:
-    store = _open(spark, store_dir)
-    latest = _latest_of(spark, store_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _responses.check_no_abort(latest)
-        rng = _capture_range(latest)
-        root = fresh_dir(spark, "build")
-        copy = _build.materialized_capture(spark, latest, root)
-    finally:
-        latest.unpersist()
-    return _build.run_stages(store, copy, rng, root, stop_after, store_dir)
+    store, latest, rng = _loaded(spark, store_dir)
+    root = fresh_dir(spark, "build")
+    return _build.run_stages(
+        store, _build.materialized_capture(spark, latest, root), rng, root, stop_after, store_dir
+    )
 
 
 def build_projects_and_releases(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -505,42 +501,57 @@ def build_pr_details(spark: SparkSession, store_dir: str) -> DataFrame:
     return _load.pull_request_rows(_build_until(spark, store_dir, "pr-details"))
 
 
-def build_delivery_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The whole resumable build into a new folder; row counts of the nine tables."""
+def build_delivery_store(
+    spark: SparkSession, store_dir: str, build_dir: str | None = None
+) -> DataFrame:
+    """The whole build; row counts of the nine tables.
+
+    It goes to a new folder, or continues in ``build_dir`` after the last stage
+    that an earlier call finished there.
+    """
     ensure_utc(spark)
     return _build.build_delivery_store(
-        spark, store_dir, capture_path(store_dir), fresh_dir(spark, "build")
+        spark, store_dir, capture_path(store_dir), build_dir or fresh_dir(spark, "build")
     )
 
 
 # --- streams ---------------------------------------------------------------
+#
+# Each goes to a new folder, or continues in ``stream_dir`` with the files that
+# have come since.
 
 
-def stream_commit_summaries(spark: SparkSession, store_dir: str) -> DataFrame:
+def stream_commit_summaries(
+    spark: SparkSession, store_dir: str, stream_dir: str | None = None
+) -> DataFrame:
     """Stream the capture's commit pages; current summary of every pull request."""
     ensure_utc(spark)
-    folders = StreamFolders(fresh_dir(spark, "commit-summaries-stream"))
+    folders = StreamFolders(stream_dir or fresh_dir(spark, "commit-summaries-stream"))
     return streams.stream_commit_summaries(spark, capture_path(store_dir), folders)
 
 
-def stream_pr_details_upsert(spark: SparkSession, store_dir: str) -> DataFrame:
+def stream_pr_details_upsert(
+    spark: SparkSession, store_dir: str, stream_dir: str | None = None
+) -> DataFrame:
     """Stream pull and commit pages, upserting the current details into the
     stored pull requests after every micro-batch; the pull requests of the
     last merged version."""
     store = _open(spark, store_dir)
-    folders = StreamFolders(fresh_dir(spark, "pr-details-stream"))
-    as_of = _capture_range(_latest_of(spark, store_dir)).as_of
+    folders = StreamFolders(stream_dir or fresh_dir(spark, "pr-details-stream"))
+    as_of = _capture_range(_raw(spark, store_dir)).as_of
     streams.stream_pr_details(spark, capture_path(store_dir), folders, into=(store, as_of))
     merged = streams.merged_store(spark, folders, store, streams.PR_DETAIL_TABLES)
     return _load.pull_request_rows(merged)
 
 
-def stream_story_links(spark: SparkSession, store_dir: str) -> DataFrame:
+def stream_story_links(
+    spark: SparkSession, store_dir: str, stream_dir: str | None = None
+) -> DataFrame:
     """Stream development-status lookups, storing stubs, links and no-link
     markers after every micro-batch; every story-PR link of the last version."""
     store = _open(spark, store_dir)
-    folders = StreamFolders(fresh_dir(spark, "story-links-stream"))
-    as_of = _capture_range(_latest_of(spark, store_dir)).as_of
+    folders = StreamFolders(stream_dir or fresh_dir(spark, "story-links-stream"))
+    as_of = _capture_range(_raw(spark, store_dir)).as_of
     streams.stream_story_links(spark, capture_path(store_dir), folders, into=(store, as_of))
     linked = streams.merged_store(spark, folders, store, streams.STORY_LINK_TABLES)
     return _load.story_pull_request_links(linked)

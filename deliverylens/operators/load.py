@@ -51,14 +51,16 @@ def first_writes(
     of both its ``key_a`` group and its ``key_b`` group is certainly inserted;
     rows clashing with it are certainly not.  Each round inserts the former,
     drops the latter and repeats on the rest, so clean data takes one round and
-    every round makes progress.  Rows with a NULL key are rejected.
+    every round makes progress.  Rows with a NULL key are rejected.  Of rows that
+    tie in ``order`` one comes first, by a hash of the whole row.
 
     The candidates and each round's winners are checkpointed, so the stored
     keys are scanned once and no round recomputes the rounds before it.
     """
-    spark = batch.sparkSession
+    place, others = F.col(order), [name for name in batch.columns if name != order]
     cand = cut(
-        batch.filter(F.col(key_a).isNotNull() & F.col(key_b).isNotNull())
+        batch.withColumn(order, F.struct(place.alias("place"), F.xxhash64(*others).alias("tie")))
+        .filter(F.col(key_a).isNotNull() & F.col(key_b).isNotNull())
         .join(stored.select(key_a).filter(F.col(key_a).isNotNull()).distinct(), key_a, "left_anti")
         .join(stored.select(key_b).filter(F.col(key_b).isNotNull()).distinct(), key_b, "left_anti")
     )
@@ -70,13 +72,13 @@ def first_writes(
             cand.join(first_a, [key_a, order], "left_semi").join(first_b, [key_b, order], "left_semi")
         )
         accepted = winners if accepted is None else accepted.unionByName(winners)
-        rest = cand.join(winners.select(key_a), key_a, "left_anti").join(
-            winners.select(key_b), key_b, "left_anti"
+        cand = cut(
+            cand.join(winners.select(key_a), key_a, "left_anti").join(
+                winners.select(key_b), key_b, "left_anti"
+            )
         )
-        if rest.isEmpty():
-            break
-        cand = cut(rest)
-    return accepted if accepted is not None else spark.createDataFrame([], batch.schema)
+        if cand.isEmpty():
+            return accepted.withColumn(order, F.col(order)["place"])
 
 
 # --- projects --------------------------------------------------------------
@@ -85,9 +87,9 @@ def first_writes(
 def load_projects(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
     """Add captured software projects, first write wins on internal id and on key.
 
-    The batch is taken in order of project title, then internal id.
+    The batch is taken in order of project title, then internal id, then key.
     """
-    order = F.struct("project_title", "project_internal_id")
+    order = F.struct("project_title", "project_internal_id", "project_key")
     rows = batch.select(
         "project_internal_id", "project_key", "project_title", "project_type"
     ).distinct().withColumn("_order", order)
@@ -149,13 +151,19 @@ def load_releases(store: Store, batch: DataFrame, as_of: dt.datetime) -> Store:
 
 
 def story_batch(rows: DataFrame) -> DataFrame:
-    """Collapse exact repeats of extracted story rows, keeping their first position.
+    """Collapse repeats of extracted story rows, keeping their first position.
 
-    ``rows`` are :func:`~deliverylens.operators.extract.story_rows` with times.
+    ``rows`` are :func:`~deliverylens.operators.extract.story_rows` with times.  Rows
+    that write the same instants with different UTC offsets are repeats; the text
+    of the first position is kept.
     """
-    payload = [c for c in STORY_COLUMNS] + ["created_text", "resolved_text"]
-    return rows.groupBy(*payload).agg(
-        F.min(F.struct("release_internal_id", "seq", "pos")).alias("_order")
+    position = ["release_internal_id", "seq", "pos"]
+    first = F.min(F.struct(*position, "created_text", "resolved_text")).alias("first")
+    return rows.groupBy(*STORY_COLUMNS).agg(first).select(
+        *STORY_COLUMNS,
+        "first.created_text",
+        "first.resolved_text",
+        F.struct(*[F.col("first")[name].alias(name) for name in position]).alias("_order"),
     )
 
 
@@ -392,7 +400,7 @@ def pending_releases(store: Store, today: dt.date) -> DataFrame:
     )
 
 
-def pending_stories(store: Store, limit: int | None = 100) -> DataFrame:
+def pending_stories(store: Store, limit: int | None = None) -> DataFrame:
     """Distinct (story_key, story_internal_id) with no PR link and no no-link marker.
 
     A link to a missing pull request still counts as a link.  With a limit the
@@ -415,7 +423,7 @@ def pending_stories(store: Store, limit: int | None = 100) -> DataFrame:
     return pending.orderBy("story_key", "story_internal_id").limit(limit)
 
 
-def pending_pull_requests(store: Store, limit: int | None = 100) -> DataFrame:
+def pending_pull_requests(store: Store, limit: int | None = None) -> DataFrame:
     """Stub pull requests without a fetch-failure marker; with a limit the first
     by owner, repository and number (as text)."""
     pending = (

@@ -36,11 +36,17 @@ def has_pull_request_detail(body) -> "F.Column":
     return is_valid_json(body) & detail.isNotNull() & (F.size(detail) > 0)
 
 
+def is_abort(endpoint, status) -> "F.Column":
+    """Whether a response must stop a load; its body doesn't matter."""
+    return F.coalesce(
+        status.isin(*FATAL_STATUSES) | (endpoint.isin(*STRICT_ENDPOINTS) & (status >= 400)), F.lit(False)
+    )
+
+
 def action(endpoint, status, body) -> "F.Column":
     """What a load does with a response: use, skip, empty, not_found or abort."""
     return (
-        F.when(status.isin(*FATAL_STATUSES), F.lit("abort"))
-        .when(endpoint.isin(*STRICT_ENDPOINTS) & (status >= 400), F.lit("abort"))
+        F.when(is_abort(endpoint, status), F.lit("abort"))
         .when(~endpoint.isin(*ENDPOINTS), F.lit("skip"))
         .when((endpoint == "pull") & (status == 404), F.lit("not_found"))
         .when(endpoint.isin(*SKIPPABLE_ENDPOINTS) & (status != 200), F.lit("skip"))
@@ -71,8 +77,10 @@ def with_action(latest: DataFrame) -> DataFrame:
 
 
 def aborts(latest: DataFrame) -> DataFrame:
-    """Responses that must stop a load."""
-    return classify_responses(latest).filter(F.col("action") == "abort")
+    """Responses that must stop a load. ``latest`` needs no body."""
+    return latest.filter(is_abort(F.col("endpoint"), F.col("status"))).select(
+        "endpoint", "request_key", "seq", "status", F.lit("abort").alias("action")
+    )
 
 
 class CaptureAborted(RuntimeError):

@@ -16,7 +16,8 @@ writes to the folder it reads.  Before anything is written the capture is
 checked for responses that must abort a load, and unusable responses are
 copied aside to a quarantine table for inspection.  They stay in the capture
 the stages read: an unusable lookup counts as "no pull request" and an unusable
-commits page ends the pages that count, exactly as the extractors define.
+commits page ends the pages that count, exactly as the extractors define.  A
+release with an unusable issues page stays pending.
 
 Each stage parses its batch from the capture once and checkpoints it, since
 the loaders read a batch several times (duplicate checks, first-write rounds,
@@ -35,7 +36,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +44,11 @@ from deliverylens.operators import extract, load
 from deliverylens.plans.lineage import cut
 from deliverylens.operators.responses import (
     check_no_abort,
+    problem,
     quarantine_responses,
     release_capture_completeness,
 )
-from deliverylens.sources.capture import latest_responses, read_capture
+from deliverylens.sources.capture import latest_responses, latest_statuses, read_capture
 from deliverylens.sources.store import (
     TABLE_NAMES,
     Store,
@@ -77,9 +78,28 @@ class BuildRange:
         return as_utc_naive(self.as_of).date()
 
 
-def capture_instant(latest: DataFrame) -> dt.datetime | None:
-    """The latest capture instant of a capture (one small aggregate)."""
-    return latest.agg(F.max("captured_at")).first()[0]
+def capture_instant(raw: DataFrame) -> dt.datetime | None:
+    """The latest capture instant of a capture; reads that one column."""
+    return raw.agg(F.max("captured_at")).first()[0]
+
+
+def readable_to_the_end(pages: DataFrame) -> DataFrame:
+    """:func:`release_capture_completeness`, where an unusable issues page makes a release incomplete.
+
+    A release with a page that nobody could read would otherwise be closed for good
+    without that page's stories.
+    """
+    unusable = problem(F.col("endpoint"), F.col("status"), F.col("body")).isNotNull()
+    unread = (
+        pages.filter((F.col("endpoint") == "issues") & unusable)
+        .select(F.col("request_key").alias("release_internal_id"), F.lit(True).alias("unread"))
+        .distinct()
+    )
+    known = release_capture_completeness(pages)
+    complete = F.col("complete") & F.col("unread").isNull()
+    return known.join(unread, "release_internal_id", "left").select(
+        *[complete.alias(name) if name == "complete" else F.col(name) for name in known.columns]
+    )
 
 
 def build_projects_and_releases(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
@@ -98,7 +118,7 @@ def build_projects_and_releases(store: Store, latest: DataFrame, rng: BuildRange
 def build_release_stories(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
     """Stage 2: stories of pending releases whose listing is complete; links; empty markers."""
     pending = load.pending_releases(store, rng.today).select("release_internal_id").distinct()
-    completeness = release_capture_completeness(
+    completeness = readable_to_the_end(
         latest.join(pending.withColumnRenamed("release_internal_id", "request_key"), "request_key", "left_semi")
     )
     complete = completeness.filter(F.col("complete")).select("release_internal_id")
@@ -269,23 +289,17 @@ def build_delivery_store(
     """
     if build_root.rstrip("/") == store_root.rstrip("/"):
         raise ValueError("the build folder must differ from the store it reads")
-    # The abort check, the capture instant, the quarantine and the build's own
-    # copy all read the de-duplicated capture; it is computed once and cached
-    # (not written, since nothing may be written before the abort check).
-    latest_all = latest_responses(read_capture(spark, capture)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check_no_abort(latest_all)
-        initialize_store(spark, store_root)
-        if as_of is None:
-            as_of = capture_instant(latest_all) or dt.datetime.now(dt.timezone.utc)
-        rng = BuildRange(start, end, as_of)
-        if end is None:
-            rng = BuildRange(start, rng.today, as_of)
-        quarantine = f"{build_root.rstrip('/')}/quarantine"
-        if not path_exists(spark, quarantine):
-            quarantine_responses(latest_all).write.mode("errorifexists").parquet(quarantine)
-        latest = materialized_capture(spark, latest_all, build_root)
-    finally:
-        latest_all.unpersist()
+    raw = read_capture(spark, capture)
+    check_no_abort(latest_statuses(raw))
+    initialize_store(spark, store_root)
+    if as_of is None:
+        as_of = capture_instant(raw) or dt.datetime.now(dt.timezone.utc)
+    rng = BuildRange(start, end, as_of)
+    if end is None:
+        rng = BuildRange(start, rng.today, as_of)
+    latest = materialized_capture(spark, latest_responses(raw), build_root)
+    quarantine = f"{build_root.rstrip('/')}/quarantine"
+    if not path_exists(spark, f"{quarantine}/_SUCCESS"):
+        quarantine_responses(latest).write.mode("overwrite").parquet(quarantine)
     store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
     return store_row_counts(store)

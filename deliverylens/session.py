@@ -7,6 +7,7 @@ All date logic assumes the session time zone is UTC: stored instants are UTC and
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder).  Where neither is set, a folder under the session's
-    warehouse directory is used and set as the checkpoint folder; on a cluster
-    the warehouse lives on shared storage.  A job that must write somewhere of
+    checkpoint folder).  Where neither is set, a local session uses a folder under
+    its warehouse directory and sets it as the checkpoint folder; on a cluster
+    this is an error, since the executors might not share that folder.  A job that must write somewhere of
     its own (a snapshot, a report folder, a streaming checkpoint) takes a fresh
     sub-folder of it, so it never writes to a machine-local path.
     """
@@ -32,6 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.conf.get("spark.master", "local")
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/deliverylens-shared"
     if not spark.sparkContext.getCheckpointDir():

@@ -34,6 +34,11 @@ def read_capture(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CAPTURE_SCHEMA).parquet(path)
 
 
+def latest_statuses(raw: DataFrame) -> DataFrame:
+    """The status of the latest capture of every page, without reading any body."""
+    return raw.groupBy(*PAGE_KEY).agg(F.max_by("status", "captured_at").alias("status"))
+
+
 def latest_responses(raw: DataFrame) -> DataFrame:
     """One row per (endpoint, request_key, seq): the one captured last.
 

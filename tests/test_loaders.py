@@ -211,7 +211,7 @@ def test_pending_lists_with_a_limit_keep_the_first_by_natural_key(spark):
         pull_requests_fetch_failures=spark.createDataFrame([(4, AS_OF)], SCHEMAS["pull_requests_fetch_failures"]),
     )
     assert load.pending_stories(store, limit=None).count() == 110
-    first = [r.story_key for r in load.pending_stories(store).collect()]
+    first = [r.story_key for r in load.pending_stories(store, limit=100).collect()]
     assert first == [f"K-{i:03d}" for i in range(3, 103)]
     assert [r.pr_number for r in load.pending_pull_requests(store, limit=2).collect()] == ["3", "5"]
     assert load.pending_pull_requests(store, limit=None).count() == 4
