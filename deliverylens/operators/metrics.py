@@ -189,14 +189,11 @@ def month_calendar(store: Store) -> DataFrame:
     return months.select("project_key", *_month_columns(F.col("first_day")))
 
 
-def month_labels(start: dt.date, end: dt.date) -> list[dt.date]:
+def _months_of_range(start: dt.date, end: dt.date) -> Column:
     """First days of the months touched by ``[start, end]`` (empty if reversed)."""
-    first = start.replace(day=1)
-    months: list[dt.date] = []
-    while first <= end:
-        months.append(first)
-        first = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return months
+    if start > end:
+        return F.array().cast("array<date>")
+    return month_spine(F.lit(start), F.lit(end))
 
 
 def _month_label(first_day: Column) -> Column:
@@ -218,7 +215,7 @@ def monthly_lead_time(
     as many, so the join never shuffles the pairs.
     """
     spark = store.spark
-    spine = spark.createDataFrame([(m,) for m in month_labels(start, end)], "first_day date")
+    spine = spark.range(1).select(F.explode(_months_of_range(start, end)).alias("first_day"))
     by_month = (
         eligible_pairs(store, keys, start, end)
         .groupBy(F.trunc("release_date", "MM").alias("first_day"))
@@ -304,7 +301,6 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date) -> DataFrame:
     of the range from a generator, and missing months are filled with 0.
     Scopes without data have only zero months and are left out.
     """
-    months = month_labels(start, end)
     scoped = _scoped_pairs(store, start, end).withColumn(
         "first_day", F.trunc("release_date", "MM")
     )
@@ -328,9 +324,8 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date) -> DataFrame:
     monthly = agg.filter(F.col("level") == 0).select(
         "scope_type", "scope", "first_day", "median", "mean"
     )
-    spine = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
     grid = totals.select(
-        "scope_type", "scope", "scope_median", "scope_pr_count", F.explode(spine).alias("first_day")
+        "scope_type", "scope", "scope_median", "scope_pr_count", F.explode(_months_of_range(start, end)).alias("first_day")
     )
     return (
         grid.join(monthly, ["scope_type", "scope", "first_day"], "left")
@@ -527,7 +522,7 @@ def write_trend_series(trends: DataFrame, folder: str) -> DataFrame:
     schema = trends.select(*TREND_COLUMNS).schema
     (
         trends.repartition("scope_type", "scope")
-        .sortWithinPartitions("scope_type", "scope", "month")
+        .sortWithinPartitions("scope_type", "scope", F.to_date("month", "yyyy-M"))
         .write.mode("errorifexists")
         .partitionBy("scope_type", "scope")
         .parquet(folder)

@@ -101,15 +101,17 @@ def _paths(store: Store, releases: DataFrame) -> DataFrame:
     )
 
 
-def _stories_missing_prs(store: Store) -> DataFrame:
-    """Ids of stories with no pull request link, or with a link to a missing pull request."""
-    links = store.stories_pull_requests.select("story_id", "pr_id")
-    unlinked = store.stories.select(F.col("id").alias("story_id")).join(
-        links.select("story_id"), "story_id", "left_anti"
-    )
-    broken = links.join(
-        store.pull_requests.select(F.col("id").alias("pr_id")), "pr_id", "left_anti"
-    ).select("story_id")
+def _without_pull_requests(stories: DataFrame, store: Store) -> DataFrame:
+    """Those of ``stories`` (``story_id``) with no pull request link, or with a link to a missing one.
+
+    Links are cut down to these stories first, so a report over a few weeks doesn't
+    shuffle the links of all years.
+    """
+    ids = stories.select("story_id").distinct()
+    links = store.stories_pull_requests.select("story_id", "pr_id").join(ids, "story_id", "left_semi")
+    unlinked = ids.join(links, "story_id", "left_anti")
+    pull_requests = store.pull_requests.select(F.col("id").alias("pr_id"))
+    broken = links.join(pull_requests, "pr_id", "left_anti").select("story_id")
     return unlinked.unionByName(broken).distinct()
 
 
@@ -339,9 +341,9 @@ def stories_missing_pull_requests(
     """Stories of recent releases (of existing projects) with no pull request
     behind them; no-link markers are not consulted."""
     releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    stories = _release_stories(store, releases)
     return (
-        _release_stories(store, releases)
-        .join(_stories_missing_prs(store), "story_id", "left_semi")
+        stories.join(_without_pull_requests(stories, store), "story_id", "left_semi")
         .select(
             F.col("story_id"),
             "project_key",
@@ -375,7 +377,7 @@ def counts_of_stories_without_pull_requests(
     resolved = _stories(store).filter(
         written_date(F.col("story_resolved")) >= F.lit(first_day)
     ).select("story_id", "story_type")
-    flags = _stories_missing_prs(store).withColumn("missing", F.lit(1))
+    flags = _without_pull_requests(resolved, store).withColumn("missing", F.lit(1))
     counts = (
         project_stories.join(resolved, "story_id")
         .join(flags, "story_id", "left")

@@ -129,21 +129,22 @@ def test_commit_pages_roll_up_until_the_first_failed_page(spark):
     latest = capture(
         spark,
         [
-            ("commits", "o/r/1", 1, 200, [_commit("2022-12-29T10:00:00Z"), _commit("2023-01-02T10:00:00Z")], 0),
-            ("commits", "o/r/1", 2, 200, [_commit("", "2023-01-04T09:00:00Z")], 0),
-            ("commits", "o/r/2", 1, 200, [_commit("2023-02-01T00:00:00Z")], 0),
-            ("commits", "o/r/2", 2, 502, None, 0),
-            ("commits", "o/r/2", 3, 200, [_commit("2023-03-01T00:00:00Z")], 0),
-            ("commits", "o/r/3", 1, 404, '{"message": "Not Found"}', 0),
-            ("commits", "o/r/4", 1, 200, [_commit(None, None)], 0),
+            ("commits", "quay/pier/61", 1, 200, [_commit("2025-04-30T23:59:59Z")], 0),
+            ("commits", "quay/pier/61", 2, 200, [_commit(None, "2025-03-02T08:00:00Z"), _commit("2025-04-11T08:00:00Z")], 0),
+            ("commits", "quay/pier/61", 3, 200, [_commit("2025-05-06T12:30:00Z"), _commit("", "")], 0),
+            ("commits", "quay/pier/62", 1, 200, [_commit("2025-07-19T00:00:00Z")], 0),
+            ("commits", "quay/pier/62", 2, 503, None, 0),
+            ("commits", "quay/pier/62", 3, 200, [_commit("2025-08-20T00:00:00Z")], 0),
+            ("commits", "quay/pier/63", 1, 404, "gone", 0),
+            ("commits", "quay/pier/64", 1, 200, [_commit(None, None)], 0),
         ],
     )
-    got = {r.request_key: (r.commit_count, r.earliest_commit_date, r.latest_commit_date) for r in extract.summarize_commits(latest).collect()}
+    got = {r.request_key[-2:]: (r.commit_count, r.earliest_commit_date, r.latest_commit_date) for r in extract.summarize_commits(latest).collect()}
     assert got == {
-        "o/r/1": (3, dt.date(2022, 12, 29), dt.date(2023, 1, 4)),
-        "o/r/2": (1, dt.date(2023, 2, 1), dt.date(2023, 2, 1)),
-        "o/r/3": (0, None, None),
-        "o/r/4": (1, None, None),
+        "61": (5, dt.date(2025, 3, 2), dt.date(2025, 5, 6)),
+        "62": (1, dt.date(2025, 7, 19), dt.date(2025, 7, 19)),
+        "63": (0, None, None),
+        "64": (1, None, None),
     }
 
 

@@ -29,7 +29,7 @@ def test_written_reports_equal_the_reports(spark, odd_dir, tmp_path):
 
 def test_text_survives_the_csv_round_trip(spark, tmp_path):
     # Made-up titles for the test: quotes, commas, tabs, edge spaces, a newline, empty and NULL.
-    rows = [('a "quoted", title', " padded "), ("tab\\there", "line\\nbreak"), ("", None)]
+    rows = [('a "quoted", title', " padded "), ("tab\there", "line\nbreak"), ("", None)]
     df = spark.createDataFrame(rows, "story_title string, pr_title string")
     from deliverylens.operators.export import write_csv
 

@@ -43,17 +43,17 @@ def d(text: str) -> dt.date:
 
 
 def test_pull_request_counts_once_per_release(spark):
-    # One release on 2024-01-10 with two stories; PR 1 links to both, PR 2 to one.
+    # Three stories ship on one day; all of them link to PR 8, one also to PR 9.
     store = store_with(
         spark,
-        releases=[(1, d("2024-01-10"), 1)],
-        links=[(1, 1), (1, 2)],
-        prs=[(1, d("2024-01-05")), (2, d("2024-01-01"))],
-        story_prs=[(1, 1), (2, 1), (2, 2)],
+        releases=[(4, d("2025-05-30"), 1)],
+        links=[(4, 61), (4, 62), (4, 63)],
+        prs=[(8, d("2025-05-27")), (9, d("2025-05-10"))],
+        story_prs=[(61, 8), (62, 8), (63, 8), (63, 9)],
     )
-    assert sorted(r.lead_time for r in metrics.lead_times(store).collect()) == [5.0, 9.0]
-    row = metrics.lead_time_stats(store, ["P"], d("2024-01-01"), d("2024-01-31")).first()
-    assert (row.mean_lead_time, row.median_lead_time, row.pull_request_count) == (7.0, 7.0, 2)
+    assert sorted(r.lead_time for r in metrics.lead_times(store).collect()) == [3.0, 20.0]
+    row = metrics.lead_time_stats(store, ["P"], d("2025-05-01"), d("2025-06-30")).first()
+    assert (row.mean_lead_time, row.median_lead_time, row.pull_request_count) == (11.5, 11.5, 2)
 
 
 def test_median_interpolates_and_monthly_values_round_half_to_even(spark):
@@ -71,14 +71,27 @@ def test_median_interpolates_and_monthly_values_round_half_to_even(spark):
     assert monthly == [("2023-1", 10, 10), ("2023-2", 12, 12), ("2023-3", 0, 0)]
 
 
-def test_month_labels_cover_touched_months_and_leap_years():
-    assert metrics.month_labels(d("2022-11-20"), d("2023-02-05")) == [
-        d("2022-11-01"),
-        d("2022-12-01"),
-        d("2023-01-01"),
-        d("2023-02-01"),
-    ]
-    assert metrics.month_labels(d("2023-03-01"), d("2023-02-01")) == []
+def test_every_touched_month_has_a_row(spark):
+    store = empty_store(spark)
+    rows = metrics.monthly_lead_time(store, None, d("2027-08-31"), d("2027-10-01")).collect()
+    assert [r.month for r in rows] == ["2027-8", "2027-9", "2027-10"]
+    assert metrics.monthly_lead_time(store, None, d("2027-10-01"), d("2027-08-31")).count() == 0
+
+
+def test_series_of_a_range_up_to_the_last_date(spark, tmp_path):
+    """A placeholder date far ahead breaks nothing, and written series are in month order."""
+    store = store_with(
+        spark,
+        releases=[(1, d("9999-02-03"), 1), (2, d("9999-12-31"), 1)],
+        links=[(1, 1), (2, 2)],
+        prs=[(1, d("9999-02-01")), (2, d("9999-12-01"))],
+        story_prs=[(1, 1), (2, 2)],
+    )
+    assert metrics.monthly_lead_time(store, None, d("9999-02-03"), d("9999-12-31")).count() == 11
+    trends = metrics.lead_time_trends(store, d("9999-02-03"), d("9999-12-31"))
+    metrics.write_trend_series(trends, str(tmp_path / "series"))
+    written = spark.read.parquet(str(tmp_path / "series/scope_type=all/scope=all"))
+    assert [r.month for r in written.collect()] == [f"9999-{month}" for month in range(2, 13)]
 
 
 def test_month_calendar_respects_leap_years(spark):

@@ -1,9 +1,8 @@
 """Exact rows of every report, the lead-time pairs and the store summaries on a
-small hand-built store.
+small store made up for the test.
 
-Dates are written as days before ``as_of``.  Three projects (PACT, POLD, PNRL);
-releases R-1 (PACT, 10 days old), R-2 (PACT, 5) and R-3 (POLD, 120); seven
-stories and four pull requests in one repository.
+Dates are written as days before ``as_of``. Harbour has two releases that share a
+story, Lamp has three (one of them old, one empty), Moss has none.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from deliverylens.functions.dates import date_window_start, instant_window_start
 from deliverylens.operators import metrics, reports
 from deliverylens.sources.store import SCHEMAS, Store
 
-AS_OF = dt.datetime(2026, 1, 5, 12, 0)
-CREATED = dt.datetime(2026, 1, 5, 13, 0)
+AS_OF = dt.datetime(2025, 9, 18, 8, 30)
+CREATED = dt.datetime(2025, 9, 18, 6, 0)
 
 
 def day(n: int) -> dt.date:
@@ -28,61 +27,49 @@ def when(n: int) -> str:
     return (AS_OF - dt.timedelta(days=n)).strftime("%Y-%m-%d %H:%M:%S+00:00")
 
 
-# story key -> (id, created, resolved, releases, pull requests)
-STORIES = {
-    "B-1": (1, 20, 5, [1], [2, 4]),
-    "DUP-1": (2, 15, 9, [1, 2], []),
-    "NOPR-1": (3, 12, 8, [1], []),
-    "OPENPR-1": (4, 15, 9, [1], [1]),
-    "OLDCOMMIT-1": (5, 12, 4, [2], [2, 4]),
-    "NEG-1": (6, 10, 4, [2], [3]),
-    "POSTREL-1": (7, 8, 7, [1], []),
-}
-# pull request number -> (open, close, commits, files, earliest commit, latest commit)
-PULL_REQUESTS = {
-    1: (12, 10, 3, 2, 15, 11),
-    2: (2, 1, 5, 21, 15, 3),
-    3: (3, 2, 2, 1, 4, 3),
-    4: (8, 7, 2, 2, 9, 8),
-}
+PROJECTS = [(1, "HBR", "Harbour"), (2, "LMP", "Lamp"), (3, "MOSS", "Moss")]
+# (id, name, days old, project)
+RELEASES = [(11, "spring", 40, 1), (12, "summer", 12, 1), (13, "bright", 30, 2), (14, "dim", 90, 2), (15, "void", 25, 2)]
+# (id, key, type, created, resolved, releases, pull requests)
+STORIES = [
+    (21, "HBR-101", "Task", 70, 45, [11], [31]),
+    (22, "HBR-102", "Bug", 60, 20, [11, 12], [32]),
+    (23, "HBR-103", "Bug", 35, 14, [12], []),
+    (24, "LMP-7", "Task", 20, 18, [13], [33]),
+    (25, "LMP-8", "Task", 50, 33, [13], [33, 34]),
+    (26, "LMP-9", "Bug", 120, 95, [14], [35]),
+]
+# (number, opened, closed, commits, files, first commit, last commit)
+PULL_REQUESTS = [
+    (31, 50, 46, 4, 3, 52, 47),
+    (32, 30, 15, 12, 40, 65, 16),
+    (33, 32, 31, 2, 1, 28, 28),
+    (34, 45, 34, 1, 1, 46, 46),
+    (35, 100, 96, 1, 2, 101, 97),
+]
 
 
 @pytest.fixture(scope="module")
 def store(spark) -> Store:
-    # Made-up projects, releases, stories and pull requests for the test.
     def frame(name, rows):
         return spark.createDataFrame(rows, SCHEMAS[name])
 
     return Store(
-        projects=frame(
-            "projects",
-            [(i, f"p{i}", key, f"{key} title", "software", CREATED) for i, key in enumerate(["PACT", "POLD", "PNRL"], 1)],
-        ),
-        releases=frame(
-            "releases",
-            [
-                (1, "R-1", "Release 1", None, day(10), 1, CREATED),
-                (2, "R-2", "Release 2", None, day(5), 1, CREATED),
-                (3, "R-3", "Release 3", None, day(120), 2, CREATED),
-            ],
-        ),
+        projects=frame("projects", [(i, f"p{i}", key, title, "software", CREATED) for i, key, title in PROJECTS]),
+        releases=frame("releases", [(i, f"v-{name}", name, None, day(age), p, CREATED) for i, name, age, p in RELEASES]),
         stories=frame(
             "stories",
-            [(i, f"s{i}", key, f"{key} title", "Story", when(c), when(r), CREATED) for key, (i, c, r, _, _) in STORIES.items()],
-        ),
-        releases_stories=frame(
-            "releases_stories", [(rel, i) for i, _, _, rels, _ in STORIES.values() for rel in rels]
+            [(i, f"s{i}", key, f"About {key}", kind, when(c), when(r), CREATED) for i, key, kind, c, r, _, _ in STORIES],
         ),
+        releases_stories=frame("releases_stories", [(rel, s[0]) for s in STORIES for rel in s[5]]),
         pull_requests=frame(
             "pull_requests",
             [
-                (n, f"PR {n}", "acme", "repo", str(n), day(o), day(c), k, f, day(e), day(lc), CREATED)
-                for n, (o, c, k, f, e, lc) in PULL_REQUESTS.items()
+                (n, f"Change {n}", "quay", "pier", str(n), day(o), day(c), k, f, day(e), day(last), CREATED)
+                for n, o, c, k, f, e, last in PULL_REQUESTS
             ],
         ),
-        stories_pull_requests=frame(
-            "stories_pull_requests", [(i, pr) for i, _, _, _, prs in STORIES.values() for pr in prs]
-        ),
+        stories_pull_requests=frame("stories_pull_requests", [(s[0], pr) for s in STORIES for pr in s[6]]),
         stories_without_pull_requests=frame("stories_without_pull_requests", []),
         releases_without_stories=frame("releases_without_stories", []),
         pull_requests_fetch_failures=frame("pull_requests_fetch_failures", []),
@@ -94,92 +81,84 @@ def run(store, name):
 
 
 def test_projects_without_releases(store):
-    assert [r.project_key for r in run(store, "projects_without_releases")] == ["PNRL", "POLD"]
+    assert [r.project_key for r in run(store, "projects_without_releases")] == ["MOSS"]
 
 
 def test_zero_or_negative_lead_times(store):
     rows = run(store, "zero_or_negative_lead_times")
-    assert sorted((r.story_key, r.pr_url[-1], r.lead_time, r.reason) for r in rows) == [
-        ("B-1", "4", -1, "Earliest commit after release"),
-        ("NEG-1", "3", -1, "Earliest commit after release"),
+    assert sorted((r.story_key, r.pr_url, r.lead_time, r.reason) for r in rows) == [
+        (key, "https://github.com/quay/pier/pull/33", -2, "Earliest commit after release") for key in ("LMP-7", "LMP-8")
     ]
 
 
 def test_releases_with_open_pull_requests(store):
     rows = run(store, "releases_with_open_pull_requests")
-    got = sorted((r.story_key, r.pr_title, r.days_open) for r in rows)
-    assert got == sorted(
-        [("OPENPR-1", "PR 1", 0), ("B-1", "PR 2", 9), ("B-1", "PR 4", 3), ("OLDCOMMIT-1", "PR 2", 4), ("NEG-1", "PR 3", 3)]
-    )
-    assert [r.release_date for r in rows] == sorted(r.release_date for r in rows)
+    assert [(r.story_key, r.pr_title, r.release_title, r.days_open) for r in rows] == [("HBR-102", "Change 32", "spring", 25)]
 
 
 def test_releases_with_open_stories(store):
-    assert [(r.story_key, r.days_open) for r in run(store, "releases_with_open_stories")] == [("B-1", 6)]
+    rows = run(store, "releases_with_open_stories")
+    assert [(r.story_key, r.release_title, r.days_open) for r in rows] == [("HBR-102", "spring", 21), ("LMP-7", "bright", 13)]
 
 
 def test_releases_modified_after_release_date(store):
     rows = run(store, "releases_modified_after_release_date")
-    assert [(r.story_key, r.days_after_release, r.reason) for r in rows] == [
-        ("POSTREL-1", 2, "Story created after release date")
+    assert [(r.story_key, r.release_title, r.days_after_release, r.reason) for r in rows] == [
+        ("LMP-7", "bright", 10, "Story created after release date")
     ]
 
 
 def test_releases_with_shared_stories(store):
     rows = run(store, "releases_with_shared_stories")
-    assert [(r.story_key, r.release_internal_id) for r in rows] == [("DUP-1", "R-1"), ("DUP-1", "R-2")]
+    assert [(r.story_key, r.release_title) for r in rows] == [("HBR-102", "spring"), ("HBR-102", "summer")]
 
 
 def test_pull_requests_with_old_commits(store):
     rows = run(store, "pull_requests_with_old_commits")
-    assert sorted((r.story_key, r.pr_title, r.days_between) for r in rows) == [
-        ("B-1", "PR 2", 13),
-        ("OLDCOMMIT-1", "PR 2", 13),
-    ]
+    assert [(r.story_key, r.pr_title, r.days_between) for r in rows] == [("HBR-102", "Change 32", 35)] * 2
 
 
 def test_pull_requests_in_multiple_stories(store):
-    rows = run(store, "pull_requests_in_multiple_stories")
-    assert [(r.pr_number, r.story_count) for r in rows] == [("2", 2), ("4", 2)]
+    assert [(r.pr_number, r.story_count) for r in run(store, "pull_requests_in_multiple_stories")] == [("33", 2)]
 
 
 def test_pull_requests_with_high_complexity(store):
     rows = run(store, "pull_requests_with_high_complexity")
-    assert sorted((r.story_key, r.pr_title, r.complexity_score) for r in rows) == [
-        ("B-1", "PR 2", 30),
-        ("OLDCOMMIT-1", "PR 2", 30),
-    ]
+    assert [(r.story_key, r.pr_title, r.complexity_score) for r in rows] == [("HBR-102", "Change 32", 42)] * 2
 
 
 def test_stories_missing_pull_requests(store):
-    rows = run(store, "stories_missing_pull_requests")
-    assert [r.story_key for r in rows] == ["DUP-1", "NOPR-1", "POSTREL-1"]
+    assert [r.story_key for r in run(store, "stories_missing_pull_requests")] == ["HBR-103"]
 
 
 def test_counts_of_stories_without_pull_requests(store):
     rows = run(store, "counts_of_stories_without_pull_requests")
-    assert [tuple(r) for r in rows] == [("PACT", "PACT title", "Story", 3, 7, 43)]
+    assert [tuple(r) for r in rows] == [
+        ("HBR", "Harbour", "Bug", 1, 2, 50),
+        ("HBR", "Harbour", "Task", 0, 1, 0),
+        ("LMP", "Lamp", "Task", 0, 2, 0),
+    ]
 
 
 def test_releases_missing_stories(store):
-    assert [r.release_internal_id for r in run(store, "releases_missing_stories")] == ["R-3"]
+    assert [r.release_title for r in run(store, "releases_missing_stories")] == ["void"]
 
 
 def test_lead_time_pairs_and_headline(store):
     pairs = sorted((r.release_id, r.pr_id, r.lead_time) for r in metrics.lead_times(store).collect())
-    assert pairs == [(1, 1, 5.0), (1, 2, 5.0), (1, 4, -1.0), (2, 2, 10.0), (2, 3, -1.0), (2, 4, 4.0)]
+    assert pairs == [(11, 31, 12.0), (11, 32, 25.0), (12, 32, 53.0), (13, 33, -2.0), (13, 34, 16.0), (14, 35, 11.0)]
     stats = metrics.lead_time_stats(store, None, day(200), day(0)).first()
-    assert (stats.mean_lead_time, stats.median_lead_time, stats.pull_request_count) == (6.0, 5.0, 4)
+    assert (stats.mean_lead_time, stats.median_lead_time, stats.pull_request_count) == (23.4, 16.0, 5)
 
 
 def test_summary_and_progress(store):
     summary = {r.type: (r["count"], r.earliest_date, r.latest_date) for r in metrics.data_summary(store).collect()}
     assert summary == {
-        "releases": (3, day(120), day(5)),
-        "stories": (7, day(20), day(4)),
-        "pull requests": (4, day(12), day(1)),
+        "releases": (5, day(90), day(12)),
+        "stories": (6, day(120), day(14)),
+        "pull requests": (5, day(100), day(15)),
     }
-    assert [r["count"] for r in metrics.load_progress(store).orderBy("id").collect()] == [1, 3, 0]
+    assert [r["count"] for r in metrics.load_progress(store).orderBy("id").collect()] == [1, 1, 0]
 
 
 @pytest.mark.parametrize(
