@@ -30,7 +30,7 @@ from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
 from deliverylens.operators import integrity
 from deliverylens.operators import load as _load
-from deliverylens.operators import metrics, reports
+from deliverylens.operators import metrics, refetch, reports
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
 from deliverylens.plans.lineage import cut
@@ -164,6 +164,29 @@ def lead_time_by_repository(spark: SparkSession, store_dir: str) -> DataFrame:
     return metrics.lead_time_by_repository(store, w.start, w.end)
 
 
+def lead_time_by_story_type(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per-story-type lead-time figures over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    return metrics.lead_time_by_story_type(store, w.start, w.end)
+
+
+def release_cadence(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Releases and lead time per project and month over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    if w.start is None:
+        return metrics.release_cadence(store, dt.date(2000, 1, 2), dt.date(2000, 1, 1))
+    return metrics.release_cadence(store, w.start, w.end)
+
+
+def lead_time_levels(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Spread of lead times over the performance levels, over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    return metrics.lead_time_levels(store, w.start, w.end)
+
+
 def pr_stage_durations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Coding, review and waiting-to-ship days of every (release, pull request)."""
     return metrics.pr_stage_durations(_open(spark, store_dir))
@@ -268,6 +291,17 @@ def release_capture_completeness(spark: SparkSession, store_dir: str) -> DataFra
     return _responses.release_capture_completeness(_latest_of(spark, store_dir))
 
 
+def requests_to_fetch_again(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Captured requests to repeat before a load."""
+    return refetch.requests_to_fetch_again(_latest_of(spark, store_dir))
+
+
+def stale_stub_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stubs whose lookups failed in every load logged in ``pull_request_lookups`` and in the capture."""
+    lookups = spark.read.parquet(f"{store_dir.rstrip('/')}/pull_request_lookups.parquet")
+    return refetch.stale_stub_pull_requests(_open(spark, store_dir), lookups, _raw(spark, store_dir))
+
+
 def extract_projects(spark: SparkSession, store_dir: str) -> DataFrame:
     """Software projects of the captured project list."""
     return _extract.extract_projects(_latest_of(spark, store_dir))

@@ -342,6 +342,81 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def lead_time_by_story_type(
+    store: Store, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Count, mean and median lead time per story type: do fixes ship faster than features?
+
+    A pull request counts once per release and type, however many stories of that
+    type link it; one reached through two types counts in both.
+    """
+    stories = store.stories.select(F.col("id").alias("story_id"), "story_type")
+    commits = store.pull_requests.select(F.col("id").alias("pr_id"), "earliest_commit_date")
+    reached = (
+        _date_filter(_release_projects(store), start, end)
+        .select("release_id", "release_date")
+        .join(store.releases_stories.select("release_id", "story_id"), "release_id")
+        .join(stories, "story_id")
+        .join(store.stories_pull_requests.select("story_id", "pr_id"), "story_id")
+        .groupBy("pr_id", "release_id", "story_type")
+        .agg(F.first("release_date").alias("release_date"))
+    )
+    days = F.datediff("release_date", "earliest_commit_date").cast("double")
+    return (
+        reached.join(commits, "pr_id")
+        .select("story_type", days.alias("lead_time"))
+        .filter(F.col("lead_time") > 0)
+        .groupBy("story_type")
+        .agg(
+            F.count("lead_time").alias("pull_request_count"),
+            F.avg("lead_time").alias("mean_lead_time"),
+            F.median("lead_time").cast("double").alias("median_lead_time"),
+        )
+    )
+
+
+def release_cadence(store: Store, start: dt.date, end: dt.date) -> DataFrame:
+    """Releases per project and month of the range next to that month's lead time; gaps are 0."""
+    month = F.trunc("release_date", "MM").alias("first_day")
+    grid = store.projects.select("project_key").distinct()
+    grid = grid.select("project_key", F.explode(_months_of_range(start, end)).alias("first_day"))
+    releases = _date_filter(_release_projects(store), start, end).groupBy("project_key", month)
+    pairs = eligible_pairs(store, None, start, end).groupBy("project_key", month)
+    figures = pairs.agg(F.count("lead_time").alias("pairs"), F.median("lead_time").alias("median"))
+    return (
+        grid.join(releases.agg(F.count("*").alias("releases")), ["project_key", "first_day"], "left")
+        .join(figures, ["project_key", "first_day"], "left")
+        .select(
+            "project_key",
+            _month_label(F.col("first_day")).alias("month"),
+            F.coalesce("releases", F.lit(0)).cast("long").alias("release_count"),
+            F.coalesce("pairs", F.lit(0)).cast("long").alias("pull_request_count"),
+            _rounded(F.col("median")).alias("median_lead_time"),
+        )
+    )
+
+
+# Upper bounds in days of the performance levels: a week, a month, six months.
+LEVELS = (("high", 7), ("medium", 30), ("low", 180), ("beyond", None))
+
+
+def lead_time_levels(
+    store: Store, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """How many pull requests of each scope reached each performance level, and their share."""
+    counts, above = [], 0
+    for level, bound in LEVELS:
+        inside = F.col("lead_time") > above
+        if bound is not None:
+            inside, above = inside & (F.col("lead_time") <= bound), bound
+        counts.append(F.struct(F.lit(level).alias("level"), F.count_if(inside).alias("n")))
+    scopes = _scoped_pairs(store, start, end).groupBy("scope_type", "scope")
+    levels = scopes.agg(F.count("*").alias("total"), F.array(*counts).alias("levels"))
+    return levels.select("scope_type", "scope", "total", F.inline("levels")).select(
+        "scope_type", "scope", "level", F.col("n").alias("pull_request_count"), (F.col("n") / F.col("total")).alias("share")
+    )
+
+
 def lead_time_by_release(
     store: Store, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:

@@ -152,16 +152,23 @@ def capture_status_counts(raw: DataFrame) -> DataFrame:
 
 
 def release_capture_completeness(latest: DataFrame) -> DataFrame:
-    """Per requested release: status-200 issue pages, issues on them, and whether
-    some page closed the listing (``isLast`` true, or no issues)."""
+    """Per requested release: status-200 issue pages, issues on readable ones, and
+    whether the listing was captured to the end.
+
+    It was if every captured page can be read (status 200, an object with an
+    ``issues`` array), no page is missing from 1 on, and one page closes the
+    listing (``isLast`` true, or no issues).  A release that isn't complete must not
+    be closed: its missing stories would never be asked for again.
+    """
     pages = latest.filter(F.col("endpoint") == "issues")
     body = parse(F.col("body"), ISSUES_BODY)
-    ok = F.col("status") == 200
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
     issues = body.getField("issues")
-    issue_count = F.when(issues.isNull(), F.lit(0)).otherwise(F.size(issues))
-    closing = ok & (F.coalesce(body.getField("isLast"), F.lit(False)) | (issue_count == 0))
+    readable = ok & F.coalesce(json_kind(F.col("body")) == "object", F.lit(False)) & issues.isNotNull()
+    closing = readable & (F.coalesce(body.getField("isLast"), F.lit(False)) | (F.size(issues) == 0))
+    unbroken = (F.min("seq") == 1) & (F.max("seq") == F.count("*"))
     return pages.groupBy(F.col("request_key").alias("release_internal_id")).agg(
         F.count(F.when(ok, F.lit(1))).alias("pages"),
-        F.coalesce(F.sum(F.when(ok, issue_count)), F.lit(0)).cast("long").alias("issues"),
-        F.coalesce(F.max(closing), F.lit(False)).alias("complete"),
+        F.coalesce(F.sum(F.when(readable, F.size(issues))), F.lit(0)).cast("long").alias("issues"),
+        (F.min(readable) & F.max(closing) & unbroken).alias("complete"),
     )

@@ -1,13 +1,14 @@
--- Per requested release: status-200 issue pages, issues on them, and whether a page closed the listing.
+-- Per requested release: status-200 issue pages, issues on readable ones, and whether all pages up to the last were read.
 WITH latest AS (
     SELECT endpoint, request_key, seq, status, body, captured_at
     FROM (SELECT DISTINCT * FROM api_responses)
     QUALIFY row_number() OVER (PARTITION BY endpoint, request_key, seq ORDER BY captured_at DESC) = 1
 ),
 pages AS (
-    SELECT request_key, status,
-           CASE WHEN coalesce(json_valid(body), false)
-                THEN coalesce(json_array_length(body, '$.issues'), 0) ELSE 0 END AS n,
+    SELECT request_key, seq, status,
+           CASE WHEN coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+                     AND json_type(body, '$.issues') = 'ARRAY'
+                THEN json_array_length(body, '$.issues') END AS n,
            CASE WHEN coalesce(json_valid(body), false)
                 THEN coalesce(TRY_CAST(json_extract(body, '$.isLast') AS BOOLEAN), false) ELSE false END AS is_last
     FROM latest
@@ -16,6 +17,7 @@ pages AS (
 SELECT request_key AS release_internal_id,
        count(*) FILTER (WHERE status = 200) AS pages,
        coalesce(sum(n) FILTER (WHERE status = 200), 0)::BIGINT AS issues,
-       coalesce(bool_or(status = 200 AND (is_last OR n = 0)), false) AS complete
+       bool_and(status = 200 AND n IS NOT NULL) AND min(seq) = 1 AND max(seq) = count(*)
+           AND coalesce(bool_or(status = 200 AND n IS NOT NULL AND (is_last OR n = 0)), false) AS complete
 FROM pages
 GROUP BY request_key
