@@ -12,14 +12,14 @@ The plan, for one stream:
 2. Each response is reduced, JVM-side, to a small *page payload* (for example
    a commit page becomes its usable flag, commit count and day range), so
    bodies never enter the state.
-3. A streaming aggregation keyed by ``request_key`` keeps every captured
-   payload of the request (``collect_list``).  In update mode each micro-batch
+3. A stateful step keyed by ``request_key`` keeps one payload for each page of
+   the request, the latest, however often it is fetched again.  Each micro-batch
    emits only the requests it touched, with all their pages.  The state lives
    in the state store and is checkpointed, so a restarted stream neither loses
    nor double-counts pages.
-4. ``foreachBatch`` keeps the latest capture of each page and applies the same
-   combine step as the batch extractors, then writes the touched requests'
-   results to an update log under ``batch_id=<n>``.  A replayed micro-batch
+4. ``foreachBatch`` applies the same combine step as the batch extractors to
+   these pages, then writes the touched requests' results to an update log under
+   ``batch_id=<n>``.  A replayed micro-batch
    overwrites its own folder, so the log never holds a batch twice.
 5. The current result of each request is its row of the highest batch.
 6. Streams that feed stored tables may merge the current results into them
@@ -34,13 +34,17 @@ than a handful of pages, however skewed repositories or projects are.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from deliverylens.plans.lineage import cut
 from deliverylens.sources.capture import CAPTURE_SCHEMA
 from deliverylens.sources.store import conform, path_exists, table_path
 
@@ -69,24 +73,33 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def page_history(stream: DataFrame, endpoints: tuple[str, ...], payload: Column) -> DataFrame:
-    """Per request, every captured (endpoint, seq, captured_at, payload) so far."""
-    pages = stream.filter(F.col("endpoint").isin(*endpoints)).select(
-        "request_key",
-        F.struct("endpoint", "seq", "captured_at", payload.alias("p")).alias("page"),
-    )
-    return pages.groupBy("request_key").agg(F.collect_list("page").alias("pages"))
+PAGE = "request_key string, endpoint string, seq int, payload string"
 
 
-def latest_pages(history: DataFrame) -> DataFrame:
-    """(request_key, endpoint, seq, payload fields) of the latest capture of each page."""
-    flat = history.select("request_key", F.explode("pages").alias("page")).select(
-        "request_key", "page.*"
+def _keep_latest(
+    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge new pages of one request into its state; returns all its pages."""
+    pages = pickle.loads(state.get[0]) if state.exists else {}
+    for batch in batches:
+        columns = (batch[name] for name in ("endpoint", "seq", "captured_at", "payload"))
+        for endpoint, seq, captured_at, payload in zip(*columns, strict=True):
+            version = (captured_at, payload)
+            pages[endpoint, seq] = max(version, pages.get((endpoint, seq), version))
+    state.update((pickle.dumps(pages),))
+    yield pd.DataFrame(
+        [(key[0], endpoint, seq, payload) for (endpoint, seq), (_, payload) in pages.items()],
+        columns=["request_key", "endpoint", "seq", "payload"],
     )
-    latest = flat.groupBy("request_key", "endpoint", "seq").agg(
-        F.max_by(F.col("p"), F.col("captured_at")).alias("p")
+
+
+def touched_pages(stream: DataFrame, endpoints: tuple[str, ...], payload: Column) -> DataFrame:
+    """The latest capture of every page of the requests that a micro-batch touches."""
+    pages = stream.filter(F.col("endpoint").isin(*endpoints))
+    pages = pages.select("request_key", "endpoint", "seq", "captured_at", F.to_json(payload).alias("payload"))
+    return pages.groupBy("request_key").applyInPandasWithState(
+        _keep_latest, PAGE, "pages binary", "update", GroupStateTimeout.NoTimeout
     )
-    return latest.select("request_key", "endpoint", "seq", "p.*")
 
 
 @dataclass(frozen=True)
@@ -132,16 +145,18 @@ def run_page_stream(
     With ``available_now`` the stream processes what has arrived and stops
     (the call returns when it is done); otherwise the started query is returned.
     """
-    history = page_history(stream, endpoints, payload)
+    fields = stream.select(payload.alias("payload")).schema["payload"].dataType
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = combine(latest_pages(batch))
+        # Written once: whatever reads the pages again doesn't run the stateful step again.
+        pages = cut(batch).withColumn("p", F.from_json("payload", fields))
+        result = combine(pages.select("request_key", "endpoint", "seq", "p.*"))
         result.write.mode("overwrite").parquet(f"{folders.updates}/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(batch_id)
 
     writer = (
-        history.writeStream.outputMode("update")
+        touched_pages(stream, endpoints, payload).writeStream.outputMode("update")
         .option("checkpointLocation", folders.checkpoint)
         .foreachBatch(write_batch)
     )

@@ -165,3 +165,26 @@ def test_links_are_stored_after_every_batch(spark, latest, merged_streams):
     want = load.mark_unlinked_stories(load.load_story_links(store, links, MERGE_AS_OF), links, MERGE_AS_OF)
     for name in streams.STORY_LINK_TABLES:
         assert _rows(merged.table(name)) == _rows(want.table(name)), name
+
+
+def test_state_holds_one_payload_per_page():
+    """Pages made up for the test: fetched again many times, and late."""
+    import pandas as pd
+
+    from deliverylens.streaming.pages import _keep_latest
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, sizes = State(), []
+    for hour in (5, 9, 7, 9, 8):
+        at = pd.Timestamp(2025, 1, 1, hour)
+        rows = [("k", "commits", 1, at, f"at {hour}"), ("k", "commits", 2, at, f"at {hour}")]
+        batch = pd.DataFrame(rows, columns=["request_key", "endpoint", "seq", "captured_at", "payload"])
+        (out,) = _keep_latest(("k",), iter([batch]), state)
+        sizes.append(len(state.get[0]))
+    assert sorted(map(tuple, out.to_numpy().tolist())) == [("k", "commits", 1, "at 9"), ("k", "commits", 2, "at 9")]
+    assert len(set(sizes)) == 1
