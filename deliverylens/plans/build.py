@@ -280,6 +280,8 @@ def build_delivery_store(
     latest = materialized_capture(spark, latest_responses(raw), build_root)
     quarantine = f"{build_root.rstrip('/')}/quarantine"
     if not path_exists(spark, f"{quarantine}/_SUCCESS"):
-        quarantine_responses(latest).write.mode("overwrite").parquet(quarantine)
+        if path_exists(spark, quarantine):  # left by a build that was stopped while writing it
+            quarantine = f"{quarantine}-{uuid.uuid4().hex}"
+        quarantine_responses(latest).write.mode("errorifexists").parquet(quarantine)
     store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
     return store_row_counts(store)

@@ -19,13 +19,13 @@ The plan, for one stream:
    nor double-counts pages.
 4. ``foreachBatch`` applies the same combine step as the batch extractors to
    these pages, then writes the touched requests' results to an update log under
-   ``batch_id=<n>``.  A replayed micro-batch
-   overwrites its own folder, so the log never holds a batch twice.
+   ``batch_id=<n>``.  A replayed micro-batch adds the same rows again, which
+   changes no current result.
 5. The current result of each request is its row of the highest batch.
 6. Streams that feed stored tables may merge the current results into them
    after every micro-batch, writing the changed tables as version
-   ``v=<batch id>`` and then recording the version; readers take the highest
-   recorded version, and a replayed batch overwrites its own version.
+   ``<batch id>`` to a new folder and then recording it; readers take the highest
+   recorded version.
 
 Keys are single requests (one pull request, one story), so no key holds more
 than a handful of pages, however skewed repositories or projects are.
@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import os
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -151,7 +152,7 @@ def run_page_stream(
         # Written once: whatever reads the pages again doesn't run the stateful step again.
         pages = cut(batch).withColumn("p", F.from_json("payload", fields))
         result = combine(pages.select("request_key", "endpoint", "seq", "p.*"))
-        result.write.mode("overwrite").parquet(f"{folders.updates}/batch_id={batch_id}")
+        result.write.mode("append").parquet(f"{folders.updates}/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -186,13 +187,13 @@ def current_results(
 def write_version(
     spark: SparkSession, folders: StreamFolders, batch_id: int, tables: dict[str, DataFrame]
 ) -> None:
-    """Write the tables merged after ``batch_id`` as version ``batch_id`` and then
-    record the version; a replayed batch overwrites its own version."""
-    folder = f"{folders.versions}/v={batch_id}"
+    """Write the tables merged after ``batch_id`` to a new folder and then record it
+    as version ``batch_id``; a replayed batch records another folder with the same rows."""
+    folder = f"{folders.versions}/v={batch_id}-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        conform(df, name).write.mode("overwrite").parquet(table_path(folder, name))
+        conform(df, name).write.mode("errorifexists").parquet(table_path(folder, name))
     spark.createDataFrame([(batch_id, folder)], "version long, folder string").write.mode(
-        "overwrite"
+        "append"
     ).parquet(f"{folders.version_log}/batch_id={batch_id}")
 
 
