@@ -30,7 +30,7 @@ from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
 from deliverylens.operators import integrity
 from deliverylens.operators import load as _load
-from deliverylens.operators import metrics, refetch, reports
+from deliverylens.operators import differences, metrics, refetch, reports
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
 from deliverylens.plans.lineage import cut
@@ -180,6 +180,13 @@ def release_cadence(spark: SparkSession, store_dir: str) -> DataFrame:
     return metrics.release_cadence(store, w.start, w.end)
 
 
+def lead_time_shifts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The month in which each project's lead time changed most, over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    return metrics.lead_time_shifts(store, w.start, w.end)
+
+
 def lead_time_levels(spark: SparkSession, store_dir: str) -> DataFrame:
     """Spread of lead times over the performance levels, over the whole history."""
     store = _open(spark, store_dir)
@@ -302,6 +309,13 @@ def stale_stub_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
     return refetch.stale_stub_pull_requests(_open(spark, store_dir), lookups, _raw(spark, store_dir))
 
 
+def differences_from_capture(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stored values that the capture contradicts, for releases up to the capture day."""
+    store, raw = _open(spark, store_dir), _raw(spark, store_dir)
+    rng = _capture_range(raw)
+    return differences.differences_from_capture(store, _latest(raw), rng.start, rng.end)
+
+
 def extract_projects(spark: SparkSession, store_dir: str) -> DataFrame:
     """Software projects of the captured project list."""
     return _extract.extract_projects(_latest_of(spark, store_dir))
@@ -549,6 +563,47 @@ def build_delivery_store(
     )
 
 
+def successive_store_loads(
+    spark: SparkSession,
+    store_dir: str,
+    build_dir: str | None = None,
+    load_times: list[dt.datetime] | None = None,
+) -> DataFrame:
+    """Load after load while the capture grows; row counts of the nine tables after each.
+
+    By default there is one load for each day with captured responses, at that day's
+    last one.  It goes to a new folder, or continues in ``build_dir``.
+    """
+    raw = _raw(spark, store_dir)
+    if load_times is None:
+        days = raw.groupBy(F.to_date("captured_at")).agg(F.max("captured_at").alias("at"))
+        load_times = sorted(row["at"] for row in days.select("at").collect())
+    return _build.successive_store_loads(spark, store_dir, raw, build_dir or fresh_dir(spark, "loads"), load_times)
+
+
+def load_and_report(
+    spark: SparkSession,
+    store_dir: str,
+    keys: list[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """The full run: load the capture, then write anomaly reports and chart series from the new store.
+
+    ``keys`` are the projects that the series cover, by default all; the load and the
+    reports always cover every project.  Without ``start`` and ``end`` the series span
+    the new store's whole release history.  Returns the series.
+    """
+    raw, root = _raw(spark, store_dir), fresh_dir(spark, "full-run")
+    as_of = as_of or _capture_range(raw).as_of
+    store = _build.build_store(spark, store_dir, raw, f"{root}/build", start, end, as_of)
+    _export.export_outlier_reports(store, f"{root}/reports", as_of)
+    first, last = store.releases.agg(F.min("release_date"), F.max("release_date")).first()
+    start, end = start or first or dt.date(2000, 1, 2), end or last or dt.date(2000, 1, 1)
+    return metrics.write_trend_series(metrics.lead_time_trends(store, start, end, keys), f"{root}/lead-time-trends")
+
+
 # --- streams ---------------------------------------------------------------
 #
 # Each goes to a new folder, or continues in ``stream_dir`` with the files that
@@ -591,6 +646,17 @@ def stream_story_links(
     return _load.story_pull_request_links(linked)
 
 
+def stream_releases_and_stories(
+    spark: SparkSession, store_dir: str, stream_dir: str | None = None
+) -> DataFrame:
+    """Stream version lists and issue pages, storing releases, stories, links and
+    no-story markers after every micro-batch; every release-story link of the last version."""
+    store, rng = _open(spark, store_dir), _capture_range(_raw(spark, store_dir))
+    folders = StreamFolders(stream_dir or fresh_dir(spark, "release-stream"))
+    streams.stream_releases_and_stories(spark, capture_path(store_dir), folders, store, rng)
+    return _load.release_story_links(streams.merged_store(spark, folders, store, streams.RELEASE_TABLES))
+
+
 # --- store access and sinks ------------------------------------------------
 
 

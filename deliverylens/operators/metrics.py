@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens.functions.dates import instant, month_spine, utc_date
@@ -261,9 +261,9 @@ def scope_list(store: Store) -> DataFrame:
     return per_project.unionByName(everything).distinct()
 
 
-def _scoped_pairs(store: Store, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Eligible pairs of every project, once per scope they belong to."""
-    return eligible_pairs(store, None, start, end).select(
+def _scoped_pairs(store: Store, start: dt.date | None, end: dt.date | None, keys: Keys = None) -> DataFrame:
+    """Eligible pairs of the chosen projects, once per scope they belong to."""
+    return eligible_pairs(store, keys, start, end).select(
         _scopes_of(F.col("project_key"), F.col("project_type")).alias("s"),
         "release_date",
         "lead_time",
@@ -293,15 +293,17 @@ def lead_time_by_scope(
     )
 
 
-def lead_time_trends(store: Store, start: dt.date, end: dt.date) -> DataFrame:
+def lead_time_trends(store: Store, start: dt.date, end: dt.date, keys: Keys = None) -> DataFrame:
     """Monthly series for every scope with data, plus its headline median and count.
 
+    Only the projects in ``keys`` (``None`` = every project) belong to scopes.
+
     One grouping-sets aggregation yields both the (scope, month) figures and
     the whole-range figures per scope.  Each scope with data gets every month
     of the range from a generator, and missing months are filled with 0.
     Scopes without data have only zero months and are left out.
     """
-    scoped = _scoped_pairs(store, start, end).withColumn(
+    scoped = _scoped_pairs(store, start, end, keys).withColumn(
         "first_day", F.trunc("release_date", "MM")
     )
     agg = scoped.groupingSets(
@@ -396,6 +398,60 @@ def release_cadence(store: Store, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+# Splits whose squared differences exceed the smallest sum by this share of the unsplit sum count as equal.
+TIED = 1e-9
+
+
+def lead_time_shifts(
+    store: Store, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The month that best parts each project's lead times into an earlier and a later level.
+
+    The best split leaves the least squared difference from the means of its two
+    sides; of equal ones the earliest counts.  Projects need lead times in two
+    months.  Pairs are reduced to a row per project and month before anything is
+    compared.
+    """
+    month = F.trunc("release_date", "MM").alias("change_month")
+    days = F.col("lead_time")
+    months = eligible_pairs(store, None, start, end).filter("project_key is not null").groupBy("project_key", month).agg(
+        F.count(days).alias("n"), F.sum(days).alias("total"), (F.var_pop(days) * F.count(days)).alias("inside")
+    )
+    project = Window.partitionBy("project_key")
+    earlier = project.orderBy("change_month").rowsBetween(Window.unboundedPreceding, -1)
+    splits = months.select(
+        "*",
+        F.sum("n").over(earlier).alias("count_before"),
+        F.sum("total").over(earlier).alias("total_before"),
+        F.sum("n").over(project).alias("n_all"),
+        F.sum("total").over(project).alias("total_all"),
+    )
+    mean = F.col("total_all") / F.col("n_all")
+    unsplit = F.sum(F.col("inside") + F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2)).over(project)
+    splits = splits.select(
+        "project_key",
+        "change_month",
+        "count_before",
+        (F.col("n_all") - F.col("count_before")).alias("count_after"),
+        (F.col("total_before") / F.col("count_before")).alias("mean_before"),
+        ((F.col("total_all") - F.col("total_before")) / (F.col("n_all") - F.col("count_before"))).alias("mean_after"),
+        unsplit.alias("unsplit"),
+    ).filter("count_before is not null")
+    # What a split takes off the squared differences is what lies between its sides.
+    between = F.pow(F.col("mean_after") - F.col("mean_before"), 2) * F.col("count_before") * F.col("count_after")
+    splits = splits.withColumn("explained", between / (F.col("count_before") + F.col("count_after")))
+    best = F.max("explained").over(project)
+    columns = ("change_month", "count_before", "count_after", "mean_before", "mean_after")
+    share = F.when(F.col("unsplit") > 0, F.col("explained") / F.col("unsplit")).otherwise(0.0)
+    return (
+        splits.withColumn("tied", F.col("explained") >= best - TIED * F.col("unsplit"))
+        .filter("tied")
+        .groupBy("project_key")
+        .agg(F.min(F.struct(*columns, share.alias("explained_share"))).alias("s"))
+        .select("project_key", "s.*")
+    )
+
+
 # Upper bounds in days of the performance levels: a week, a month, six months.
 LEVELS = (("high", 7), ("medium", 30), ("low", 180), ("beyond", None))
 

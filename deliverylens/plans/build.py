@@ -89,7 +89,12 @@ def build_projects_and_releases(store: Store, latest: DataFrame, rng: BuildRange
     project does not stop its releases from loading.
     """
     check_no_abort(latest, ("projects", "versions"))
-    projects = cut(extract.extract_projects(latest))
+    return load_captured_releases(store, latest, extract.extract_projects(latest), rng)
+
+
+def load_captured_releases(store: Store, latest: DataFrame, projects: DataFrame, rng: BuildRange) -> Store:
+    """Load extracted projects and their released versions, whatever else was captured."""
+    projects = cut(projects)
     store = load.load_projects(store, projects, rng.as_of)
     releases = cut(extract.extract_releases(latest, rng.start, rng.end, projects))
     return load.load_releases(store, releases, rng.as_of)
@@ -251,17 +256,17 @@ def run_stages(
     return store
 
 
-def build_delivery_store(
+def build_store(
     spark: SparkSession,
     store_root: str,
-    capture: str,
+    raw: DataFrame,
     build_root: str,
     start: dt.date | None = None,
     end: dt.date | None = None,
     as_of: dt.datetime | None = None,
     stop_after: str | None = None,
-) -> DataFrame:
-    """The whole resumable load; returns (table_name, row_count) of the result.
+) -> Store:
+    """The whole resumable load of the captured responses ``raw``; returns the new store.
 
     ``as_of`` defaults to the latest capture instant and ``end`` to its UTC
     date.  The build folder gets one folder per stage and ``quarantine`` for
@@ -269,7 +274,6 @@ def build_delivery_store(
     """
     if build_root.rstrip("/") == store_root.rstrip("/"):
         raise ValueError("the build folder must differ from the store it reads")
-    raw = read_capture(spark, capture)
     check_no_abort(latest_statuses(raw))
     initialize_store(spark, store_root)
     if as_of is None:
@@ -283,5 +287,42 @@ def build_delivery_store(
         if path_exists(spark, quarantine):  # left by a build that was stopped while writing it
             quarantine = f"{quarantine}-{uuid.uuid4().hex}"
         quarantine_responses(latest).write.mode("errorifexists").parquet(quarantine)
-    store = run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
-    return store_row_counts(store)
+    return run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
+
+
+def build_delivery_store(spark: SparkSession, store_root: str, capture: str, build_root: str, **options) -> DataFrame:
+    """:func:`build_store` over a capture's path; returns (table_name, row_count) of the new store."""
+    return store_row_counts(build_store(spark, store_root, read_capture(spark, capture), build_root, **options))
+
+
+def successive_store_loads(
+    spark: SparkSession,
+    store_root: str,
+    raw: DataFrame,
+    root: str,
+    load_times: list[dt.datetime],
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """One build per instant, each on the store that the one before left.
+
+    A load sees what was captured up to its instant.  Each has its own folder under
+    ``root``, so a later call with the same ``root`` continues after the last finished
+    stage.  A load that fails stops the run; the stores of earlier loads stay.
+
+    Returns ``load_time``, ``table_name``, ``row_count`` and ``rows_added``.
+    """
+    before, rows = None, []
+    for as_of in load_times:
+        stamp = as_utc_naive(as_of).strftime("%Y-%m-%dT%H-%M-%S-%f")
+        folder = f"{root.rstrip('/')}/load-{stamp}"
+        captured = raw.filter(F.col("captured_at") <= F.lit(as_of))
+        counts = _counts(build_store(spark, store_root, captured, folder, start, end, as_of))
+        before = before or _counts(read_store(spark, store_root))
+        rows += [(as_of, name, count, count - before[name]) for name, count in counts.items()]
+        before, store_root = counts, finished_stage(spark, folder, STAGES[-1])
+    return spark.createDataFrame(rows, "load_time timestamp, table_name string, row_count long, rows_added long")
+
+
+def _counts(store: Store) -> dict[str, int]:
+    return {row["table_name"]: row["row_count"] for row in store_row_counts(store).collect()}

@@ -1,4 +1,4 @@
-"""The three capture streams: commit summaries, pull request details, story links.
+"""The capture streams: commit summaries, pull request details, story links, releases with their stories.
 
 Each stream keeps per-request results current in an update log (see
 :mod:`deliverylens.streaming.pages`).  Once the capture has arrived, the
@@ -7,6 +7,10 @@ both run the same per-page payload and combine functions.  The stores built
 from them (stubs, links, markers, merged details) are derived by the batch
 loaders from the current results after every micro-batch, so a rank-1 lookup
 arriving after a rank-2 one replaces its links instead of adding to them.
+
+Whether a release is complete depends on all of its issue pages, and which of two
+stories is stored on all releases.  So the release stream keeps the responses
+themselves and runs the first two build stages over the latest of them.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from pyspark.sql import types as T
 
 from deliverylens.functions.urls import split_pr_key
 from deliverylens.operators import extract, load
+from deliverylens.plans.build import BuildRange, build_release_stories, load_captured_releases
+from deliverylens.plans.lineage import cut
+from deliverylens.sources.capture import CAPTURE_SCHEMA, latest_responses
 from deliverylens.sources.store import Store, read_table
 from deliverylens.streaming.pages import (
     StreamFolders,
@@ -33,6 +40,8 @@ from deliverylens.streaming.pages import (
 PR_DETAIL_TABLES = ("pull_requests", "pull_requests_fetch_failures")
 STORY_LINK_TABLES = ("pull_requests", "stories_pull_requests", "stories_without_pull_requests")
 
+RELEASE_TABLES = ("projects", "releases", "stories", "releases_stories", "releases_without_stories")
+
 COMMIT_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("request_key", T.StringType()),
@@ -236,6 +245,40 @@ def store_streamed_links(store: Store, folders: StreamFolders, as_of: dt.datetim
     return load.mark_unlinked_stories(store, links, as_of)
 
 
+# --- releases and their stories --------------------------------------------
+
+
+def stream_releases_and_stories(
+    spark: SparkSession,
+    capture: str,
+    folders: StreamFolders,
+    store: Store,
+    rng: BuildRange,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Store releases and link their stories while project, version and issue pages arrive.
+
+    Every micro-batch adds its responses to a log and writes the changed tables as a
+    new version (see :func:`merged_store`), derived from ``store`` and the latest
+    response of each page.  So a page that comes late, or again, completes or
+    corrects its release.  A response that a load would abort on counts as a page
+    not yet captured.
+    """
+    pages = capture_stream(spark, capture, max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{folders.updates}/batch_id={batch_id}")
+        log = spark.read.schema(CAPTURE_SCHEMA).parquet(folders.updates).select(*CAPTURE_SCHEMA.names)
+        latest = cut(latest_responses(log))
+        projects = extract.extract_projects(latest, check=False)  # their list may come later
+        loaded = load_captured_releases(store, latest, projects, rng)
+        loaded = build_release_stories(loaded.with_tables(releases=cut(loaded.releases)), latest, rng)
+        write_version(spark, folders, batch_id, {name: loaded.table(name) for name in RELEASE_TABLES})
+
+    writer = pages.filter(F.col("endpoint").isin("projects", "versions", "issues")).writeStream.foreachBatch(merge)
+    writer.option("checkpointLocation", folders.checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def merged_store(
     spark: SparkSession, folders: StreamFolders, store: Store, tables: tuple[str, ...]
 ) -> Store:
