@@ -8,7 +8,6 @@ holds the article, together with those of its siblings that earn well too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,13 +29,17 @@ INLINE = set(
 )
 #: Elements that hold a page's article by their meaning.
 ARTICLES = {"article", "main"}
-#: Words in the class, id or role of elements that are not part of an article.
+#: Classes, ids and roles of elements that are not part of an article, also joined as in "cookie-banner".
 ASIDE_WORDS = set(
     "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter "
     "notice notices notification pager pagination popup promo promotion related replies respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of readers' comments, which often are longer than the article.
+COMMENT_WORDS = set("comment comments disqus replies respond".split())
+#: Elements that are text, whatever they are called.
+TEXTS = set("p h1 h2 h3 h4 h5 h6".split())
 #: A sibling stays if it earns this share of the best element's points, with less than so much of its text in links.
 SIBLING_SHARE = 0.2
 SIBLING_LINKS = 0.3
@@ -45,12 +48,12 @@ LEVELS = 4
 
 
 class Element:
-    """An element of the page: its parts are texts and elements."""
+    """An element of the page: its parts are texts and elements. An aside in doubt may turn out to hold the article."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "parts", "aside", "in_doubt", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, in_doubt: bool = False):
+        self.tag, self.parent, self.aside, self.in_doubt = tag, parent, aside, in_doubt
         self.parts: list[str | Element] = []
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -58,6 +61,21 @@ class Element:
         return self.points * (1 - self.link_chars / max(self.chars, 1))
 
 
+def _aside_words(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words by which a whole class, role or id says that an element is an aside.
+
+    An id counts only as a single word: sections are often given their heading as id.
+    """
+    found: set[str] = set()
+    for name, value in attrs:
+        if value and name in ("class", "role", "id"):
+            for each in value.lower().split():
+                words = each.strip("-_0123456789").replace("_", "-").split("-")
+                if ASIDE_WORDS.issuperset(words) and (name != "id" or len(words) == 1):
+                    found.update(words)
+    return found
+
+
 class _TreeBuilder(HTMLParser):
     """Builds the tree of a page, closing what the page leaves open."""
 
@@ -72,10 +90,10 @@ class _TreeBuilder(HTMLParser):
             self._close("p", within=INLINE)
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag, within=INLINE | {"p"})
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        words = _aside_words(attrs) if attrs and tag not in TEXTS else set()
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        aside = tag in DROPPED or hidden or not ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", named.lower()))
-        element = Element(tag, self.open, aside)
+        never = tag in DROPPED or hidden
+        element = Element(tag, self.open, never or bool(words), not never and bool(words) and COMMENT_WORDS.isdisjoint(words))
         self.open.parts.append(element)
         if tag not in EMPTY:
             self.open = element
@@ -135,6 +153,34 @@ def _keep_article_holders(root: Element) -> None:
             outer = outer.parent
 
 
+def _keep_most_text(root: Element) -> None:
+    """An aside in doubt stays if it holds most of the text, links left out, of the article around it or else of the page.
+
+    Where an article stands beside it, the article is what the page is about.
+    """
+    order, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        order.append(element)
+        stack += [part for part in element.parts if isinstance(part, Element) and (part.in_doubt or not part.aside)]
+    doubts = [element for element in order if element.aside and element.in_doubt]
+    if not doubts:
+        return
+    sizes, with_article = dict.fromkeys(order, 0), set()
+    for element in reversed(order):
+        sizes[element] += sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+        if element.parent is not None and element.tag != "a":
+            sizes[element.parent] += sizes[element]
+            if element in with_article or element.tag in ARTICLES and sizes[element]:
+                with_article.add(element.parent)
+    for element in doubts:
+        around = element.parent
+        while around.parent is not None and around.tag not in ARTICLES:
+            around = around.parent
+        if around not in with_article and 2 * sizes[element] > sizes[around]:
+            element.aside = False
+
+
 def _blocks(top: Element) -> list[tuple[str, Element]]:
     """The blocks of text below ``top``, white space closed up, each with the element around it."""
     blocks, line, holder = [], [], top
@@ -183,6 +229,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     _keep_article_holders(builder.root)
+    _keep_most_text(builder.root)
     scored = _score(builder.root)
     if not scored:
         return ""

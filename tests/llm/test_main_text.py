@@ -34,6 +34,23 @@ def test_page(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f"<article><p>{TEXT}</p><section id=search-trees><h2 id=related-work>Work</h2><p>{MORE}</p></section></article>", f"{TEXT}\nWork\n{MORE}"),
+        (f"<article><p class=notice>{TEXT}</p><h2 id=comments>Mud</h2><p>{MORE}</p></article>", f"{TEXT}\nMud\n{MORE}"),
+        (f"<article><div class='elementor-widget-container'><p>{TEXT}</p><p>{MORE}</p></div></article>", ARTICLE),
+        (f"<div class='page no-sidebar'><div class=post><p>{TEXT}</p><p>{MORE}</p></div></div>", ARTICLE),
+        (f"<div class='page widget'><div class=post><p>{TEXT}</p><p>{MORE}</p></div><div class=sidebar>Buy</div></div>", ARTICLE),
+        (f"<article><div class=widget><p>{TEXT}</p><p>{MORE}</p></div><div class=cookie-banner>Buy</div></article>", ARTICLE),
+        (f"<div class=post><p>{TEXT}</p></div><div class=comments>{f'<p>{MORE}</p>' * 9}</div>", TEXT),
+        (f"<div class=sidebar>{f'<p>{MORE}</p>' * 9}</div><article><p>{TEXT}</p></article>", TEXT),
+    ],
+)
+def test_names_of_asides(html, expected):
+    assert main_text(html) == expected
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + TEXT) == TEXT
     assert main_text("<article>" + f"<p>{TEXT}</p>" * 5000) == "\n".join([TEXT] * 5000)
