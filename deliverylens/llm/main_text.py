@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 #: Elements that are never part of an article.
 DROPPED = set(
-    "script style noscript template head title nav header footer aside form button select option textarea input "
-    "label fieldset dialog menu iframe object embed svg canvas audio video map".split()
+    "script style noscript template head title nav header footer aside button select option textarea input "
+    "label dialog menu iframe object embed svg canvas audio video map".split()
 )
+#: Elements around controls, left out unless they hold the article: some sites put the whole page in one form.
+FORMS = {"form", "fieldset"}
 #: Elements without an end tag.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand in a line of text; all others begin and end a block.
@@ -93,7 +95,8 @@ class _TreeBuilder(HTMLParser):
         words = _aside_words(attrs) if attrs and tag not in TEXTS else set()
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         never = tag in DROPPED or hidden
-        element = Element(tag, self.open, never or bool(words), not never and bool(words) and COMMENT_WORDS.isdisjoint(words))
+        aside = never or bool(words) or tag in FORMS
+        element = Element(tag, self.open, aside, aside and not never and COMMENT_WORDS.isdisjoint(words))
         self.open.parts.append(element)
         if tag not in EMPTY:
             self.open = element

@@ -51,6 +51,20 @@ def test_names_of_asides(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f"<form><input><nav>Home</nav><article><p>{TEXT}</p><p>{MORE}</p></article><button>Go</button></form>", ARTICLE),
+        (f"<form><label>Find</label><input><div><p>{TEXT}</p><p>{MORE}</p></div><select><option>One</select></form>", ARTICLE),
+        (f"<form><fieldset><div><p>{TEXT}</p><p>{MORE}</p></div></fieldset><fieldset>Sign up</fieldset></form>", ARTICLE),
+        (f"<main><form><div><p>{TEXT}</p><p>{MORE}</p></div></form></main>", ARTICLE),
+        (f"<div><p>{TEXT}</p><form><p>Sign up</p></form><p>{MORE}</p></div>", ARTICLE),
+    ],
+)
+def test_forms(html, expected):
+    assert main_text(html) == expected
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + TEXT) == TEXT
     assert main_text("<article>" + f"<p>{TEXT}</p>" * 5000) == "\n".join([TEXT] * 5000)
