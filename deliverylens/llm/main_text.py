@@ -3,13 +3,15 @@
 Each block of text earns points for its length and its commas. They go in full to
 the element around it and in shrinking parts to those further out. What an element
 has earned is cut by the share of its text that stands in links. The best element
-holds the article, together with those of its siblings that earn well too.
+leads to the article: the article or main element around it or, without one, itself
+and all text beside it and further out that is neither an aside nor mostly links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,7 @@ ASIDE_WORDS = set(
 COMMENT_WORDS = set("comment comments disqus replies respond".split())
 #: Elements that are text, whatever they are called.
 TEXTS = set("p h1 h2 h3 h4 h5 h6".split())
-#: A sibling stays if it earns this share of the best element's points, with less than so much of its text in links.
+#: Another article beside the best joins it if it earns this share of its points, with less than so much of its text in links.
 SIBLING_SHARE = 0.2
 SIBLING_LINKS = 0.3
 #: How far out points are passed.
@@ -207,7 +209,7 @@ def _score(root: Element) -> list[Element]:
     """Pass points from the blocks outwards; returns the elements that got some, in page order."""
     for part, parent, ends in _walk(root):
         if isinstance(part, str):
-            parent.chars += len(part)
+            parent.chars += len(part.strip())
         elif ends and parent is not None:
             parent.chars += part.chars
             parent.link_chars += part.chars if part.tag == "a" else part.link_chars
@@ -246,22 +248,39 @@ def main_text(html: str | None) -> str:
                 break
         outer = outer.parent
     chosen = [best]
-    if best.parent is not None:
+    if best.tag not in ARTICLES:
+        chosen = [_with_text_beside(best)]
+    elif best.parent is not None:
         chosen = [part for part in best.parent.parts if isinstance(part, Element) and (part is best or _joins(part, best))]
     return "\n".join(text for element in chosen for text, _ in _blocks(element))
 
 
 def _joins(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best element is part of the article."""
-    if sibling.aside or sibling.link_chars > SIBLING_LINKS * sibling.chars:
+    """Whether an element beside the best article is another part of it."""
+    if sibling.aside or sibling.tag != best.tag or sibling.link_chars > SIBLING_LINKS * sibling.chars:
         return False
-    if best.tag in ARTICLES and sibling.tag != best.tag:
-        return False
-    if sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "ul", "ol", "table"):
-        return sibling.chars > 0
     return sibling.score() >= SIBLING_SHARE * best.score()
 
 
+def _with_text_beside(best: Element) -> Element:
+    """The outermost element with text beside the best one; what is mostly links on the way there is taken out."""
+    article = inner = best
+    while (outer := inner.parent) is not None:
+        kept: list[str | Element] = []
+        parts = [part for part in outer.parts if isinstance(part, str) or not part.aside]
+        for loose, group in groupby(parts, lambda part: isinstance(part, str) or part.tag in INLINE):
+            # Loose text is judged together with the links in it, each block by itself.
+            for run in [list(group)] if loose else [[part] for part in group]:
+                chars = sum(len(part.strip()) if isinstance(part, str) else part.chars for part in run)
+                linked = sum(part.chars if part.tag == "a" else part.link_chars for part in run if isinstance(part, Element))
+                if inner in run or 2 * linked <= chars:
+                    kept += run
+                    if chars and run != [inner]:
+                        article = outer
+        outer.parts, inner = kept, outer
+    return article
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each row of ``pages``; reads ``html`` and no other column.
 

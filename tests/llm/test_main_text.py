@@ -65,6 +65,24 @@ def test_forms(html, expected):
     assert main_text(html) == expected
 
 
+LONG = "\n".join([" ".join([TEXT] * 5)] * 10)
+PARAGRAPHS = "".join(f"<p>{line}</p>" for line in LONG.split("\n"))
+MENU = "<ul>\n        <li>\n            <a href='/'>Home</a>\n        </li>\n    </ul>"
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f"<div><div>{PARAGRAPHS}</div><div><p>{MORE}</p></div></div>", f"{LONG}\n{MORE}"),
+        (f"<div><div>{PARAGRAPHS}</div>So <i>it</i> <a href='/'>was</a>.<div><p>{MORE}</p></div></div>", f"{LONG}\nSo it was.\n{MORE}"),
+        (f"<div><div><h2>Rain</h2><div>{PARAGRAPHS}</div></div><div><h2>Mud</h2><div><p>{MORE}</p></div></div></div>", f"Rain\n{LONG}\nMud\n{MORE}"),
+        (f"<div>{MENU}<a>One</a> | <a>Two</a><div>{PARAGRAPHS}</div><div class=sidebar>{MORE}</div></div><div>{MENU}</div>", LONG),
+    ],
+)
+def test_text_beside_the_longest(html, expected):
+    assert main_text(html) == expected
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + TEXT) == TEXT
     assert main_text("<article>" + f"<p>{TEXT}</p>" * 5000) == "\n".join([TEXT] * 5000)
