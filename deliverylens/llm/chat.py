@@ -43,11 +43,20 @@ def unescape(text: Column) -> Column:
 
 
 def _visit_text(part: Column) -> Column:
-    return escape(F.coalesce(part["text"], F.lit("")))
+    return F.replace(F.coalesce(part["text"], F.lit("")), F.lit("\x00"), F.lit("\x000"))
 
 
 def _visit_attachment(part: Column) -> Column:
-    return F.concat(F.lit("<|"), part["type"], F.lit("|>"))
+    return F.concat(F.lit("\x00"), part["type"], F.lit(";"))
+
+
+def _join(visited: Column) -> Column:
+    """Join visited parts and escape their text as a whole, as a control string may begin in one part and end in the next.
+
+    Until then a null character and a name stand for a placeholder, and one with a 0 for a null character of a text.
+    """
+    escaped = escape(F.array_join(visited, ""))
+    return F.replace(F.regexp_replace(escaped, r"\x00([a-z]+);", r"<|$1|>"), F.lit("\x000"), F.lit("\x00"))
 
 
 #: How each type of part becomes text. Parts of other types have no place in a text model's input and are refused.
@@ -87,7 +96,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     of their placeholders. Null roles, contents and texts count as empty.
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    content = F.array_join(F.transform(parts, _visit), "")
+    content = _join(F.transform(parts, _visit))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(SAYS))
     pieces = turns.select("conv_id", "turn", "role", head.alias("head"), content.alias("content"), parts.alias("parts"))
     learned = F.coalesce(F.col("role") == LEARNED_ROLE, F.lit(False))
