@@ -11,11 +11,14 @@ than the shortest match has, so nothing that could match is missing.
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from deliverylens.llm.words import split_words
 WINDOW = 10
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
-#: Bytes of test items that may go to every worker.
+#: Bytes of test items that a worker looks for at once; larger test sets are cut into parts.
 MAX_ITEM_BYTES = 64_000_000
 
 MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("n_words", pa.int64())])
@@ -125,6 +128,62 @@ def find_matches(items: TestItems, texts: list[bytes | None]) -> list[dict]:
     return out
 
 
+class StoredItems:
+    """A part of the test items that a worker keeps on disk and loads only while it looks for them."""
+
+    def __init__(self, items: TestItems):
+        self.data = pickle.dumps(items)
+
+    def __setstate__(self, state: dict[str, bytes]) -> None:
+        self.file = tempfile.TemporaryFile()
+        self.file.write(state["data"])
+
+    def load(self) -> TestItems:
+        self.file.seek(0)
+        return pickle.load(self.file)
+
+
+def _item_parts(items: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
+    """The ids and texts of all items, in parts of up to ``MAX_ITEM_BYTES``."""
+    part, held = [], 0
+    for name, text in items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.encode("text", "UTF-8")).toLocalIterator():
+        size = len(text or b"") + 64
+        if size > MAX_ITEM_BYTES:
+            raise ValueError(f"test item {name!r} has {size} bytes; give it in parts of {MAX_ITEM_BYTES}")
+        if held + size > MAX_ITEM_BYTES:
+            yield part
+            part, held = [], 0
+        part.append((name, bytes(text or b"")))
+        held += size
+    yield part
+
+
+def _shards(texts: pa.Array) -> list[pa.Array]:
+    shards, first, held = [], 0, 0
+    for end, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), 1):
+        held += size
+        if held > SHARD_BYTES:
+            shards.append(texts.slice(first, end - first))
+            first, held = end, 0
+    return [*shards, texts.slice(first)]
+
+
+def _find_part(items: TestItems | StoredItems, shards: list[pa.Array]) -> list[dict]:
+    loaded = items.load() if isinstance(items, StoredItems) else items
+    return [row for shard in shards for row in find_matches(loaded, shard.to_pylist())]
+
+
+def _merge(found: tuple[dict, ...]) -> dict:
+    """What the parts of the test items found in one text; a word inside several matches counts once."""
+    matches = [match for each in found for match in each["matches"]]
+    matches.sort(key=lambda match: (match["item_id"], match["doc_word"] - match["item_word"], match["doc_word"]))
+    n_hit = end = 0
+    for first, size in sorted((match["doc_word"], match["n_words"]) for match in matches):
+        n_hit += max(first + size - max(first, end), 0)
+        end = max(end, first + size)
+    return {"n_words": found[0]["n_words"], "n_hit": n_hit, "matches": matches}
+
+
 def match_finder(items: DataFrame, window: int = WINDOW) -> Callable[[Column], Column]:
     """The function that finds passages of ``items`` (``item_id``, ``text``) in a text column.
 
@@ -132,27 +191,22 @@ def match_finder(items: DataFrame, window: int = WINDOW) -> Callable[[Column], C
     first word in the item and in the text, and length. A null text has no words. An
     item without words matches nothing; one without an id is reported as "".
 
-    The items go to every worker, so they may have ``MAX_ITEM_BYTES`` at most. Give
-    larger test sets in parts: a document is affected if any part says so.
+    Up to ``MAX_ITEM_BYTES`` of items go to every worker as they are. More are cut into
+    parts, which a worker loads one after the other for each batch of texts. A single
+    item above that size is refused.
     """
-    size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the test items have {size} bytes; give them in parts of {MAX_ITEM_BYTES}")
-    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.encode("text", "UTF-8")).collect()
-    prepared = prepare_items(sorted((name, bytes(text or b"")) for name, text in rows), window)
-    shared = items.sparkSession.sparkContext.broadcast(prepared)
+    size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+    shared = []
+    for rows in _item_parts(items):
+        prepared = prepare_items(sorted(rows), window)
+        shared.append(items.sparkSession.sparkContext.broadcast(prepared if size <= MAX_ITEM_BYTES else StoredItems(prepared)))
 
     @F.arrow_udf(RESULT_DDL)
     def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in texts:
-            found, shard, held = [], [], 0
-            for text in part.cast(pa.binary()):
-                shard.append(text.as_py())
-                held += len(shard[-1] or b"")
-                if held > SHARD_BYTES:
-                    found += find_matches(shared.value, shard)
-                    shard, held = [], 0
-            yield pa.array(found + find_matches(shared.value, shard), RESULT)
+        for batch in texts:
+            shards = _shards(batch.cast(pa.binary()))
+            found = [_find_part(part.value, shards) for part in shared]
+            yield pa.array(found[0] if len(found) == 1 else map(_merge, zip(*found, strict=True)), RESULT)
 
     return find
 

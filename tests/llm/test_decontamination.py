@@ -69,6 +69,21 @@ def test_odd_rows(spark):
     assert drop_contaminated(no_documents(spark), items).count() == 0
 
 
+def test_large_test_sets_are_taken_in_parts(spark, monkeypatch):
+    own = words(STORY)
+    items = [(number, " ".join(own[first : first + 14])) for number, first in enumerate([0, 5, 9, 0])] + [(9, None), (8, "word")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    docs = odd_documents(spark).select("doc_id", "text")
+
+    def found():
+        return sorted(map(repr, docs.select("doc_id", match_finder(items)(F.col("text")).alias("found")).collect()))
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 200)
+    assert len(list(decontamination._item_parts(items))) > 2
+    assert found() == whole and any("n_hit=1" in row for row in whole)
+
+
 def test_large_test_sets_are_refused(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 100)
     with pytest.raises(ValueError, match="in parts"):
