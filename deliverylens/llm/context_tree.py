@@ -9,18 +9,22 @@ against its longer contexts. Minus the logarithm of the probability of a text is
 length of its code.
 
 Counts cover all texts learned from, so the tree grows with them. No worker needs all
-of it: texts lie in *chunks*, and each chunk gets the values of the byte strings and
-words that occur in it. Frequent ones count once for each chunk, not for each use.
+of it. Texts lie in *chunks*. Each chunk sends the different byte strings and words in
+it, with their counts, to *shards* and gets their values back, so a frequent one costs
+once for each chunk, not for each use. On the way they are packed, sorted, as
+differences.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,24 +40,27 @@ CHUNK_BYTES = 1 << 25
 PIECE_BYTES = 1 << 20
 #: A-Z in lower case.
 LOWER = bytes(byte + 32 if 0x41 <= byte <= 0x5A else byte for byte in range(256))
-#: Stand before and after each text; neither occurs in UTF-8.
+#: Stand before and after each text; neither occurs in UTF-8. The end is a token, too.
 START, END = b"\xff", b"\xfe"
 #: What the base model adds to the count of each token.
 ADDED = 0.1
 #: Kinds of rows about a chunk: byte strings, words, and texts.
 STRINGS, WORDS, TEXTS = range(3)
+#: Spreads keys over shards.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_text(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(LOWER).split()
+    """The words of a text, A-Z in lower case, and the end."""
+    return [*(text or b"").translate(LOWER).split(), END]
 
 
-def strings(words: list[bytes]) -> Iterator[np.ndarray]:
+def strings(tokens: list[bytes]) -> Iterator[np.ndarray]:
     """Each byte of a text with the bytes before it, as one number: the oldest byte is the highest.
 
-    The text is its words with single spaces between, and an end.
+    The text is its words with single spaces between, and the end.
     """
-    text = START * DEPTH + b" ".join(words) + END
+    text = START * DEPTH + b" ".join(tokens[:-1]) + END
     room = text + bytes(8 - DEPTH)
     last = len(text) - DEPTH
     for first in range(0, last, PIECE_BYTES):
@@ -61,139 +68,311 @@ def strings(words: list[bytes]) -> Iterator[np.ndarray]:
         yield (windows >> np.uint64(8 * (7 - DEPTH))).astype(np.int64)
 
 
-class _Counted:
-    """Different byte strings and how often each occurs in texts learned from."""
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word.
+
+    Among a billion different words, the chance that any two share one is 3 %; their
+    counts would then be added.
+    """
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def pack(keys: np.ndarray) -> bytes:
+    """Sorted numbers as differences, their highest bytes first together, deflated."""
+    steps = np.diff(keys, prepend=np.int64(0))
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+
+
+class Counts:
+    """Different keys and their summed counts; what comes in waits until merging it pays."""
 
     def __init__(self):
-        self.known, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
-    def add(self, found: np.ndarray) -> None:
-        self.waiting.append(found)
-        self.size += len(found)
-        if self.size > 4 * PIECE_BYTES + len(self.known):
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys, counts))
+        self.size += len(keys)
+        if self.size > PIECE_BYTES + len(self.keys):
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        fresh, counts = np.unique(np.concatenate([*self.waiting, self.known[:0]]), return_counts=True)
-        self.known, place = np.unique(np.concatenate([self.known, fresh]), return_inverse=True)
-        self.counts = np.bincount(place, np.concatenate([self.counts, counts]), len(self.known)).astype(np.int64)
+        keys, counts = (np.concatenate(column) for column in zip((self.keys, self.counts), *self.waiting, strict=True))
+        self.keys, place = np.unique(keys, return_inverse=True)
+        # Sums in floating point are exact below 2**53.
+        self.counts = np.bincount(place, counts, len(self.keys)).astype(np.int64)
         self.waiting, self.size = [], 0
-        return self.known, self.counts
+        return self.keys, self.counts
+
+
+FACTS = "chunk long, kind int, shard int, keys binary, amounts binary"
+
+
+def _facts(chunk: int, kind: int, shards: int, keys: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard with its part of the sorted ``keys`` and their counts or values."""
+    shard = ((keys.view(np.uint64) * SPREAD >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    ends = np.cumsum(np.bincount(shard, minlength=shards))
+    found = [(at, order[first:last]) for at, (first, last) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if first < last]
+    columns = [
+        pa.array(np.full(len(found), chunk)),
+        pa.array(np.full(len(found), kind, np.int32)),
+        pa.array([at for at, _ in found], pa.int32()),
+        pa.array([pack(keys[part]) for _, part in found], pa.binary()),
+        pa.array([zlib.compress(amounts[part].tobytes(), 1) for _, part in found], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["chunk", "kind", "shard", "keys", "amounts"])
 
 
-def _write_chunks(docs: DataFrame, learned: Column, path: str) -> None:
-    """Write the texts, dealt to chunks, and what occurs in each chunk with its count in texts learned from."""
-    names = ["chunk", "kind", "string", "word", "n", "doc_id", "text"]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def _amounts(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), kind)
+
+
+def _write_chunks(docs: DataFrame, learned: Column, shards: int, path: str) -> None:
+    """Write the texts, dealt to chunks, and for each chunk what occurs in it, counted in texts learned from."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = TaskContext.get().partitionId() << 32, 0
-        learned_strings, other_strings, words, other_words, id_kind = _Counted(), _Counted(), Counter(), set(), None
+        found, words, other_words, id_kind = Counts(), Counter(), Counter(), None
 
-        def rows(kind: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
-            kinds = {"string": pa.int64(), "word": pa.binary(), "n": pa.int64(), "doc_id": id_kind, "text": pa.binary()}
-            filled = [columns.get(name, pa.nulls(size, of)) for name, of in kinds.items()]
-            whole = [pa.array(np.full(size, chunk)), pa.array(np.full(size, kind, np.int32)), *filled]
-            return pa.RecordBatch.from_arrays(whole, names)
+        def texts(part: pa.RecordBatch) -> pa.RecordBatch:
+            size = part.num_rows
+            whole = [np.full(size, chunk), np.full(size, TEXTS, np.int32)]
+            none = [pa.nulls(size, kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+            return pa.RecordBatch.from_arrays([*map(pa.array, whole), *none, part["doc_id"], part["text"].cast(pa.binary())], names)
 
         def facts() -> Iterator[pa.RecordBatch]:
-            known, counts = learned_strings.merge()
-            others = np.setdiff1d(other_strings.merge()[0], known, assume_unique=True)
-            counts = np.append(counts, np.zeros(len(others), np.int64))
-            yield rows(STRINGS, len(counts), string=pa.array(np.append(known, others)), n=pa.array(counts))
-            others = other_words.difference(words)
-            counts = pa.array([*words.values(), *[0] * len(others)], pa.int64())
-            yield rows(WORDS, len(counts), word=pa.array([*words, *others], pa.binary()), n=counts)
+            counted = Counts()
+            counted.add(word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)))
+            counted.add(word_keys(list(other_words)), np.zeros(len(other_words), np.int64))
+            for kind, counts in ((STRINGS, found), (WORDS, counted)):
+                part = _facts(chunk, kind, shards, *counts.merge())
+                none = [pa.nulls(part.num_rows, id_kind), pa.nulls(part.num_rows, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *none], names)
 
         for batch in batches:
-            id_kind = batch["doc_id"].type
-            first = 0
+            id_kind, first = batch["doc_id"].type, 0
             for at, (text, learn) in enumerate(zip(batch["text"].cast(pa.binary()), batch["learned"].to_pylist(), strict=True)):
-                found = split_text(text.as_py())
-                for part in strings(found):
-                    (learned_strings if learn else other_strings).add(part)
-                found.append(b"")
-                (words if learn else other_words).update(found)
+                tokens = split_text(text.as_py())
+                for part in strings(tokens):
+                    found.add(part, np.full(len(part), int(learn)))
+                (words if learn else other_words).update(tokens)
                 held += len(text.as_py() or b"")
                 if held >= CHUNK_BYTES:
-                    part = batch.slice(first, at + 1 - first)
-                    yield rows(TEXTS, part.num_rows, doc_id=part["doc_id"], text=part["text"].cast(pa.binary()))
+                    yield texts(batch.slice(first, at + 1 - first))
                     yield from facts()
                     first, chunk, held = at + 1, chunk + 1, 0
-                    learned_strings, other_strings, words, other_words = _Counted(), _Counted(), Counter(), set()
-            part = batch.slice(first)
-            yield rows(TEXTS, part.num_rows, doc_id=part["doc_id"], text=part["text"].cast(pa.binary()))
+                    found, words, other_words = Counts(), Counter(), Counter()
+            yield texts(batch.slice(first))
         if id_kind is not None:
             yield from facts()
 
-    schema = f"chunk long, kind int, string long, word binary, n long, doc_id {id_type}, text binary"
-    docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(deal, schema).write.parquet(path)
+    names = ["chunk", "kind", "shard", "keys", "amounts", "doc_id", "text"]
+    schema = f"{FACTS}, doc_id {docs.schema['doc_id'].dataType.simpleString()}, text binary"
+    rows = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(deal, schema)
+    rows.write.option("compression", "zstd").parquet(path)
+
+
+def _runs(batch: pa.RecordBatch, *names: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Parts of a batch whose rows agree in these whole numbers."""
+    if batch.num_rows:
+        key = np.stack([batch[name].to_numpy() for name in names])
+        cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+        for first, last in zip(cuts, cuts[1:], strict=False):
+            yield tuple(key[:, first].tolist()), batch.slice(first, last - first)
+
+
+def _merged(facts: DataFrame) -> DataFrame:
+    """One row for each kind and shard, with counts over all chunks."""
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            keys, amounts = counts.merge()
+            columns = [[current[0]], [current[1]], [int(amounts.sum())], [int((amounts > 0).sum())], [pack(keys)], [zlib.compress(amounts.tobytes(), 1)]]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-def _log_gamma(x: Column) -> Column:
+        names, current, counts = ["kind", "shard", "n", "different", "keys", "amounts"], None, Counts()
+        for batch in batches:
+            for key, part in _runs(batch, "kind", "shard"):
+                if current not in (None, key):
+                    yield row()
+                    counts = Counts()
+                current = key
+                for keys, amounts in zip(part["keys"], part["amounts"], strict=True):
+                    counts.add(unpack(keys.as_py()), _amounts(amounts.as_py(), np.int64))
+        if current:
+            yield row()
+
+    dealt = facts.select("kind", "shard", "keys", "amounts").repartition("kind", "shard").sortWithinPartitions("kind", "shard")
+    return dealt.mapInArrow(merge, "kind int, shard int, n long, different long, keys binary, amounts binary")
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after six steps up that make it exact to about 12 digits."""
     up = x + 6
     steps = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    series = 1 / (12 * up) - 1 / (360 * up * up * up) + 1 / (1260 * up * up * up * up * up)
-    return (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + series - F.log(steps)
+    return (up - 0.5) * np.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) - 1 / (360 * up**3) + 1 / (1260 * up**5) - np.log(steps)
 
 
-def _log_estimate(zeros: Column, ones: Column) -> Column:
-    """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
+def _own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of sequences with these counts."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def _node(string: Column | str, depth: int) -> Column:
-    """The node of a string's last bytes: ``depth`` of context and the first ``bit`` bits of the byte that follows.
+class Level:
+    """The nodes of one depth for one bit of the next byte, from what lies below them."""
 
-    A one before its highest bit tells nodes of different lengths apart.
-    """
-    return F.expr(f"shiftleft(1L, {8 * depth} + bit) | ({string} & (shiftleft(1L, {8 * depth} + bit) - 1))")
+    def __init__(self, below: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None, depth: int, bit: int):
+        self.node, self.of = np.unique(below & ((1 << (8 * depth + bit)) - 1), return_inverse=True)
+        self.zeros, self.ones = (np.bincount(self.of, part, len(self.node)) for part in (zeros, ones))
+        self.mixed = own = _own(self.zeros, self.ones)
+        if longer is not None:
+            self.mixed = np.logaddexp(own, np.bincount(self.of, longer, len(self.node))) - math.log(2)
+        #: The weight of the node's own estimate; the deepest nodes have no other.
+        self.share = np.exp(own - self.mixed) / 2 if longer is not None else np.ones(len(own))
+        self.chance = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+
+    def mix(self, p: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For what lies below: the probability of a one mixed down to here, and the weight left for longer contexts."""
+        return (p + left * self.share * self.chance)[self.of], (left * (1 - self.share))[self.of]
 
 
-def _saved(nodes: DataFrame, purpose: str) -> DataFrame:
-    path = fresh_dir(nodes.sparkSession, purpose)
-    nodes.write.parquet(path)
-    return nodes.sparkSession.read.parquet(path)
+def _levels(keys: np.ndarray, counts: np.ndarray, bit: int) -> list[Level]:
+    """The nodes of ``keys`` from the deepest contexts up to those of two bytes."""
+    one = keys >> (7 - bit) & 1
+    levels = [Level(keys >> (8 - bit), counts * (1 - one), counts * one, None, DEPTH, bit)]
+    for depth in range(DEPTH - 1, 1, -1):
+        below = levels[-1]
+        levels.append(Level(below.node, below.zeros, below.ones, below.mixed, depth, bit))
+    return levels
 
 
-def string_scores(counted: DataFrame) -> DataFrame:
-    """The model's log10 probability of the last byte of each string after the others.
+def _top(nodes: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit, the nodes of one byte of context with the probability and weight mixed down to what lies below.
 
-    ``counted`` holds different strings of :func:`strings` and their counts ``n``. Those
-    of count 0 are scored, too, and change nothing in the model.
+    ``nodes`` are summed up over longer contexts. There are at most 256 * 255 of them.
     """
-    bits = counted.select("string", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
-    bits = bits.withColumn("one", F.expr("shiftright(string, 7 - bit) & 1"))
-    bits = bits.withColumn("node", _node("shiftright(string, 8 - bit)", DEPTH))
-    zeros, ones = F.sum(F.col("n") * (1 - F.col("one"))), F.sum(F.col("n") * F.col("one"))
-    nodes = bits.groupBy("bit", "node").agg(zeros.cast("double").alias("zeros"), ones.cast("double").alias("ones"))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        if depth < DEPTH:
-            nodes = levels[0].groupBy("bit", _node("node", depth).alias("node"))
-            nodes = nodes.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("longer"))
-        nodes = nodes.withColumn("own", _log_estimate(F.col("zeros"), F.col("ones")))
-        if depth < DEPTH:
-            most = F.greatest("own", "longer")
-            both = most + F.log(F.exp(F.col("own") - most) + F.exp(F.col("longer") - most)) - math.log(2)
-            nodes = nodes.withColumn("mixed", both).withColumn("share", F.exp(F.col("own") - F.col("mixed")) / 2)
-        else:
-            nodes = nodes.withColumn("mixed", F.col("own")).withColumn("share", F.lit(1.0))
-        chance = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        levels.insert(0, _saved(nodes.select("bit", "node", "zeros", "ones", "mixed", "share", chance.alias("chance")), "tree"))
-
-    # From the root on: the probability mixed so far, and the weight left for longer contexts.
-    mix = levels[0].select("node", (F.col("share") * F.col("chance")).alias("p"), (1 - F.col("share")).alias("left"))
-    for depth, level in enumerate(levels[1:], 1):
-        shorter = mix.select(F.col("node").alias("up"), F.col("p").alias("before"), F.col("left").alias("rest"))
-        mix = level.withColumn("up", _node("node", depth - 1)).join(shorter, "up").select(
-            "node",
-            (F.col("before") + F.col("rest") * F.col("share") * F.col("chance")).alias("p"),
-            (F.col("rest") * (1 - F.col("share"))).alias("left"),
-        )
-    of_bit = F.log10(F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return bits.join(mix, "node").groupBy("string").agg(F.sum(of_bit).alias("value"))
+    rows = nodes.toPandas()
+    result = []
+    for bit in range(8):
+        own = rows[rows["bit"] == bit]
+        parts = (own[name].to_numpy() for name in ("node", "zeros", "ones", "mixed"))
+        one = Level(*parts, 1, bit)
+        root = Level(one.node, one.zeros, one.ones, one.mixed, 0, bit)
+        p, left = root.mix(np.zeros(len(root.node)), np.ones(len(root.node)))
+        result.append((one.node, p + left * one.share * one.chance, left * (1 - one.share)))
+    return result
+
+
+def _string_values(merged: DataFrame, shards: int) -> DataFrame:
+    """The model's log10 probability of the last byte of each string after the others, packed by shard.
+
+    Strings that only texts not learned from hold have count 0. They are scored, too, and
+    change nothing in the model. Tasks hold strings by their last two bytes of context;
+    shorter contexts are few and summed up over all tasks.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, amounts in zip(batch["keys"], batch["amounts"], strict=True):
+                columns = [pa.array(unpack(keys.as_py())), pa.array(_amounts(amounts.as_py(), np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["string", "n"])
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        found = [(batch["string"].to_numpy(), batch["n"].to_numpy()) for batch in batches if batch.num_rows]
+        keys, counts = (np.concatenate(column) for column in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+        order = np.argsort(keys)
+        return keys[order], counts[order]
+
+    def lower_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = whole(batches)
+        for bit in range(8 if len(keys) else 0):
+            level = _levels(keys, counts, bit)[-1]
+            columns = [np.full(len(level.node), bit, np.int32), level.node, level.zeros, level.ones, level.mixed]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["bit", "node", "zeros", "ones", "mixed"])
+
+    by_context = merged.where(F.col("kind") == STRINGS).select("keys", "amounts").mapInArrow(rows, "string long, n long")
+    by_context = _saved(by_context, "strings")
+    by_context = by_context.repartition(F.expr("shiftright(string, 8) & 65535"))
+    nodes = by_context.mapInArrow(lower_nodes, "bit int, node long, zeros double, ones double, mixed double")
+    shorter = nodes.groupBy("bit", F.expr("node & (shiftleft(1L, 8 + bit) - 1)").alias("node"))
+    top = _top(shorter.agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "mixed"))))
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = whole(batches)
+        if not len(keys):
+            return
+        value = np.zeros(len(keys))
+        for bit, (above, p, left) in enumerate(top):
+            levels = _levels(keys, counts, bit)
+            place = np.searchsorted(above, levels[-1].node & ((1 << (8 + bit)) - 1))
+            mixed = p[place], left[place]
+            for level in reversed(levels):
+                mixed = level.mix(*mixed)
+            value += np.log10(np.where(keys >> (7 - bit) & 1, mixed[0], 1 - mixed[0]))
+        yield _facts(-1, STRINGS, shards, keys, value)
+
+    return by_context.mapInArrow(values, FACTS)
+
+
+def _word_values(merged: DataFrame) -> DataFrame:
+    """The logarithm of each word's raised count, packed by shard."""
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value = [zlib.compress(np.log10(_amounts(n.as_py(), np.int64) + ADDED).tobytes(), 1) for n in batch["amounts"]]
+            columns = [pa.array(np.full(len(value), -1)), batch["kind"], batch["shard"], batch["keys"], pa.array(value, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "kind", "shard", "keys", "amounts"])
+
+    return merged.where(F.col("kind") == WORDS).select("kind", "shard", "keys", "amounts").mapInArrow(values, FACTS)
+
+
+class Values:
+    """Values of keys, from packed parts."""
+
+    def __init__(self):
+        self.parts, self.keys = [], None
+
+    def add(self, keys: bytes, values: bytes) -> None:
+        self.parts.append((unpack(keys), _amounts(values, float)))
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if self.keys is None:
+            self.keys, self.values = (np.concatenate(column) for column in zip(*self.parts, strict=True))
+            order = np.argsort(self.keys)
+            self.keys, self.values, self.parts = self.keys[order], self.values[order], []
+        return self.values[np.searchsorted(self.keys, keys)]
+
+
+def _answered(facts: DataFrame, values: DataFrame) -> DataFrame:
+    """``facts`` with values in place of counts. Chunks pass by the values of a shard in a stream."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known = None, Values()
+        for batch in batches:
+            for key, part in _runs(batch, "kind", "shard"):
+                if current != key:
+                    current, known = key, Values()
+                asked = part.filter(pa.array(part["chunk"].to_numpy() >= 0))
+                for row in range(part.num_rows - asked.num_rows):
+                    known.add(part["keys"][row].as_py(), part["amounts"][row].as_py())
+                found = [zlib.compress(known(unpack(keys.as_py())).tobytes(), 1) for keys in asked["keys"]]
+                yield pa.RecordBatch.from_arrays([*asked.columns[:4], pa.array(found, pa.binary())], asked.schema.names)
+
+    none = F.lit(None).cast("binary").alias("amounts")
+    both = values.unionByName(facts.select("chunk", "kind", "shard", "keys", none))
+    return both.repartition("kind", "shard").sortWithinPartitions("kind", "shard", "chunk").mapInArrow(answer, FACTS)
+
+
+def _saved(df: DataFrame, purpose: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -210,69 +389,56 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     equally likely.
     """
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "chunks")
-    _write_chunks(docs, learned, path)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _write_chunks(docs, learned, shards, path)
     chunks = spark.read.parquet(path)
-
-    found = chunks.where(F.col("kind") == STRINGS).select("chunk", "string", "n")
-    values = string_scores(_saved(found.groupBy("string").agg(F.sum("n").alias("n")), "strings"))
-    values = found.select("chunk", "string").join(values, "string").withColumn("kind", F.lit(STRINGS))
-
-    seen = chunks.where((F.col("kind") == WORDS) & (F.col("n") > 0)).groupBy("word").agg(F.sum("n").alias("n"))
-    seen = _saved(seen, "words")
-    tokens, different = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = chunks.where(F.col("kind") == WORDS).select("chunk", "word").join(seen, "word")
-    known = known.select("chunk", "word", F.log10(F.col("n") + ADDED).alias("value"), F.lit(WORDS).alias("kind"))
-
-    texts = chunks.where(F.col("kind") == TEXTS).select("chunk", "kind", "doc_id", "text")
-    every = texts.unionByName(values, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
-    every = every.repartition("chunk").sortWithinPartitions("chunk", "kind", "string")
-    every = every.select("chunk", "kind", "string", "word", "value", "doc_id", "text")
+    facts = chunks.where(F.col("kind") != TEXTS).select("chunk", "kind", "shard", "keys", "amounts")
+    merged = _saved(_merged(facts), "counts")
+    tokens, different = merged.where(F.col("kind") == WORDS).agg(F.sum("n"), F.sum("different")).first()
+    tokens, different = tokens or 0, different or 0
+    answers = _answered(facts, _string_values(merged, shards).unionByName(_word_values(merged)))
+
+    every = chunks.where(F.col("kind") == TEXTS).select("chunk", "kind", "keys", "amounts", "doc_id", "text")
+    every = every.unionByName(answers.drop("shard"), allowMissingColumns=True)
+    every = every.repartition("chunk").sortWithinPartitions("chunk", "kind")
     scale, id_type = math.log10(tokens + ADDED * (different + 1)), docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, scorer = None, None
         for batch in batches:
-            key = np.stack([batch["chunk"].to_numpy(), batch["kind"].to_numpy()])
-            cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
-            for first, last in zip(cuts, cuts[1:], strict=False):
-                if first == last:
-                    continue
-                part, kind = batch.slice(first, last - first), key[1, first]
-                if chunk != key[0, first]:
-                    chunk, scorer = key[0, first], _ChunkScorer(scale)
-                if kind == STRINGS:
-                    scorer.strings.append((part["string"].to_numpy(), part["value"].to_numpy()))
-                elif kind == WORDS:
-                    scorer.words.update(zip(part["word"].to_pylist(), part["value"].to_pylist(), strict=True))
-                else:
+            for (at, kind), part in _runs(batch, "chunk", "kind"):
+                if chunk != at:
+                    chunk, scorer = at, ChunkScorer(scale)
+                if kind == TEXTS:
                     columns = zip(*(scorer(text.as_py()) for text in part["text"]), strict=True)
-                    whole = [part["doc_id"], *map(pa.array, columns)]
-                    yield pa.RecordBatch.from_arrays(whole, ["doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns)], names)
+                else:
+                    for keys, values in zip(part["keys"], part["amounts"], strict=True):
+                        (scorer.strings if kind == STRINGS else scorer.words).add(keys.as_py(), values.as_py())
 
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
     schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
-    scored = every.mapInArrow(score, schema)
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
+    total = F.lit(tokens).cast("long").alias("train_tokens")
+    return every.mapInArrow(score, schema).select("doc_id", "n_tokens", "n_known", total, "base_score", "score", "bits_per_byte")
 
 
-class _ChunkScorer:
+class ChunkScorer:
     """Scores the texts of one chunk from the values of what occurs in it."""
 
     def __init__(self, scale: float):
-        self.strings, self.words, self.scale, self.known = [], {}, scale, None
+        self.strings, self.words, self.scale, self.known = Values(), Values(), scale, {}
 
     def __call__(self, text: bytes | None) -> tuple[int, int, float, float, float]:
-        if self.known is None:
-            self.known, self.values = (np.concatenate(column) for column in zip(*self.strings, strict=True))
-            self.strings = []
-        words = split_text(text)
-        score, size = 0.0, 0
-        for part in strings(words):
-            score += float(self.values[np.searchsorted(self.known, part)].sum())
+        tokens, score, size = split_text(text), 0.0, 0
+        for part in strings(tokens):
+            score += float(self.strings(part).sum())
             size += len(part)
-        words.append(b"")
-        values = [value for value in map(self.words.get, words) if value is not None]
-        base = sum(values) + (len(words) - len(values)) * math.log10(ADDED) - len(words) * self.scale
-        return len(words), len(values), base, score, -score * math.log2(10) / size
+        fresh = list(set(tokens).difference(self.known))
+        if fresh:
+            self.known.update(zip(fresh, self.words(word_keys(fresh)).tolist(), strict=True))
+        values = [*map(self.known.__getitem__, tokens)]
+        known = sum(value > 0 for value in values)
+        return len(tokens), known, sum(values) - len(tokens) * self.scale, score, -score * math.log2(10) / size
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
