@@ -44,6 +44,8 @@ LOWER = bytes(byte + 32 if 0x41 <= byte <= 0x5A else byte for byte in range(256)
 START, END = b"\xff", b"\xfe"
 #: What the base model adds to the count of each token.
 ADDED = 0.1
+#: The value of a word that no text learned from holds.
+UNKNOWN = math.log10(ADDED)
 #: Kinds of rows about a chunk: byte strings, words, and texts.
 STRINGS, WORDS, TEXTS = range(3)
 #: Spreads keys over shards.
@@ -88,11 +90,24 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
 
 
+def _counted(parts: list[np.ndarray], learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+    return keys, counts * learn
+
+
 class Counts:
     """Different keys and their summed counts; what comes in waits until merging it pays."""
 
     def __init__(self):
         self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        self.seen = {True: [], False: []}
+
+    def see(self, keys: np.ndarray, learn: bool) -> None:
+        """Count each of the ``keys`` once, or not at all if they are only to be known."""
+        self.seen[learn].append(keys)
+        if len(self.seen[learn]) >= 512 or len(keys) >= PIECE_BYTES // 8:
+            parts, self.seen[learn] = self.seen[learn], []
+            self.add(*_counted(parts, learn))
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((keys, counts))
@@ -101,6 +116,10 @@ class Counts:
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        waiting, self.seen = self.seen, {True: [], False: []}
+        for learn, parts in waiting.items():
+            if parts:
+                self.waiting.append(_counted(parts, learn))
         keys, counts = (np.concatenate(column) for column in zip((self.keys, self.counts), *self.waiting, strict=True))
         self.keys, place = np.unique(keys, return_inverse=True)
         # Sums in floating point are exact below 2**53.
@@ -159,7 +178,7 @@ def _write_chunks(docs: DataFrame, learned: Column, shards: int, path: str) -> N
             for at, (text, learn) in enumerate(zip(batch["text"].cast(pa.binary()), batch["learned"].to_pylist(), strict=True)):
                 tokens = split_text(text.as_py())
                 for part in strings(tokens):
-                    found.add(part, np.full(len(part), int(learn)))
+                    found.see(part, bool(learn))
                 (words if learn else other_words).update(tokens)
                 held += len(text.as_py() or b"")
                 if held >= CHUNK_BYTES:
@@ -323,9 +342,12 @@ def _string_values(merged: DataFrame, shards: int) -> DataFrame:
 def _word_values(merged: DataFrame) -> DataFrame:
     """The logarithm of each word's raised count, packed by shard."""
 
+    def raised(counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, np.log10(counts + ADDED), UNKNOWN)
+
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            value = [zlib.compress(np.log10(_amounts(n.as_py(), np.int64) + ADDED).tobytes(), 1) for n in batch["amounts"]]
+            value = [zlib.compress(raised(_amounts(n.as_py(), np.int64)).tobytes(), 1) for n in batch["amounts"]]
             columns = [pa.array(np.full(len(value), -1)), batch["kind"], batch["shard"], batch["keys"], pa.array(value, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "kind", "shard", "keys", "amounts"])
 
@@ -349,6 +371,38 @@ class Values:
         return self.values[np.searchsorted(self.keys, keys)]
 
 
+class StringTable:
+    """Values of strings in a table with room for twice as many, found by hash in a few steps."""
+
+    EMPTY = -1
+
+    def __init__(self, values: Values):
+        keys, found = (np.concatenate(column) for column in zip(*values.parts, strict=True))
+        bits = (2 * len(keys)).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, self.EMPTY), np.zeros(1 << bits)
+        slot, left = self._slots(keys), np.arange(len(keys))
+        while len(left):
+            free = self.keys[slot] == self.EMPTY
+            self.keys[slot[free]] = keys[left[free]]
+            placed = self.keys[slot] == keys[left]
+            self.values[slot[placed]] = found[left[placed]]
+            slot, left = slot[~placed] + 1 & self.last, left[~placed]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * SPREAD >> self.shift).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slot = self._slots(keys)
+        other = np.flatnonzero(self.keys[slot] != keys)
+        while len(other):
+            if (self.keys[slot[other]] == self.EMPTY).any():
+                raise KeyError("a string of this chunk has no value")
+            slot[other] = slot[other] + 1 & self.last
+            other = other[self.keys[slot[other]] != keys[other]]
+        return self.values[slot]
+
+
 def _answered(facts: DataFrame, values: DataFrame) -> DataFrame:
     """``facts`` with values in place of counts. Chunks pass by the values of a shard in a stream."""
 
@@ -410,8 +464,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                 if chunk != at:
                     chunk, scorer = at, ChunkScorer(scale)
                 if kind == TEXTS:
-                    columns = zip(*(scorer(text.as_py()) for text in part["text"]), strict=True)
-                    yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, columns)], names)
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, scorer(part["text"]))], names)
                 else:
                     for keys, values in zip(part["keys"], part["amounts"], strict=True):
                         (scorer.strings if kind == STRINGS else scorer.words).add(keys.as_py(), values.as_py())
@@ -426,19 +479,38 @@ class ChunkScorer:
     """Scores the texts of one chunk from the values of what occurs in it."""
 
     def __init__(self, scale: float):
-        self.strings, self.words, self.scale, self.known = Values(), Values(), scale, {}
-
-    def __call__(self, text: bytes | None) -> tuple[int, int, float, float, float]:
-        tokens, score, size = split_text(text), 0.0, 0
-        for part in strings(tokens):
-            score += float(self.strings(part).sum())
-            size += len(part)
-        fresh = list(set(tokens).difference(self.known))
-        if fresh:
-            self.known.update(zip(fresh, self.words(word_keys(fresh)).tolist(), strict=True))
-        values = [*map(self.known.__getitem__, tokens)]
-        known = sum(value > 0 for value in values)
-        return len(tokens), known, sum(values) - len(tokens) * self.scale, score, -score * math.log2(10) / size
+        self.strings, self.words, self.scale, self.known, self.table = Values(), Values(), scale, {}, None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Tokens, known tokens, base score, score and bits per byte of each text."""
+        self.table = self.table or StringTable(self.strings)
+        tokens, known, sizes = np.zeros((3, len(texts)), np.int64)
+        base, score = np.zeros((2, len(texts)))
+        waiting, owners = [], []
+
+        def look_up() -> None:
+            if waiting:
+                lengths = np.array([*map(len, waiting)])
+                sums = np.add.reduceat(self.table(np.concatenate(waiting)), np.cumsum(lengths) - lengths)
+                np.add.at(score, owners, sums)
+                np.add.at(sizes, owners, lengths)
+                waiting.clear(), owners.clear()
+
+        for at, text in enumerate(texts):
+            found = split_text(text.as_py())
+            for part in strings(found):
+                waiting.append(part)
+                owners.append(at)
+                if len(waiting) >= 64 or len(part) >= PIECE_BYTES // 8:
+                    look_up()
+            fresh = list(set(found).difference(self.known))
+            if fresh:
+                self.known.update(zip(fresh, self.words(word_keys(fresh)).tolist(), strict=True))
+            values = [*map(self.known.__getitem__, found)]
+            tokens[at], known[at] = len(found), len(found) - values.count(UNKNOWN)
+            base[at] = sum(values) - len(found) * self.scale
+        look_up()
+        return tokens, known, base, score, -score * math.log2(10) / sizes
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
