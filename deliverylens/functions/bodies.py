@@ -132,15 +132,15 @@ def parse(body: Column, schema: T.DataType) -> Column:
 def json_kind(body: Column) -> Column:
     """``array``, ``object`` or ``scalar`` for valid JSON of any size, NULL otherwise.
 
-    Repeated keys are valid. Text after an array or object is not.
+    Repeated keys are valid. Text after the first document is not. Spark's parsers stop
+    at its end, so the body is read as the one element of an array and as the first of
+    two values of an object: whatever follows it breaks one of the two.
     """
     text = F.btrim(body, F.lit(" \t\r\n"))
-    last = F.substring(text, -1, 1)
-    return (
-        F.when(text.startswith("["), F.when(F.json_array_length(body).isNotNull() & (last == "]"), F.lit("array")))
-        .when(text.startswith("{"), F.when(F.json_object_keys(body).isNotNull() & (last == "}"), F.lit("object")))
-        .when((text == "null") | F.get_json_object(body, "$").isNotNull(), F.lit("scalar"))
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "$.end") == "1"
+    kind = F.when(text.startswith("["), F.lit("array")).when(text.startswith("{"), F.lit("object"))
+    return F.when(alone & closed, kind.otherwise(F.lit("scalar")))
 
 
 def is_valid_json(body: Column) -> Column:

@@ -55,6 +55,29 @@ def as_utc_naive(value: dt.datetime) -> dt.datetime:
     return value
 
 
+def as_utc(value: dt.datetime) -> dt.datetime:
+    """The same as an aware datetime, which Spark reads alike on every machine.
+
+    Spark takes naive datetimes to be in the time zone of the machine that runs the
+    driver, whatever the session's time zone.
+    """
+    return as_utc_naive(value).replace(tzinfo=dt.timezone.utc)
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """Naive UTC from ``unix_micros`` of an instant.
+
+    Instants are fetched to Python this way, because Spark hands out timestamps in the
+    driver machine's time zone.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
+def utc_now() -> dt.datetime:
+    """The present instant as naive UTC."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def instant_window_start(as_of: dt.datetime, days: int) -> dt.date:
     """First release day inside the *instant* window.
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.dates import as_utc_naive
+from deliverylens.functions.dates import as_utc_naive, from_micros, utc_now
 from deliverylens.operators import adhoc
 from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
@@ -62,12 +62,11 @@ def store_window(store: Store) -> StoreWindow:
         .unionByName(store.pull_requests.select("created_at", no_day))
     )
     got = rows.agg(
-        F.max("created_at").alias("as_of"),
+        F.unix_micros(F.max("created_at")).alias("as_of"),
         F.min("release_date").alias("start"),
         F.max("release_date").alias("end"),
     ).first()
-    as_of = got["as_of"] or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return StoreWindow(as_of=as_of, start=got["start"], end=got["end"])
+    return StoreWindow(as_of=from_micros(got["as_of"]) or utc_now(), start=got["start"], end=got["end"])
 
 
 def _open(spark: SparkSession, store_dir: str) -> Store:
@@ -265,7 +264,7 @@ def _latest_of(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def _capture_range(raw: DataFrame) -> _build.BuildRange:
     """Everything released up to the UTC day of the latest capture, as of that capture."""
-    as_of = _build.capture_instant(raw) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = _build.capture_instant(raw) or utc_now()
     return _build.BuildRange(None, as_utc_naive(as_of).date(), as_of)
 
 
@@ -576,8 +575,8 @@ def successive_store_loads(
     """
     raw = _raw(spark, store_dir)
     if load_times is None:
-        days = raw.groupBy(F.to_date("captured_at")).agg(F.max("captured_at").alias("at"))
-        load_times = sorted(row["at"] for row in days.select("at").collect())
+        days = raw.groupBy(F.to_date("captured_at")).agg(F.unix_micros(F.max("captured_at")).alias("at"))
+        load_times = sorted(from_micros(row["at"]) for row in days.select("at").collect())
     return _build.successive_store_loads(spark, store_dir, raw, build_dir or fresh_dir(spark, "loads"), load_times)
 
 

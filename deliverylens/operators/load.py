@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deliverylens.functions.dates import stored_time_text
+from deliverylens.functions.dates import as_utc, stored_time_text
 from deliverylens.functions.ids import max_id_in, with_new_ids
 from deliverylens.operators.integrity import REFERENCES
 from deliverylens.operators.extract import STORY_COLUMNS
@@ -37,7 +37,7 @@ class BatchRejected(ValueError):
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp")
+    return F.lit(as_utc(value)).cast("timestamp")
 
 
 def first_writes(

@@ -647,15 +647,17 @@ def write_trend_series(trends: DataFrame, folder: str) -> DataFrame:
     """Write one chart series per scope (a Parquet folder per scope type and
     scope) and return what was written.
 
-    The series are read back with the written schema, so scope names that look
-    like numbers stay text.
+    Folders are named after copies of the two columns. The names themselves stay
+    inside the files, so an empty one, or one that looks like a number, comes back
+    as it was.
     """
     schema = trends.select(*TREND_COLUMNS).schema
     (
-        trends.repartition("scope_type", "scope")
+        trends.select(*TREND_COLUMNS, F.col("scope_type").alias("series_type"), F.col("scope").alias("series"))
+        .repartition("scope_type", "scope")
         .sortWithinPartitions("scope_type", "scope", F.to_date("month", "yyyy-M"))
         .write.mode("errorifexists")
-        .partitionBy("scope_type", "scope")
+        .partitionBy("series_type", "series")
         .parquet(folder)
     )
     return trends.sparkSession.read.schema(schema).parquet(folder).select(*TREND_COLUMNS)

@@ -368,15 +368,17 @@ def counts_of_stories_without_pull_requests(
     story in several releases of a project counts once.
     """
     first_day = date_window_start(as_of, lookback_days)
+    resolved = _stories(store).filter(
+        written_date(F.col("story_resolved")) >= F.lit(first_day)
+    ).select("story_id", "story_type")
+    # Only the links of recently resolved stories go on to the join with releases of all years.
     project_stories = (
-        _with_project(_releases_since(store, None), store)
-        .join(store.releases_stories.select("release_id", "story_id"), "release_id")
+        store.releases_stories.select("release_id", "story_id")
+        .join(resolved.select("story_id"), "story_id", "left_semi")
+        .join(_with_project(_releases_since(store, None), store), "release_id")
         .select("project_id", "project_key", "project_title", "story_id")
         .distinct()
     )
-    resolved = _stories(store).filter(
-        written_date(F.col("story_resolved")) >= F.lit(first_day)
-    ).select("story_id", "story_type")
     flags = _without_pull_requests(resolved, store).withColumn("missing", F.lit(1))
     counts = (
         project_stories.join(resolved, "story_id")

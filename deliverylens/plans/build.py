@@ -39,7 +39,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.dates import as_utc_naive
+from deliverylens.functions.dates import as_utc, as_utc_naive, from_micros, utc_now
 from deliverylens.operators import extract, load
 from deliverylens.plans.lineage import cut
 from deliverylens.operators.responses import (
@@ -79,7 +79,7 @@ class BuildRange:
 
 def capture_instant(raw: DataFrame) -> dt.datetime | None:
     """The latest capture instant of a capture; reads that one column."""
-    return raw.agg(F.max("captured_at")).first()[0]
+    return from_micros(raw.agg(F.unix_micros(F.max("captured_at"))).first()[0])
 
 
 def build_projects_and_releases(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
@@ -277,7 +277,7 @@ def build_store(
     check_no_abort(latest_statuses(raw))
     initialize_store(spark, store_root)
     if as_of is None:
-        as_of = capture_instant(raw) or dt.datetime.now(dt.timezone.utc)
+        as_of = capture_instant(raw) or utc_now()
     rng = BuildRange(start, end, as_of)
     if end is None:
         rng = BuildRange(start, rng.today, as_of)
@@ -316,10 +316,10 @@ def successive_store_loads(
     for as_of in load_times:
         stamp = as_utc_naive(as_of).strftime("%Y-%m-%dT%H-%M-%S-%f")
         folder = f"{root.rstrip('/')}/load-{stamp}"
-        captured = raw.filter(F.col("captured_at") <= F.lit(as_of))
+        captured = raw.filter(F.col("captured_at") <= F.lit(as_utc(as_of)))
         counts = _counts(build_store(spark, store_root, captured, folder, start, end, as_of))
         before = before or _counts(read_store(spark, store_root))
-        rows += [(as_of, name, count, count - before[name]) for name, count in counts.items()]
+        rows += [(as_utc(as_of), name, count, count - before[name]) for name, count in counts.items()]
         before, store_root = counts, finished_stage(spark, folder, STAGES[-1])
     return spark.createDataFrame(rows, "load_time timestamp, table_name string, row_count long, rows_added long")
 

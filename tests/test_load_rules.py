@@ -52,6 +52,15 @@ def page(*issues, last=True):
         ('{"a": [1, 2', None),
         ("[1, 2", None),
         ('{"a": 1} x', None),
+        ('[{"a": 1}] [1]', None),
+        ('{"a": 1} {"x": 1}', None),
+        ("[1],[2]", None),
+        ("[1]] [ [2]", None),
+        ('[1],"end":1', None),
+        ('{"a": 1}} {"b": {"c": 2}', None),
+        ('{"end": 2}', "object"),
+        ("[]", "array"),
+        ('"text"', "scalar"),
         ("<html>", None),
         ("", None),
         (None, None),
