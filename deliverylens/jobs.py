@@ -30,7 +30,7 @@ from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
 from deliverylens.operators import integrity
 from deliverylens.operators import load as _load
-from deliverylens.operators import differences, metrics, refetch, reports
+from deliverylens.operators import differences, flow, metrics, periods, refetch, reports
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
 from deliverylens.plans.lineage import cut
@@ -38,6 +38,7 @@ from deliverylens.sources.capture import capture_path, latest_statuses, read_cap
 from deliverylens.sources.capture import latest_responses as _latest
 from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
+from deliverylens.sources.latest import LatestResponses, update_by_day
 from deliverylens.sources.store import Store, conform, read_store, read_table, table_path
 from deliverylens.streaming import streams
 from deliverylens.streaming.pages import StreamFolders
@@ -69,6 +70,19 @@ def store_window(store: Store) -> StoreWindow:
     return StoreWindow(as_of=from_micros(got["as_of"]) or utc_now(), start=got["start"], end=got["end"])
 
 
+def _span(store: Store, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The given range, its open ends taken from the store's releases; empty if there are none."""
+    if start is None or end is None:
+        w = store_window(store)
+        start, end = start or w.start or dt.date(2000, 1, 2), end or w.end or dt.date(2000, 1, 1)
+    return start, end
+
+
+def _lookups(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The log of how detail lookups of earlier loads were answered."""
+    return spark.read.parquet(f"{store_dir.rstrip('/')}/pull_request_lookups.parquet")
+
+
 def _open(spark: SparkSession, store_dir: str) -> Store:
     ensure_utc(spark)
     return read_store(spark, store_dir)
@@ -193,6 +207,56 @@ def lead_time_levels(spark: SparkSession, store_dir: str) -> DataFrame:
     return metrics.lead_time_levels(store, w.start, w.end)
 
 
+def rolling_lead_time(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Store monthly lead-time summaries and answer 3- and 12-month windows from them, over the whole history."""
+    store = _open(spark, store_dir)
+    w = store_window(store)
+    summaries = periods.write_monthly_summaries(store, w.start, w.end, fresh_dir(spark, "monthly-summaries"))
+    return periods.rolling_lead_time(summaries, w.start, w.end)
+
+
+def lead_time_revisions(
+    spark: SparkSession, store_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """What each month's lead time looked like at later months' ends, by default over the whole history."""
+    store = _open(spark, store_dir)
+    start, end = _span(store, start, end)
+    return periods.lead_time_revisions(store, _lookups(spark, store_dir), start, end)
+
+
+def lead_time_change_check(
+    spark: SparkSession,
+    store_dir: str,
+    start: dt.date | None = None,
+    middle: dt.date | None = None,
+    end: dt.date | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Whether projects' median lead times changed between two periods, by default the halves of the history."""
+    store = _open(spark, store_dir)
+    start, end = _span(store, start, end)
+    return periods.lead_time_change_check(store, start, middle or start + (end - start) / 2, end, seed)
+
+
+def open_work_by_day(
+    spark: SparkSession, store_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Stories and pull requests open on each day per project, by default over the whole history."""
+    store = _open(spark, store_dir)
+    return flow.open_work_by_day(store, *_span(store, start, end))
+
+
+def time_to_close(spark: SparkSession, store_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How long each repository's pull requests take to close, by default as of the store's last load."""
+    store = _open(spark, store_dir)
+    return flow.time_to_close(store, as_of or store_window(store).as_of.date())
+
+
+def linked_story_groups(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Groups of stories tied by shared pull requests, and whether they shipped together."""
+    return flow.linked_story_groups(_open(spark, store_dir))
+
+
 def pr_stage_durations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Coding, review and waiting-to-ship days of every (release, pull request)."""
     return metrics.pr_stage_durations(_open(spark, store_dir))
@@ -273,6 +337,17 @@ def latest_responses(spark: SparkSession, store_dir: str) -> DataFrame:
     return _latest_of(spark, store_dir)
 
 
+def update_latest_responses(
+    spark: SparkSession, store_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Bring a stored table of current responses up to date, day by day; what each day changed.
+
+    The table is new, or the one in ``table_dir``, which then reads only later captures.
+    """
+    table = LatestResponses(spark, table_dir or fresh_dir(spark, "latest-responses"))
+    return update_by_day(table, _raw(spark, store_dir))
+
+
 def classify_responses(spark: SparkSession, store_dir: str) -> DataFrame:
     """What a load does with each latest response."""
     return _responses.classify_responses(_latest_of(spark, store_dir))
@@ -304,8 +379,7 @@ def requests_to_fetch_again(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def stale_stub_pull_requests(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stubs whose lookups failed in every load logged in ``pull_request_lookups`` and in the capture."""
-    lookups = spark.read.parquet(f"{store_dir.rstrip('/')}/pull_request_lookups.parquet")
-    return refetch.stale_stub_pull_requests(_open(spark, store_dir), lookups, _raw(spark, store_dir))
+    return refetch.stale_stub_pull_requests(_open(spark, store_dir), _lookups(spark, store_dir), _raw(spark, store_dir))
 
 
 def differences_from_capture(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -261,7 +261,7 @@ def scope_list(store: Store) -> DataFrame:
     return per_project.unionByName(everything).distinct()
 
 
-def _scoped_pairs(store: Store, start: dt.date | None, end: dt.date | None, keys: Keys = None) -> DataFrame:
+def scoped_pairs(store: Store, start: dt.date | None, end: dt.date | None, keys: Keys = None) -> DataFrame:
     """Eligible pairs of the chosen projects, once per scope they belong to."""
     return eligible_pairs(store, keys, start, end).select(
         _scopes_of(F.col("project_key"), F.col("project_type")).alias("s"),
@@ -279,7 +279,7 @@ def lead_time_by_scope(
     list (bounded by the project count) is joined back so that scopes without
     data get 0.0, 0.0 and 0.
     """
-    stats = _scoped_pairs(store, start, end).groupBy("scope_type", "scope").agg(
+    stats = scoped_pairs(store, start, end).groupBy("scope_type", "scope").agg(
         F.avg("lead_time").alias("mean"),
         F.median("lead_time").alias("median"),
         F.count("lead_time").alias("n"),
@@ -303,7 +303,7 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date, keys: Keys = No
     of the range from a generator, and missing months are filled with 0.
     Scopes without data have only zero months and are left out.
     """
-    scoped = _scoped_pairs(store, start, end, keys).withColumn(
+    scoped = scoped_pairs(store, start, end, keys).withColumn(
         "first_day", F.trunc("release_date", "MM")
     )
     agg = scoped.groupingSets(
@@ -466,7 +466,7 @@ def lead_time_levels(
         if bound is not None:
             inside, above = inside & (F.col("lead_time") <= bound), bound
         counts.append(F.struct(F.lit(level).alias("level"), F.count_if(inside).alias("n")))
-    scopes = _scoped_pairs(store, start, end).groupBy("scope_type", "scope")
+    scopes = scoped_pairs(store, start, end).groupBy("scope_type", "scope")
     levels = scopes.agg(F.count("*").alias("total"), F.array(*counts).alias("levels"))
     return levels.select("scope_type", "scope", "total", F.inline("levels")).select(
         "scope_type", "scope", "level", F.col("n").alias("pull_request_count"), (F.col("n") / F.col("total")).alias("share")
