@@ -40,7 +40,7 @@ from deliverylens.session import ensure_utc, fresh_dir
 from deliverylens.sources import store as store_io
 from deliverylens.sources.latest import LatestResponses, update_by_day
 from deliverylens.sources.store import Store, conform, read_store, read_table, table_path
-from deliverylens.streaming import streams
+from deliverylens.streaming import monthly, streams
 from deliverylens.streaming.pages import StreamFolders
 
 
@@ -730,6 +730,20 @@ def stream_releases_and_stories(
     return _load.release_story_links(streams.merged_store(spark, folders, store, streams.RELEASE_TABLES))
 
 
+def stream_monthly_lead_time(
+    spark: SparkSession,
+    store_dir: str,
+    stream_dir: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Stream pull and commit pages, publishing corrected months after every micro-batch;
+    current monthly lead time of every project, by default over the whole history."""
+    store = _open(spark, store_dir)
+    folders = StreamFolders(stream_dir or fresh_dir(spark, "monthly-lead-time-stream"))
+    return monthly.stream_monthly_lead_time(spark, capture_path(store_dir), folders, store, *_span(store, start, end))
+
+
 # --- store access and sinks ------------------------------------------------
 
 

@@ -31,7 +31,7 @@ UNKNOWN_TYPE = "unknown"
 Keys = Iterable[str] | DataFrame | None
 
 
-def _release_projects(store: Store) -> DataFrame:
+def release_projects(store: Store) -> DataFrame:
     """Releases of existing projects with the project columns."""
     releases = store.releases.select(
         F.col("id").alias("release_id"), "release_date", "project_id"
@@ -51,7 +51,7 @@ def release_pull_request_pairs(store: Store, releases: DataFrame | None = None)
     the de-duplication reuses the ``pr_id`` partitioning instead of shuffling
     again.
     """
-    rel = releases if releases is not None else _release_projects(store)
+    rel = releases if releases is not None else release_projects(store)
     links = store.releases_stories.select("release_id", "story_id")
     stories = store.stories.select(F.col("id").alias("story_id"))
     story_prs = store.stories_pull_requests.select("story_id", "pr_id")
@@ -113,7 +113,7 @@ def _key_filter(df: DataFrame, keys: Keys, column: str = "project_key") -> DataF
     return df.filter(F.col(column).isin(wanted))
 
 
-def _date_filter(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def date_filter(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     if start is not None:
         df = df.filter(F.col("release_date") >= F.lit(start))
     if end is not None:
@@ -130,7 +130,7 @@ def eligible_pairs(
     The project and date filters are applied to the release side before the
     joins, so they reach the Parquet scans.
     """
-    rel = _date_filter(_key_filter(_release_projects(store), keys), start, end)
+    rel = date_filter(_key_filter(release_projects(store), keys), start, end)
     return release_pull_request_pairs(store, rel).filter(F.col("lead_time") > 0)
 
 
@@ -180,7 +180,7 @@ def _month_columns(first_day: Column) -> list[Column]:
 
 def month_calendar(store: Store) -> DataFrame:
     """Every calendar month from each project's first to its last release."""
-    spans = _release_projects(store).groupBy("project_key").agg(
+    spans = release_projects(store).groupBy("project_key").agg(
         F.min("release_date").alias("first"), F.max("release_date").alias("last")
     )
     months = spans.select(
@@ -189,18 +189,18 @@ def month_calendar(store: Store) -> DataFrame:
     return months.select("project_key", *_month_columns(F.col("first_day")))
 
 
-def _months_of_range(start: dt.date, end: dt.date) -> Column:
+def months_of_range(start: dt.date, end: dt.date) -> Column:
     """First days of the months touched by ``[start, end]`` (empty if reversed)."""
     if start > end:
         return F.array().cast("array<date>")
     return month_spine(F.lit(start), F.lit(end))
 
 
-def _month_label(first_day: Column) -> Column:
+def month_label(first_day: Column) -> Column:
     return F.date_format(first_day, "yyyy-M")
 
 
-def _rounded(col: Column) -> Column:
+def rounded(col: Column) -> Column:
     """Round half to even, as an integer; an empty month is 0."""
     return F.bround(F.coalesce(col, F.lit(0.0)), 0).cast("long")
 
@@ -215,7 +215,7 @@ def monthly_lead_time(
     as many, so the join never shuffles the pairs.
     """
     spark = store.spark
-    spine = spark.range(1).select(F.explode(_months_of_range(start, end)).alias("first_day"))
+    spine = spark.range(1).select(F.explode(months_of_range(start, end)).alias("first_day"))
     by_month = (
         eligible_pairs(store, keys, start, end)
         .groupBy(F.trunc("release_date", "MM").alias("first_day"))
@@ -225,9 +225,9 @@ def monthly_lead_time(
         spine.join(by_month, "first_day", "left")
         .orderBy("first_day")
         .select(
-            _month_label(F.col("first_day")).alias("month"),
-            _rounded(F.col("median")).alias("median_lead_time"),
-            _rounded(F.col("mean")).alias("mean_lead_time"),
+            month_label(F.col("first_day")).alias("month"),
+            rounded(F.col("median")).alias("median_lead_time"),
+            rounded(F.col("mean")).alias("mean_lead_time"),
         )
     )
 
@@ -320,14 +320,14 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date, keys: Keys = No
     totals = agg.filter(F.col("level") == 1).select(
         "scope_type",
         "scope",
-        _rounded(F.col("median")).alias("scope_median"),
+        rounded(F.col("median")).alias("scope_median"),
         F.col("n").alias("scope_pr_count"),
     )
     monthly = agg.filter(F.col("level") == 0).select(
         "scope_type", "scope", "first_day", "median", "mean"
     )
     grid = totals.select(
-        "scope_type", "scope", "scope_median", "scope_pr_count", F.explode(_months_of_range(start, end)).alias("first_day")
+        "scope_type", "scope", "scope_median", "scope_pr_count", F.explode(months_of_range(start, end)).alias("first_day")
     )
     return (
         grid.join(monthly, ["scope_type", "scope", "first_day"], "left")
@@ -335,9 +335,9 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date, keys: Keys = No
         .select(
             "scope_type",
             "scope",
-            _month_label(F.col("first_day")).alias("month"),
-            _rounded(F.col("median")).alias("median_lead_time"),
-            _rounded(F.col("mean")).alias("mean_lead_time"),
+            month_label(F.col("first_day")).alias("month"),
+            rounded(F.col("median")).alias("median_lead_time"),
+            rounded(F.col("mean")).alias("mean_lead_time"),
             "scope_median",
             "scope_pr_count",
         )
@@ -355,7 +355,7 @@ def lead_time_by_story_type(
     stories = store.stories.select(F.col("id").alias("story_id"), "story_type")
     commits = store.pull_requests.select(F.col("id").alias("pr_id"), "earliest_commit_date")
     reached = (
-        _date_filter(_release_projects(store), start, end)
+        date_filter(release_projects(store), start, end)
         .select("release_id", "release_date")
         .join(store.releases_stories.select("release_id", "story_id"), "release_id")
         .join(stories, "story_id")
@@ -381,8 +381,8 @@ def release_cadence(store: Store, start: dt.date, end: dt.date) -> DataFrame:
     """Releases per project and month of the range next to that month's lead time; gaps are 0."""
     month = F.trunc("release_date", "MM").alias("first_day")
     grid = store.projects.select("project_key").distinct()
-    grid = grid.select("project_key", F.explode(_months_of_range(start, end)).alias("first_day"))
-    releases = _date_filter(_release_projects(store), start, end).groupBy("project_key", month)
+    grid = grid.select("project_key", F.explode(months_of_range(start, end)).alias("first_day"))
+    releases = date_filter(release_projects(store), start, end).groupBy("project_key", month)
     pairs = eligible_pairs(store, None, start, end).groupBy("project_key", month)
     figures = pairs.agg(F.count("lead_time").alias("pairs"), F.median("lead_time").alias("median"))
     return (
@@ -390,10 +390,10 @@ def release_cadence(store: Store, start: dt.date, end: dt.date) -> DataFrame:
         .join(figures, ["project_key", "first_day"], "left")
         .select(
             "project_key",
-            _month_label(F.col("first_day")).alias("month"),
+            month_label(F.col("first_day")).alias("month"),
             F.coalesce("releases", F.lit(0)).cast("long").alias("release_count"),
             F.coalesce("pairs", F.lit(0)).cast("long").alias("pull_request_count"),
-            _rounded(F.col("median")).alias("median_lead_time"),
+            rounded(F.col("median")).alias("median_lead_time"),
         )
     )
 

@@ -16,6 +16,7 @@ themselves and runs the first two build stages over the latest of them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,14 +160,16 @@ def stream_pr_details(
     folders: StreamFolders,
     max_files_per_trigger: int | None = None,
     into: tuple[Store, dt.datetime] | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Run the pull-request stream (pull and commits pages) over what has arrived.
 
     With ``into`` = (store, as_of), every micro-batch also upserts the current
     details into the store's pull requests and fetch-failure markers and writes
-    them as a new version (see :func:`merged_store`).
+    them as a new version (see :func:`merged_store`).  Otherwise ``after_batch``
+    gets the number of each batch once its details are in the update log.
     """
-    after = None
+    after = after_batch
     if into is not None:
         store, as_of = into
 
