@@ -9,6 +9,7 @@ and all text beside it and further out that is neither an aside nor mostly links
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby
@@ -86,6 +87,8 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        #: How many elements of each kind are open, so that a stray end tag costs no search.
+        self.open_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -95,26 +98,30 @@ class _TreeBuilder(HTMLParser):
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag, within=INLINE | {"p"})
         words = _aside_words(attrs) if attrs and tag not in TEXTS else set()
-        hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        hidden = any(name == "hidden" for name, _ in attrs)
         never = tag in DROPPED or hidden
         aside = never or bool(words) or tag in FORMS
         element = Element(tag, self.open, aside, aside and not never and COMMENT_WORDS.isdisjoint(words))
         self.open.parts.append(element)
         if tag not in EMPTY:
             self.open = element
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
 
     def _close(self, tag: str, within: set[str] | None = None) -> None:
         """Close the innermost open ``tag``; with ``within``, only through elements of these kinds."""
-        element = self.open
-        while element.parent is not None and element.tag != tag:
+        if not self.open_tags[tag]:
+            return
+        element, closed = self.open, [tag]
+        while element.tag != tag:
             if within is not None and element.tag not in within:
                 return
+            closed.append(element.tag)
             element = element.parent
-        if element.parent is not None:
-            self.open = element.parent
+        self.open_tags.subtract(closed)
+        self.open = element.parent
 
     def handle_data(self, data: str) -> None:
         self.open.parts.append(data)

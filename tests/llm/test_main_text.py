@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from deliverylens.llm.main_text import extract_main_text, main_text
@@ -83,6 +85,21 @@ def test_text_beside_the_longest(html, expected):
     assert main_text(html) == expected
 
 
+def test_text_hidden_from_screen_readers_only_stays():
+    assert main_text(f"<p>E = <span aria-hidden='true'>mc2</span> holds. {TEXT}</p>") == f"E = mc2 holds. {TEXT}"
+
+
+def test_stray_end_tags_take_time_in_proportion():
+    def seconds(size: int) -> float:
+        page = f"<p>{TEXT}</p>" + "<font>" * size + "</p></b>" * size
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    seconds(2000)
+    assert seconds(40_000) < 8 * seconds(10_000) + 0.1
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + TEXT) == TEXT
     assert main_text("<article>" + f"<p>{TEXT}</p>" * 5000) == "\n".join([TEXT] * 5000)
