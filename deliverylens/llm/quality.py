@@ -29,9 +29,8 @@ BUCKETS = 1 << 18
 DIMENSIONS = 16
 GRAMS = (2, 3, 4)
 GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Labelled texts learned from at most, and the characters of each.
+#: Labelled texts learned from at most.
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 20_000
 EPOCHS = 6
 RATE = 0.5
 #: The two vectors for word triples: seen earlier in the text, and new.
@@ -135,7 +134,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> Callabl
     Scores are probabilities of label 1. Texts without words, null ones too, get
     the score of the bias alone. Without any usable labels all scores are 0.5.
     """
-    model = train(labelled_texts(docs, labels, "quality", usable, SAMPLE_ROWS, SAMPLE_CHARS))
+    model = train(labelled_texts(docs, labels, "quality", usable, SAMPLE_ROWS))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -39,24 +39,24 @@ for _language, _words in FREQUENT_WORDS.items():
 
 
 def guess_language(words: list[bytes]) -> str:
-    """The language most of whose frequent words a text has; the first in the alphabet if none or several."""
+    """The language most of whose frequent words a text has, the first in the alphabet if several; empty if it has none."""
     votes = dict.fromkeys(FREQUENT_WORDS, 0)
     for word in _LANGUAGE_OF.keys() & set(words):
         for language in _LANGUAGE_OF[word]:
             votes[language] += 1
-    return max(votes, key=votes.get)
+    return max(votes, key=votes.get) if any(votes.values()) else ""
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int, chars: int) -> list[tuple[bytes, int]]:
-    """Up to ``rows`` texts of up to ``chars`` characters with their labels 0 or 1, for training on the driver.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int) -> list[tuple[bytes, int]]:
+    """Up to ``rows`` whole texts, of any length, with their labels 0 or 1, for training on the driver.
 
     The sample is drawn by a hash of ``doc_id`` from the labels that are ``usable``,
-    so it is the same on every run, and both limits together bound its size.
+    so it is the same on every run.
     """
     chosen = labels.where(usable & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
     chosen = chosen.groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.where(F.char_length("text") <= chars).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
     found = texts.select(F.encode("text", "UTF-8").alias("text"), "label").toLocalIterator()
     return sorted((bytes(row.text), row.label) for row in found)
