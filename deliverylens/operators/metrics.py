@@ -647,17 +647,18 @@ def write_trend_series(trends: DataFrame, folder: str) -> DataFrame:
     """Write one chart series per scope (a Parquet folder per scope type and
     scope) and return what was written.
 
-    Folders are named after copies of the two columns. The names themselves stay
-    inside the files, so an empty one, or one that looks like a number, comes back
-    as it was.
+    Besides naming the folders, both columns stay inside the files, as ``series_type``
+    and ``series``.  So a name that is empty, or looks like a number, comes back as it was.
     """
-    schema = trends.select(*TREND_COLUMNS).schema
     (
         trends.select(*TREND_COLUMNS, F.col("scope_type").alias("series_type"), F.col("scope").alias("series"))
         .repartition("scope_type", "scope")
         .sortWithinPartitions("scope_type", "scope", F.to_date("month", "yyyy-M"))
         .write.mode("errorifexists")
-        .partitionBy("series_type", "series")
+        .partitionBy("scope_type", "scope")
         .parquet(folder)
     )
-    return trends.sparkSession.read.schema(schema).parquet(folder).select(*TREND_COLUMNS)
+    names = {"scope_type": "series_type", "scope": "series"}
+    columns = [F.col(names.get(name, name)).alias(name) for name in TREND_COLUMNS]
+    schema = trends.select(*(F.col(name).alias(names.get(name, name)) for name in TREND_COLUMNS)).schema
+    return trends.sparkSession.read.schema(schema).parquet(folder).select(*columns)
