@@ -1,14 +1,15 @@
 """Removing documents whose texts are the same but for white space.
 
 Texts are compared by the SHA-256 digest of their characters without white space.
-A *history* holds the digests that are known to repeat, each with the row that
-stays. It is cut into shards by digest, and each shard is a minimal perfect hash:
-slot by slot, the full digest, the place of the row that stays and the size of the
-group. Documents are looked up shard by shard; a slot counts only if its digest is
-equal byte by byte. What no slot holds is grouped separately.
-
-Rows of one shard pass by its slots in a stream, and shards that many rows ask for
-are dealt out in several copies, so a text with any number of copies fits.
+A *history* holds every distinct digest of the earlier rows, each with the row that
+stays of them. It is cut into shards by digest, and each shard is a minimal perfect
+hash: slot by slot, the full digest and the place of the row that stays. All rows are
+looked up; a slot counts only if its digest is equal byte by byte. Rows that meet in a
+slot are copies of one text. What no slot holds is new, and is grouped separately.
+
+Rows of one shard pass by its slots in a stream. The few digests that many rows ask for
+have a small perfect hash of their own, which every task gets, so their rows stay where
+they are.
 """
 
 from __future__ import annotations
@@ -27,115 +28,131 @@ from deliverylens.session import fresh_dir
 
 #: Digests in a shard of the history at most, on average.
 SHARD_ROWS = 500_000
-SLOTS = "levels binary, level_sizes array<int>, digests binary, keep_rows binary, keep_ids array<long>, sizes binary"
+#: A digest is frequent if it makes up this share of the earlier rows, so at most 1,000 are.
+FREQUENT = 0.001
+#: The shard number of the frequent digests.
+EVERYWHERE = -1
+SLOTS = "levels binary, level_sizes array<int>, digests binary, places binary"
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", ""), 256))
 
 
-def _best(prefix: str = "") -> Column:
+def _best() -> Column:
     """The row that stays of a group: most characters, then smallest id (null last), then first row."""
     order = F.struct((-F.col("n_points")).alias("fewer"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     return F.min(order).alias("best")
 
 
 def _shard(n_shards: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int").alias("shard")
+    return F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")
 
 
-def history_slots(rows: DataFrame, n_shards: int) -> DataFrame:
-    """The history of all digests that occur more than once in ``rows``: one row of slots per shard."""
+def history_slots(earlier: DataFrame, n_shards: int) -> DataFrame:
+    """The history of all distinct digests in ``earlier``: one row of slots per shard."""
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
-        levels = build(words(b"".join(group["digest"])))
-        slot = SlotFinder(levels)(words(b"".join(group["digest"])))
-        group = group.iloc[np.argsort(slot)]
+        digests = words(b"".join(group["digest"]))
+        levels = build(digests)
+        order = np.argsort(SlotFinder(levels)(digests))
         slots = {
             "shard": group["shard"].iloc[0],
             "levels": np.packbits(np.concatenate(levels)).tobytes(),
             "level_sizes": [len(level) for level in levels],
-            "digests": b"".join(group["digest"]),
-            "keep_rows": group["keep_row"].to_numpy(np.int64).tobytes(),
-            "keep_ids": [None if pd.isna(doc) else int(doc) for doc in group["keep_id"]],
-            "sizes": group["size"].to_numpy(np.int64).tobytes(),
+            "digests": digests[order].tobytes(),
+            "places": group["place"].to_numpy(np.int64)[order].tobytes(),
         }
         return pd.DataFrame([slots])
 
-    groups = rows.groupBy("digest").agg(_best(), F.count("*").alias("size")).where("size > 1")
-    groups = groups.select(
-        _shard(n_shards), "digest", F.col("best.row").alias("keep_row"), F.col("best.doc_id").alias("keep_id"), "size"
-    )
-    return groups.groupBy("shard").applyInPandas(fill, f"shard int, {SLOTS}")
+    known = earlier.groupBy("digest").agg(_best(), F.count("*").alias("size"))
+    frequent = F.col("size") >= F.lit(max(FREQUENT * earlier.count(), 2))
+    shard = F.when(frequent, EVERYWHERE).otherwise(_shard(n_shards)).alias("shard")
+    known = known.select(shard, "digest", F.col("best.row").alias("place"))
+    return known.groupBy("shard").applyInPandas(fill, f"shard int, {SLOTS}")
+
+
+class _Slots:
+    """One shard's slots, read from its row."""
+
+    def __init__(self, row: pa.RecordBatch):
+        sizes = row["level_sizes"][0].as_py()
+        bits = np.unpackbits(np.frombuffer(row["levels"][0].as_py(), np.uint8), count=sum(sizes)).astype(bool)
+        self.find = SlotFinder(np.split(bits, np.cumsum(sizes)[:-1]))
+        self.digests = words(row["digests"][0].as_py())
+        self.places = pa.array(np.frombuffer(row["places"][0].as_py(), np.int64))
+
+
+def _answer(rows: pa.RecordBatch, slots: _Slots | None) -> pa.RecordBatch:
+    """``rows`` with the ``place`` in the slot of each digest; null where no slot holds it."""
+    places = pa.nulls(rows.num_rows, pa.int64())
+    if slots is not None and rows.num_rows:
+        asked = words(b"".join(rows["digest"].to_pylist()))
+        slot = slots.find(asked)
+        slot[(slots.digests[slot] != asked).any(1)] = -1
+        places = slots.places.take(pa.array(slot, mask=slot < 0))
+    return pa.RecordBatch.from_arrays([*rows.columns, places], [*rows.schema.names, "place"])
 
 
 def look_up(rows: DataFrame, slots: DataFrame, n_shards: int) -> DataFrame:
-    """``rows`` with ``keep_row``, ``keep_id`` and ``size`` from the slots; null where no slot holds the digest."""
-    columns = ["row", "doc_id", "n_points", "digest"]
+    """``rows`` with the ``place`` that the history holds for their digests; null for new ones."""
+    columns = rows.columns
+    answer = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema) + ", place long"
+    everywhere = slots.where(F.col("shard") == EVERYWHERE).toArrow().to_batches()
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = next((_Slots(row) for row in everywhere if row.num_rows), None)
+        for batch in batches:
+            yield _answer(batch, table)
+
+    def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, table = None, None
         for batch in batches:
-            key = np.stack([batch["shard"].to_numpy(), batch["copy"].to_numpy()])
-            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
-            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+            shard = batch["shard"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(cuts[:-1], cuts[1:], strict=True):
                 part = batch.slice(first, last - first)
-                if first == last:
+                if not part.num_rows:
                     continue
-                if current != (current := tuple(key[:, first].tolist())):
-                    table = None
+                if current != shard[first]:
+                    current, table = shard[first], None
                 if part["levels"][0].is_valid:
                     table, part = _Slots(part), part.slice(1)
-                if part.num_rows:
-                    yield _answer(part.select(columns), table)
-
-    # Copies of a shard, so that each is asked by about as many rows.
-    asked = rows.groupBy(_shard(n_shards)).agg(F.count("*").alias("asked"))
-    fair = rows.count() // n_shards + 1
-    copies = asked.select("shard", F.ceil(F.col("asked") / F.lit(2 * fair)).cast("int").alias("copies"))
-    empty = [F.lit(None).cast(kind).alias(name) for name, kind in (field.split(" ") for field in SLOTS.split(", "))]
-    asking = rows.select("*", _shard(n_shards)).join(copies, "shard")
-    asking = asking.select("shard", F.pmod(F.hash("row"), "copies").alias("copy"), F.lit(1).alias("place"), *columns, *empty)
-    answering = slots.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    answering = answering.drop("copies").withColumn("place", F.lit(0))
-    both = answering.unionByName(asking, allowMissingColumns=True).repartition("shard", "copy")
-    both = both.sortWithinPartitions("shard", "copy", "place")
-    return both.mapInArrow(
-        search, "row long, doc_id long, n_points long, digest binary, keep_row long, keep_id long, size long"
-    )
-
+                yield _answer(part.select(columns), table)
 
-class _Slots:
-    """One shard's slots, read from its row."""
+    path = fresh_dir(rows.sparkSession, "frequent")
+    rows.mapInArrow(ask_frequent, answer).write.parquet(path)
+    asked = rows.sparkSession.read.parquet(path)
+    rare = asked.where("place is null").select(_shard(n_shards).alias("shard"), F.lit(1).alias("turn"), *columns)
+    shards = slots.where(F.col("shard") != EVERYWHERE).withColumn("turn", F.lit(0))
+    both = shards.unionByName(rare, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", "turn")
+    return asked.where("place is not null").unionByName(both.mapInArrow(ask_shards, answer))
 
-    def __init__(self, row: pa.RecordBatch):
-        sizes = row["level_sizes"][0].as_py()
-        bits = np.unpackbits(np.frombuffer(row["levels"][0].as_py(), np.uint8), count=sum(sizes)).astype(bool)
-        self.find = SlotFinder(np.split(bits, np.cumsum(sizes)[:-1]))
-        self.digests = words(row["digests"][0].as_py())
-        self.keep_rows = np.frombuffer(row["keep_rows"][0].as_py(), np.int64)
-        self.keep_ids = row["keep_ids"][0].values
-        self.sizes = np.frombuffer(row["sizes"][0].as_py(), np.int64)
 
+def _settled(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the row that stays and the number of rows of each ``text``.
 
-def _answer(part: pa.RecordBatch, table: _Slots | None) -> pa.RecordBatch:
-    slot = np.full(part.num_rows, -1)
-    if table is not None:
-        asked = words(b"".join(part["digest"].to_pylist()))
-        slot = table.find(asked)
-        slot[(table.digests[slot] != asked).any(1)] = -1
-    found, none = pa.array(slot, mask=slot < 0), pa.nulls(part.num_rows, pa.int64())
-    columns = (pa.array(table.keep_rows), table.keep_ids, pa.array(table.sizes)) if table else ()
-    taken = [column.take(found) for column in columns] or [none] * 3
-    return pa.RecordBatch.from_arrays([*part.columns, *taken], [*part.schema.names, "keep_row", "keep_id", "size"])
+    Counts are combined before the shuffle. A text with very many rows makes a large
+    partition of the join, which Spark splits as it runs.
+    """
+    groups = rows.groupBy(text).agg(_best(), F.count("*").alias("group_size"))
+    return rows.join(groups, text).select(
+        "row",
+        "doc_id",
+        F.col("best.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row") == F.col("best.row")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
 
 
 def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Group ``docs`` by equal text; one row per document, dropped ones too.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null text
-    counts as empty. Of equal texts the one with most characters stays, then the
-    smallest ``doc_id`` (null last). Of rows that tie in all of this, one stays.
+    ``docs`` needs ``doc_id``, of any type that sorts, and ``text``; other columns are
+    ignored. A null text counts as empty. Of equal texts the one with most characters
+    stays, then the smallest ``doc_id`` (null last). Of rows that tie in all of this, one
+    stays. Every other row, by a hash of its number, counts as earlier and makes the history.
 
     Returns ``row`` (a unique number, that of column ``row`` if named), ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -145,28 +162,19 @@ def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
     number = F.col(row) if row else F.monotonically_increasing_id()
     docs.select(
         number.alias("row"),
-        F.col("doc_id").cast("long"),
+        "doc_id",
         F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_points"),
         _digest(F.col("text")).alias("digest"),
     ).write.parquet(path)
     rows = spark.read.parquet(path)
     n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // SHARD_ROWS + 1)
 
-    answers = fresh_dir(spark, "answers")
-    look_up(rows, history_slots(rows, n_shards), n_shards).write.parquet(answers)
+    slots, answers = fresh_dir(spark, "history"), fresh_dir(spark, "answers")
+    history_slots(rows.where(F.pmod(F.xxhash64("row"), F.lit(2)) == 0), n_shards).write.parquet(slots)
+    look_up(rows, spark.read.parquet(slots), n_shards).write.parquet(answers)
     looked = spark.read.parquet(answers)
-    new = looked.where("size is null").select("row", "doc_id", "n_points", "digest")
-    groups = new.groupBy("digest").agg(_best(), F.count("*").alias("size"))
-    new = new.join(groups, "digest").withColumns({"keep_row": F.col("best.row"), "keep_id": F.col("best.doc_id")})
-    every = looked.where("size is not null").select("row", "doc_id", "digest", "keep_row", "keep_id", "size")
-    return every.unionByName(new.select(*every.columns)).select(
-        "row",
-        "doc_id",
-        "keep_id",
-        F.col("size").alias("group_size"),
-        (F.col("row") == F.col("keep_row")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+    known, new = looked.where("place is not null"), looked.where("place is null")
+    return _settled(known, "place").unionByName(_settled(new, "digest"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 
 from deliverylens.llm import perfect_hash, simhash
 from deliverylens.llm.components import connected_components
-from deliverylens.llm.exact_dedup import drop_exact_copies, exact_groups
+from deliverylens.llm.exact_dedup import drop_exact_copies, exact_groups, history_slots, look_up
 from deliverylens.llm.simhash import drop_near_copies, near_groups, near_links
 from tests.llm.odd_rows import ROWS, no_documents, odd_documents
 
@@ -63,6 +63,22 @@ def test_many_copies_of_one_text(spark):
     assert found.where("keep_id = 0 and group_size = 1000").count() == 1000
 
 
+def test_lookup_finds_the_digests_of_earlier_rows_only(spark):
+    rows = spark.range(4000).selectExpr(
+        "id as row", "cast(id as string) as doc_id", "id % 7 as n_points", "unhex(sha2(string(if(id % 3 = 0, -1, id % 1500)), 256)) as digest"
+    )
+    earlier = rows.where("row < 1000")
+    known = {}
+    for row in sorted(earlier.collect(), key=lambda row: (-row.n_points, row.doc_id)):
+        known.setdefault(bytes(row.digest), row.row)
+    slots = history_slots(earlier, 5).cache()
+    assert slots.where("shard = -1").count() == 1
+    found = look_up(rows, slots, 5).collect()
+    assert len(found) == 4000 and {type(row.doc_id) for row in found} == {str}
+    assert all(row.place == known.get(bytes(row.digest)) for row in found)
+    assert {row.place is None for row in found} == {True, False}
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
