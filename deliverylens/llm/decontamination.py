@@ -2,8 +2,9 @@
 
 Documents are taken in shards of some megabytes. Each shard gets a suffix array: the
 places of its words, sorted by the words that follow. Every suffix of every test
-item is found in it by binary search. Hits in a row are joined, which gives the
-longest verbatim matches and where they are. A document never leaves its task.
+item is found in it by binary search, apart from places where the words before (or
+after) are the same, too. What is left are the two ends of each longest verbatim match,
+so words that repeat make no more work than matches. A document never leaves its task.
 
 A place is left out of the array only if fewer words of the test set follow in a row
 than the shortest match has, so nothing that could match is missing.
@@ -39,6 +40,10 @@ RESULT_DDL = (
 )
 
 
+#: Stands for the word before an item's first and after its last; no text has it.
+NO_WORD = 0xFFFFFFFF
+
+
 def _keys(numbers: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` word numbers from each place on, as byte strings that sort like them."""
     padded = np.concatenate([numbers, np.zeros(width, numbers.dtype)])
@@ -55,6 +60,8 @@ class TestItems:
     item: np.ndarray  # of each suffix: its item,
     place: np.ndarray  # the word it starts with,
     length: np.ndarray  # the words that must match,
+    before: np.ndarray  # the word before them,
+    after: np.ndarray  # the word after them,
     low: np.ndarray  # and the range of keys that start with them
     high: np.ndarray
     window: int
@@ -78,7 +85,37 @@ def prepare_items(items: list[tuple[str, bytes]], window: int = WINDOW) -> TestI
     rows = keys.view(">u4").reshape(-1, window)
     beyond = np.arange(window) >= length[:, None]
     low, high = (np.where(beyond, end, rows).astype(">u4").view(keys.dtype).ravel() for end in (0, 0xFFFFFFFF))
-    return TestItems(numbers, [name for name, _ in split], item, place, length, low, high, window)
+    first, last = place == 0, place + length == lengths[item]
+    before = np.where(first, NO_WORD, flat[starts[item] + place - 1]) if len(flat) else place
+    after = np.where(last, NO_WORD, flat[np.minimum(starts[item] + place + length, len(flat) - 1)]) if len(flat) else place
+    return TestItems(numbers, [name for name, _ in split], item, place, length, before, after, low, high, window)
+
+
+def _ends(items: TestItems, keys: np.ndarray, places: np.ndarray, beside: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where suffixes occur in a text with another word ``beside`` them than their ``own``.
+
+    Returns rows of suffix and place, ordered by item, distance from it and place.
+    """
+
+    def with_word(keys: np.ndarray, word: np.ndarray) -> np.ndarray:
+        both = np.empty((len(keys), items.window + 1), ">u4")
+        both[:, :-1], both[:, -1] = keys.view(">u4").reshape(-1, items.window), word
+        return both.view(f"S{4 * items.window + 4}").ravel()
+
+    sorted_keys = with_word(keys, beside)
+    order = np.argsort(sorted_keys, kind="stable")
+    sorted_keys, places = sorted_keys[order], places[order]
+    # The two ranges to each side of the places that go on with the suffix's own word.
+    first = np.searchsorted(sorted_keys, with_word(items.low, 0), "left")
+    last = np.searchsorted(sorted_keys, with_word(items.high, NO_WORD), "right")
+    same = [np.searchsorted(sorted_keys, with_word(items.low, own), side) for side in ("left", "right")]
+    whole = own == NO_WORD
+    begin = np.concatenate([first, np.where(whole, last, same[1])])
+    size = np.concatenate([np.where(whole, last, same[0]), last]) - begin
+    suffix = np.repeat(np.tile(np.arange(len(first)), 2), size)
+    at = places[np.arange(len(suffix)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)]
+    order = np.lexsort((at, at - items.place[suffix], items.item[suffix]))
+    return np.stack([suffix[order], at[order]])
 
 
 def find_matches(items: TestItems, texts: list[bytes | None]) -> list[dict]:
@@ -97,23 +134,11 @@ def find_matches(items: TestItems, texts: list[bytes | None]) -> list[dict]:
     if not len(places):
         return out
     keys = _keys(flat, places, items.window)
-    order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order]
-
-    first, last = np.searchsorted(keys, items.low, "left"), np.searchsorted(keys, items.high, "right")
-    found = last - first
-    suffix = np.repeat(np.arange(len(found)), found)
-    at = places[np.arange(len(suffix)) - np.repeat(np.cumsum(found) - found, found) + first[suffix]]
-    item, place, length = items.item[suffix], items.place[suffix], items.length[suffix]
-
-    # Hits one word after another, in both the item and the text, are one match.
-    order = np.lexsort((at, at - place, item))
-    item, place, at, length = item[order], place[order], at[order], length[order]
-    new = np.ones(len(at), bool)
-    new[1:] = (item[1:] != item[:-1]) | (np.diff(at - place) != 0) | (np.diff(at) != 1)
-    begin = np.flatnonzero(new)
-    size = np.diff(np.append(begin, len(at))) - 1 + length[begin]
-    item, place, at = item[begin], place[begin], at[begin]
+    (suffix, at), (end_suffix, end) = (
+        _ends(items, keys, places, flat[places - 1], items.before),
+        _ends(items, keys, places, flat[np.minimum(places + items.window, len(flat) - 1)], items.after),
+    )
+    item, place, size = items.item[suffix], items.place[suffix], end - at + items.length[end_suffix]
 
     edges = np.zeros(len(flat) + 1, np.int64)
     np.add.at(edges, at, 1)

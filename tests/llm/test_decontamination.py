@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_longest_match_and_its_place():
     assert row["matches"] == [{"item_id": "7", "item_word": 1, "doc_word": 1, "n_words": 4}]
 
 
+def test_repeated_words_take_little_memory():
+    prepared = prepare_items([("7", b"ha " * 1000)])
+    tracemalloc.start()
+    row = find_matches(prepared, [b"ha " * 60_000])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (row["n_words"], row["n_hit"]) == (60_000, 60_000)
+    assert max(match["n_words"] for match in row["matches"]) == 1000
+    assert peak < 100_000_000
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(1, STORY), (1, STORY), (2, None), (3, " ... "), (None, "word")], "item_id long, text string")
     docs = odd_documents(spark)
