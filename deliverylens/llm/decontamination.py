@@ -29,8 +29,9 @@ from deliverylens.llm.words import split_words
 WINDOW = 10
 #: Bytes of text in a shard.
 SHARD_BYTES = 4_000_000
-#: Bytes of test items that a worker looks for at once; larger test sets are cut into parts.
-MAX_ITEM_BYTES = 64_000_000
+#: Bytes of test items that a worker looks for at once, about 20 times as many when laid
+#: out; larger test sets, and larger items, are cut into parts.
+MAX_ITEM_BYTES = 8_000_000
 
 MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("n_words", pa.int64())])
 RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("matches", pa.list_(MATCH))])
@@ -57,6 +58,7 @@ class TestItems:
 
     numbers: dict[bytes, int]  # of the items' words, from 1
     ids: list[str]
+    skipped: list[int]  # words of each item that stand in other parts before this one
     item: np.ndarray  # of each suffix: its item,
     place: np.ndarray  # the word it starts with,
     length: np.ndarray  # the words that must match,
@@ -67,20 +69,20 @@ class TestItems:
     window: int
 
 
-def prepare_items(items: list[tuple[str, bytes]], window: int = WINDOW) -> TestItems:
-    """Number the words of (id, text in UTF-8) and lay out the suffixes."""
-    split = [(name, words) for name, text in items if (words := split_words(text))]
+def prepare_items(items: list[tuple[str, bytes, int]], window: int = WINDOW) -> TestItems:
+    """Number the words of (id, text in UTF-8, words left out before it) and lay out the suffixes."""
+    split = [(name, words, skipped) for name, text, skipped in items if (words := split_words(text))]
     numbers: dict[bytes, int] = {}
-    for _, words in split:
+    for _, words, _ in split:
         for word in words:
             numbers.setdefault(word, len(numbers) + 1)
-    lengths = np.array([len(words) for _, words in split], np.int64)
+    lengths = np.array([len(words) for _, words, _ in split], np.int64)
     starts = np.cumsum(lengths) - lengths
     suffixes = np.maximum(lengths - window, 0) + 1
     item = np.repeat(np.arange(len(split)), suffixes)
     place = np.arange(len(item)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
     length = np.minimum(lengths, window)[item]
-    flat = np.array([numbers[word] for _, words in split for word in words], np.int64)
+    flat = np.array([numbers[word] for _, words, _ in split for word in words], np.int64)
     keys = _keys(flat, starts[item] + place, window)
     rows = keys.view(">u4").reshape(-1, window)
     beyond = np.arange(window) >= length[:, None]
@@ -88,7 +90,8 @@ def prepare_items(items: list[tuple[str, bytes]], window: int = WINDOW) -> TestI
     first, last = place == 0, place + length == lengths[item]
     before = np.where(first, NO_WORD, flat[starts[item] + place - 1]) if len(flat) else place
     after = np.where(last, NO_WORD, flat[np.minimum(starts[item] + place + length, len(flat) - 1)]) if len(flat) else place
-    return TestItems(numbers, [name for name, _ in split], item, place, length, before, after, low, high, window)
+    ids, skipped = [name for name, _, _ in split], [skipped for _, _, skipped in split]
+    return TestItems(numbers, ids, skipped, item, place, length, before, after, low, high, window)
 
 
 def _ends(items: TestItems, keys: np.ndarray, places: np.ndarray, beside: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -148,7 +151,7 @@ def find_matches(items: TestItems, texts: list[bytes | None]) -> list[dict]:
     for number in np.unique(doc).tolist():
         out[number]["n_hit"] = int(hit[number])
     for number, which, word, where, words in zip(*map(np.ndarray.tolist, (doc, item, place, at - starts[doc], size)), strict=True):
-        match = {"item_id": items.ids[which], "item_word": word, "doc_word": where, "n_words": words}
+        match = {"item_id": items.ids[which], "item_word": items.skipped[which] + word, "doc_word": where, "n_words": words}
         out[number]["matches"].append(match)
     return out
 
@@ -168,18 +171,36 @@ class StoredItems:
         return pickle.load(self.file)
 
 
-def _item_parts(items: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-    """The ids and texts of all items, in parts of up to ``MAX_ITEM_BYTES``."""
+def _pieces(text: bytes, window: int) -> Iterator[tuple[bytes, int]]:
+    """A text in pieces of up to ``MAX_ITEM_BYTES``, each with the number of words before it.
+
+    Pieces share ``window - 1`` words, so each window is whole in one of them.
+    """
+    if len(text) <= MAX_ITEM_BYTES:
+        yield text, 0
+        return
+    words = split_words(text)
+    first = held = 0
+    for end, word in enumerate(words, 1):
+        held += len(word) + 1
+        if held > MAX_ITEM_BYTES and end - first > window:
+            yield b" ".join(words[first:end]), first
+            first = end - window + 1
+            held = sum(len(word) + 1 for word in words[first:end])
+    if first == 0 or len(words) - first >= window:
+        yield b" ".join(words[first:]), first
+
+
+def _item_parts(items: DataFrame, window: int) -> Iterator[list[tuple[str, bytes, int]]]:
+    """The ids and texts of all items, in parts of about ``MAX_ITEM_BYTES``."""
     part, held = [], 0
     for name, text in items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.encode("text", "UTF-8")).toLocalIterator():
-        size = len(text or b"") + 64
-        if size > MAX_ITEM_BYTES:
-            raise ValueError(f"test item {name!r} has {size} bytes; give it in parts of {MAX_ITEM_BYTES}")
-        if held + size > MAX_ITEM_BYTES:
-            yield part
-            part, held = [], 0
-        part.append((name, bytes(text or b"")))
-        held += size
+        for piece, skipped in _pieces(bytes(text or b""), window):
+            if part and held + len(piece) + 64 > MAX_ITEM_BYTES:
+                yield part
+                part, held = [], 0
+            part.append((name, piece, skipped))
+            held += len(piece) + 64
     yield part
 
 
@@ -199,9 +220,22 @@ def _find_part(items: TestItems | StoredItems, shards: list[pa.Array]) -> list[d
 
 
 def _merge(found: tuple[dict, ...]) -> dict:
-    """What the parts of the test items found in one text; a word inside several matches counts once."""
-    matches = [match for each in found for match in each["matches"]]
-    matches.sort(key=lambda match: (match["item_id"], match["doc_word"] - match["item_word"], match["doc_word"]))
+    """What the parts of the test items found in one text; a word inside several matches counts once.
+
+    A match that goes on from one piece of an item into the next is joined.
+    """
+
+    def distance(match: dict) -> tuple[str, int]:
+        return match["item_id"], match["doc_word"] - match["item_word"]
+
+    every = [match for each in found for match in each["matches"]]
+    matches = []
+    for match in sorted(every, key=lambda match: (*distance(match), match["doc_word"])):
+        before = matches[-1] if matches else None
+        if before and distance(before) == distance(match) and match["doc_word"] < before["doc_word"] + before["n_words"]:
+            before["n_words"] = max(before["n_words"], match["doc_word"] + match["n_words"] - before["doc_word"])
+        else:
+            matches.append(match)
     n_hit = end = 0
     for first, size in sorted((match["doc_word"], match["n_words"]) for match in matches):
         n_hit += max(first + size - max(first, end), 0)
@@ -217,12 +251,11 @@ def match_finder(items: DataFrame, window: int = WINDOW) -> Callable[[Column], C
     item without words matches nothing; one without an id is reported as "".
 
     Up to ``MAX_ITEM_BYTES`` of items go to every worker as they are. More are cut into
-    parts, which a worker loads one after the other for each batch of texts. A single
-    item above that size is refused.
+    parts, which a worker loads one after the other for each batch of texts.
     """
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     shared = []
-    for rows in _item_parts(items):
+    for rows in _item_parts(items, window):
         prepared = prepare_items(sorted(rows), window)
         shared.append(items.sparkSession.sparkContext.broadcast(prepared if size <= MAX_ITEM_BYTES else StoredItems(prepared)))
 

@@ -41,7 +41,7 @@ def test_hits_are_those_of_all_windows(seed):
 
     items = [(str(number), invent(12)) for number in range(6)] + [("0", "b b b")]
     texts = [invent(60) for _ in range(8)] + [None, "", "a"]
-    prepared = prepare_items([(name, text.encode()) for name, text in items], window=4)
+    prepared = prepare_items([(name, text.encode(), 0) for name, text in items], window=4)
     found = find_matches(prepared, [None if text is None else text.encode() for text in texts])
     for text, row in zip(texts, found, strict=True):
         names = {match["item_id"] for match in row["matches"]}
@@ -53,13 +53,13 @@ def test_hits_are_those_of_all_windows(seed):
 
 
 def test_longest_match_and_its_place():
-    prepared = prepare_items([("7", b"one two three four five six")], window=3)
+    prepared = prepare_items([("7", b"one two three four five six", 0)], window=3)
     row = find_matches(prepared, [b"zero two three four five nine"])[0]
     assert row["matches"] == [{"item_id": "7", "item_word": 1, "doc_word": 1, "n_words": 4}]
 
 
 def test_repeated_words_take_little_memory():
-    prepared = prepare_items([("7", b"ha " * 1000)])
+    prepared = prepare_items([("7", b"ha " * 1000, 0)])
     tracemalloc.start()
     row = find_matches(prepared, [b"ha " * 60_000])[0]
     peak = tracemalloc.get_traced_memory()[1]
@@ -92,11 +92,19 @@ def test_large_test_sets_are_taken_in_parts(spark, monkeypatch):
 
     whole = found()
     monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 200)
-    assert len(list(decontamination._item_parts(items))) > 2
+    assert len(list(decontamination._item_parts(items, 10))) > 2
     assert found() == whole and any("n_hit=1" in row for row in whole)
 
 
-def test_large_test_sets_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 100)
-    with pytest.raises(ValueError, match="in parts"):
-        match_finder(spark.createDataFrame([(1, STORY * 2)], "item_id long, text string"))
+def test_a_large_item_is_found_in_pieces(spark, monkeypatch):
+    text = " ".join(f"word{number}" for number in range(200))
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    docs = spark.createDataFrame([("start " + text + " end",), (text[400:900],), ("word7 word8",)], "text string")
+
+    def found():
+        return [row.found for row in docs.select(match_finder(items)(F.col("text")).alias("found")).collect()]
+
+    whole = found()
+    assert [row.n_hit for row in whole][::2] == [200, 0] and len(whole[1].matches) == 1
+    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 300)
+    assert found() == whole
