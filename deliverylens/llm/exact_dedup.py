@@ -129,14 +129,16 @@ def look_up(rows: DataFrame, slots: DataFrame, n_shards: int) -> DataFrame:
     return asked.where("place is not null").unionByName(both.mapInArrow(ask_shards, answer))
 
 
-def _settled(rows: DataFrame, text: str) -> DataFrame:
+def _settled(rows: DataFrame, text: str, n_rows: int) -> DataFrame:
     """``rows`` with the row that stays and the number of rows of each ``text``.
 
-    Counts are combined before the shuffle. A text with very many rows makes a large
-    partition of the join, which Spark splits as it runs.
+    Counts are combined before the shuffle. What is known of frequent texts, 1,000 at
+    most, goes to all tasks, so their rows stay where they are.
     """
     groups = rows.groupBy(text).agg(_best(), F.count("*").alias("group_size"))
-    return rows.join(groups, text).select(
+    frequent = F.broadcast(groups.where(F.col("group_size") >= F.lit(max(FREQUENT * n_rows, 2))))
+    rare = rows.join(frequent.select(text), text, "left_anti").join(groups, text)
+    return rows.join(frequent, text).unionByName(rare).select(
         "row",
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
@@ -167,14 +169,15 @@ def exact_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
         _digest(F.col("text")).alias("digest"),
     ).write.parquet(path)
     rows = spark.read.parquet(path)
-    n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // SHARD_ROWS + 1)
+    n_rows = rows.count()
+    n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // SHARD_ROWS + 1)
 
     slots, answers = fresh_dir(spark, "history"), fresh_dir(spark, "answers")
     history_slots(rows.where(F.pmod(F.xxhash64("row"), F.lit(2)) == 0), n_shards).write.parquet(slots)
     look_up(rows, spark.read.parquet(slots), n_shards).write.parquet(answers)
     looked = spark.read.parquet(answers)
     known, new = looked.where("place is not null"), looked.where("place is null")
-    return _settled(known, "place").unionByName(_settled(new, "digest"))
+    return _settled(known, "place", n_rows).unionByName(_settled(new, "digest", n_rows))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
