@@ -30,7 +30,7 @@ from deliverylens.operators import export as _export
 from deliverylens.operators import extract as _extract
 from deliverylens.operators import integrity
 from deliverylens.operators import load as _load
-from deliverylens.operators import differences, flow, metrics, periods, refetch, reports
+from deliverylens.operators import differences, flow, metrics, periods, refetch, reports, trends
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
 from deliverylens.plans.lineage import cut
@@ -766,6 +766,14 @@ def referential_integrity_check(spark: SparkSession, store_dir: str) -> DataFram
     return integrity.referential_integrity_check(store, fresh_dir(spark, "orphans"))
 
 
+def anomaly_trends(
+    spark: SparkSession, store_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Rows of each anomaly report at every month's end, by default over the whole history."""
+    store = _open(spark, store_dir)
+    return trends.anomaly_trends(store, *_span(store, start, end))
+
+
 def export_outlier_reports(spark: SparkSession, store_dir: str) -> DataFrame:
     """Run the twelve reports as of the store's last load and write the non-empty
     ones as CSV under a new folder of the shared folder."""

@@ -41,7 +41,8 @@ OLD_COMMIT_DAYS = 5
 COMPLEXITY_THRESHOLD = 29
 
 
-def _releases_since(store: Store, first_day: dt.date | None) -> DataFrame:
+def releases_since(store: Store, first_day: dt.date | None) -> DataFrame:
+    """Releases on or after a day, or all of them."""
     releases = store.releases.select(
         F.col("id").alias("release_id"),
         "release_internal_id",
@@ -54,7 +55,8 @@ def _releases_since(store: Store, first_day: dt.date | None) -> DataFrame:
     return releases
 
 
-def _with_project(releases: DataFrame, store: Store) -> DataFrame:
+def with_project(releases: DataFrame, store: Store) -> DataFrame:
+    """``releases`` of existing projects, with the project's columns."""
     projects = store.projects.select(
         F.col("id").alias("project_id"), "project_key", "project_title", "project_type"
     )
@@ -72,14 +74,14 @@ def _stories(store: Store) -> DataFrame:
     )
 
 
-def _release_stories(store: Store, releases: DataFrame) -> DataFrame:
+def release_stories(store: Store, releases: DataFrame) -> DataFrame:
     """(release, story) links with both sides existing."""
     return releases.join(store.releases_stories.select("release_id", "story_id"), "release_id").join(
         _stories(store), "story_id"
     )
 
 
-def _paths(store: Store, releases: DataFrame) -> DataFrame:
+def paths(store: Store, releases: DataFrame) -> DataFrame:
     """(release, story, pull request) rows, all sides existing, repeats kept."""
     prs = store.pull_requests.select(
         F.col("id").alias("pr_id"),
@@ -94,14 +96,14 @@ def _paths(store: Store, releases: DataFrame) -> DataFrame:
         "earliest_commit_date",
     )
     return (
-        _release_stories(store, releases)
+        release_stories(store, releases)
         .join(store.stories_pull_requests.select("story_id", "pr_id"), "story_id")
         .join(prs, "pr_id")
         .withColumn("pr_url", pr_url(F.col("pr_owner"), F.col("pr_repository"), F.col("pr_number")))
     )
 
 
-def _without_pull_requests(stories: DataFrame, store: Store) -> DataFrame:
+def without_pull_requests(stories: DataFrame, store: Store) -> DataFrame:
     """Those of ``stories`` (``story_id``) with no pull request link, or with a link to a missing one.
 
     Links are cut down to these stories first, so a report over a few weeks doesn't
@@ -119,7 +121,7 @@ def projects_without_releases(
     store: Store, as_of: dt.datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Projects with no release on or after the date-window start (or none at all)."""
-    recent = _releases_since(store, date_window_start(as_of, lookback_days)).select(
+    recent = releases_since(store, date_window_start(as_of, lookback_days)).select(
         F.col("project_id").alias("id")
     )
     return (
@@ -133,10 +135,10 @@ def zero_or_negative_lead_times(
     store: Store, as_of: dt.datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Recent paths whose first commit is on or after the release day."""
-    releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    releases = with_project(releases_since(store, instant_window_start(as_of, lookback_days)), store)
     lead = F.datediff("release_date", "earliest_commit_date")
     return (
-        _paths(store, releases)
+        paths(store, releases)
         .filter(F.col("earliest_commit_date") >= F.col("release_date"))
         .withColumn("lead_time", lead.cast("long"))
         .orderBy("lead_time", "earliest_commit_date")
@@ -164,7 +166,7 @@ def releases_with_open_pull_requests(
     """Recent paths whose pull request closed on or after the release day, or
     never (stubs included).  Distinct rows, ordered by release day and then by
     the pull request's natural key, which is not among the outputs."""
-    releases = _releases_since(store, instant_window_start(as_of, lookback_days))
+    releases = releases_since(store, instant_window_start(as_of, lookback_days))
     outputs = [
         "story_key",
         "story_title",
@@ -175,7 +177,7 @@ def releases_with_open_pull_requests(
         "pr_close",
     ]
     return (
-        _paths(store, releases)
+        paths(store, releases)
         .filter(F.col("pr_close").isNull() | (F.col("pr_close") >= F.col("release_date")))
         .withColumn("days_open", F.datediff("pr_close", "release_date").cast("long"))
         .groupBy(*outputs)
@@ -193,11 +195,11 @@ def releases_with_open_stories(
 ) -> DataFrame:
     """Recent (release, story) links where the story was resolved more than
     ``grace_days`` after the release.  Unresolved stories are never listed."""
-    releases = _releases_since(store, instant_window_start(as_of, lookback_days))
+    releases = releases_since(store, instant_window_start(as_of, lookback_days))
     resolved_day = utc_date(instant(F.col("story_resolved")))
     late = F.datediff(F.col("story_resolved_day"), F.col("release_date"))
     return (
-        _release_stories(store, releases)
+        release_stories(store, releases)
         .withColumn("story_resolved_day", resolved_day)
         .filter(late > grace_days)
         .orderBy("release_date", "story_key")
@@ -216,10 +218,10 @@ def releases_modified_after_release_date(
     store: Store, as_of: dt.datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Recent (release, story) links whose story was created after the release day."""
-    releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    releases = with_project(releases_since(store, instant_window_start(as_of, lookback_days)), store)
     after = F.datediff(F.col("story_created_day"), F.col("release_date")).cast("long")
     return (
-        _release_stories(store, releases)
+        release_stories(store, releases)
         .withColumn("story_created_day", utc_date(instant(F.col("story_created"))))
         .filter(F.col("story_created_day") > F.col("release_date"))
         .withColumn("days_after_release", after)
@@ -244,7 +246,7 @@ def releases_with_shared_stories(
     """Stories whose recent releases fall on more than one day, with all their
     releases, however old."""
     links = store.releases_stories.select("release_id", "story_id")
-    recent = _releases_since(store, date_window_start(as_of, lookback_days)).select(
+    recent = releases_since(store, date_window_start(as_of, lookback_days)).select(
         "release_id", "release_date"
     )
     shared = (
@@ -254,9 +256,9 @@ def releases_with_shared_stories(
         .filter(F.col("days") > 1)
         .select("story_id")
     )
-    releases = _releases_since(store, None)
+    releases = releases_since(store, None)
     return (
-        _release_stories(store, releases)
+        release_stories(store, releases)
         .join(shared, "story_id", "left_semi")
         .orderBy("story_key", "release_date")
         .select("story_key", "story_title", "release_internal_id", "release_title", "release_date")
@@ -270,9 +272,9 @@ def pull_requests_with_old_commits(
     min_days: int = OLD_COMMIT_DAYS,
 ) -> DataFrame:
     """Recent paths whose pull request was opened more than ``min_days`` after its first commit."""
-    releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    releases = with_project(releases_since(store, instant_window_start(as_of, lookback_days)), store)
     return (
-        _paths(store, releases)
+        paths(store, releases)
         .withColumn("days_between", F.datediff("pr_open", "earliest_commit_date").cast("long"))
         .filter(F.col("days_between") > min_days)
         .orderBy(F.col("days_between").desc(), "project_key", "story_key")
@@ -292,10 +294,10 @@ def pull_requests_in_multiple_stories(
     store: Store, as_of: dt.datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Pull requests that recent releases reached through two or more stories."""
-    releases = _releases_since(store, instant_window_start(as_of, lookback_days))
+    releases = releases_since(store, instant_window_start(as_of, lookback_days))
     pr_cols = ["pr_owner", "pr_repository", "pr_number", "pr_title", "pr_open", "pr_url"]
     return (
-        _paths(store, releases)
+        paths(store, releases)
         .groupBy("pr_id", *pr_cols)
         .agg(F.countDistinct("story_key").alias("story_count"))
         .filter(F.col("story_count") >= 2)
@@ -317,9 +319,9 @@ def pull_requests_with_high_complexity(
     threshold: int = COMPLEXITY_THRESHOLD,
 ) -> DataFrame:
     """Recent paths whose pull request scores above ``threshold``."""
-    releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    releases = with_project(releases_since(store, instant_window_start(as_of, lookback_days)), store)
     return (
-        _paths(store, releases)
+        paths(store, releases)
         .withColumn("complexity_score", complexity_score(F.col("commit_count"), F.col("changed_files_count")))
         .filter(F.col("complexity_score") > threshold)
         .orderBy(F.col("complexity_score").desc())
@@ -340,10 +342,10 @@ def stories_missing_pull_requests(
 ) -> DataFrame:
     """Stories of recent releases (of existing projects) with no pull request
     behind them; no-link markers are not consulted."""
-    releases = _with_project(_releases_since(store, instant_window_start(as_of, lookback_days)), store)
-    stories = _release_stories(store, releases)
+    releases = with_project(releases_since(store, instant_window_start(as_of, lookback_days)), store)
+    stories = release_stories(store, releases)
     return (
-        stories.join(_without_pull_requests(stories, store), "story_id", "left_semi")
+        stories.join(without_pull_requests(stories, store), "story_id", "left_semi")
         .select(
             F.col("story_id"),
             "project_key",
@@ -375,11 +377,11 @@ def counts_of_stories_without_pull_requests(
     project_stories = (
         store.releases_stories.select("release_id", "story_id")
         .join(resolved.select("story_id"), "story_id", "left_semi")
-        .join(_with_project(_releases_since(store, None), store), "release_id")
+        .join(with_project(releases_since(store, None), store), "release_id")
         .select("project_id", "project_key", "project_title", "story_id")
         .distinct()
     )
-    flags = _without_pull_requests(resolved, store).withColumn("missing", F.lit(1))
+    flags = without_pull_requests(resolved, store).withColumn("missing", F.lit(1))
     counts = (
         project_stories.join(resolved, "story_id")
         .join(flags, "story_id", "left")
