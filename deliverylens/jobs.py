@@ -33,6 +33,7 @@ from deliverylens.operators import load as _load
 from deliverylens.operators import differences, flow, metrics, periods, refetch, reports, trends
 from deliverylens.operators import responses as _responses
 from deliverylens.plans import build as _build
+from deliverylens.plans import refresh as _refresh
 from deliverylens.plans.lineage import cut
 from deliverylens.sources.capture import capture_path, latest_statuses, read_capture
 from deliverylens.sources.capture import latest_responses as _latest
@@ -654,6 +655,22 @@ def successive_store_loads(
     return _build.successive_store_loads(spark, store_dir, raw, build_dir or fresh_dir(spark, "loads"), load_times)
 
 
+def refresh_store(
+    spark: SparkSession,
+    store_dir: str,
+    build_dir: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """Correct stored values and add late rows that loads never look at again; changes per table.
+
+    The refreshed store goes to a new folder, or continues in ``build_dir``.
+    """
+    raw, root = _raw(spark, store_dir), build_dir or fresh_dir(spark, "refresh")
+    return _refresh.refresh_store(spark, store_dir, raw, root, start=start, end=end, as_of=as_of)
+
+
 def load_and_report(
     spark: SparkSession,
     store_dir: str,

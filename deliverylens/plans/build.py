@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,9 @@ from deliverylens.sources.store import (
 
 STAGES = ("projects-and-releases", "release-stories", "story-links", "pr-details")
 
+# A refresh runs two more stages, before and after those of a build.
+STAGE_ORDER = ("corrections", *STAGES, "late-rows")
+
 
 @dataclass(frozen=True)
 class BuildRange:
@@ -106,14 +110,18 @@ def build_release_stories(store: Store, latest: DataFrame, rng: BuildRange) -> S
     completeness = release_capture_completeness(
         latest.join(pending.withColumnRenamed("release_internal_id", "request_key"), "request_key", "left_semi")
     )
+    batch = complete_story_batch(latest, completeness)
+    store = load.link_release_stories(load.load_stories(store, batch, rng.as_of), batch)
+    return load.mark_empty_releases(store, batch, completeness, rng.as_of)
+
+
+def complete_story_batch(latest: DataFrame, completeness: DataFrame) -> DataFrame:
+    """The stories of releases whose issue pages were captured to the end, checkpointed."""
     complete = completeness.filter(F.col("complete")).select("release_internal_id")
     rows = extract.with_story_times(extract.story_rows(latest)).join(
         complete, "release_internal_id", "left_semi"
     )
-    batch = cut(load.story_batch(rows))
-    store = load.load_stories(store, batch, rng.as_of)
-    store = load.link_release_stories(store, batch)
-    return load.mark_empty_releases(store, batch, completeness, rng.as_of)
+    return cut(load.story_batch(rows))
 
 
 def build_story_links(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
@@ -122,6 +130,11 @@ def build_story_links(store: Store, latest: DataFrame, rng: BuildRange) -> Store
         F.col("story_internal_id").alias("request_key")
     )
     lookups = latest.filter(F.col("endpoint") == "dev_status").join(pending, "request_key", "left_semi")
+    return store_lookups(store, lookups, rng)
+
+
+def store_lookups(store: Store, lookups: DataFrame, rng: BuildRange) -> Store:
+    """Store what development-status lookups found: links and stubs, or no-link markers."""
     links = cut(extract.extract_story_links(extract.choose_link_responses(lookups)))
     store = load.load_story_links(store, links, rng.as_of)
     return load.mark_unlinked_stories(store, links, rng.as_of)
@@ -140,7 +153,9 @@ def build_pr_details(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
     return load.apply_pr_details(store, details, not_found, rng.as_of)
 
 
-_STAGE_FUNCTIONS = {
+StageFunction = Callable[[Store, DataFrame, BuildRange], Store]
+
+BUILD_STAGES: Mapping[str, StageFunction] = {
     "projects-and-releases": build_projects_and_releases,
     "release-stories": build_release_stories,
     "story-links": build_story_links,
@@ -166,7 +181,7 @@ def materialized_capture(spark: SparkSession, latest: DataFrame, build_root: str
 
 
 def _stage_name(build_root: str, stage: str) -> str:
-    return f"{build_root.rstrip('/')}/{STAGES.index(stage) + 1}-{stage}"
+    return f"{build_root.rstrip('/')}/{STAGE_ORDER.index(stage)}-{stage}"
 
 
 # Name of the small table, inside a stage folder, that says where each of the
@@ -226,6 +241,7 @@ def run_stages(
     build_root: str,
     stop_after: str | None = None,
     source_root: str | None = None,
+    stages: Mapping[str, StageFunction] = BUILD_STAGES,
 ) -> Store:
     """Run the stages in order, each written to its own folder; finished stages
     are read back instead of recomputed.  ``stop_after`` ends the run after a stage.
@@ -237,15 +253,15 @@ def run_stages(
     """
     spark = store.spark
     locations = {name: source_root for name in TABLE_NAMES} if source_root else None
-    for stage in STAGES:
+    for stage, run in stages.items():
         folder = finished_stage(spark, build_root, stage)
         if folder is not None:
             locations = _read_stage(spark, folder)
             store = _read_located(spark, locations)
         else:
-            last = stage == STAGES[-1]
+            last = stage == list(stages)[-1]
             folder = f"{_stage_name(build_root, stage)}-{uuid.uuid4().hex}"
-            after = _STAGE_FUNCTIONS[stage](store, latest, rng)
+            after = run(store, latest, rng)
             locations = _write_stage(store, after, locations or {}, folder, last or locations is None)
             store = _read_located(spark, locations)
             spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(
@@ -265,6 +281,7 @@ def build_store(
     end: dt.date | None = None,
     as_of: dt.datetime | None = None,
     stop_after: str | None = None,
+    stages: Mapping[str, StageFunction] = BUILD_STAGES,
 ) -> Store:
     """The whole resumable load of the captured responses ``raw``; returns the new store.
 
@@ -282,12 +299,18 @@ def build_store(
     if end is None:
         rng = BuildRange(start, rng.today, as_of)
     latest = materialized_capture(spark, latest_responses(raw), build_root)
-    quarantine = f"{build_root.rstrip('/')}/quarantine"
-    if not path_exists(spark, f"{quarantine}/_SUCCESS"):
-        if path_exists(spark, quarantine):  # left by a build that was stopped while writing it
-            quarantine = f"{quarantine}-{uuid.uuid4().hex}"
-        quarantine_responses(latest).write.mode("errorifexists").parquet(quarantine)
-    return run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root)
+    written_once(quarantine_responses(latest), f"{build_root.rstrip('/')}/quarantine")
+    return run_stages(read_store(spark, store_root), latest, rng, build_root, stop_after, store_root, stages)
+
+
+def written_once(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read back; just read back if an earlier call finished writing them."""
+    spark = rows.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        if path_exists(spark, path):  # left by a build that was stopped while writing it
+            path = f"{path}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def build_delivery_store(spark: SparkSession, store_root: str, capture: str, build_root: str, **options) -> DataFrame:
