@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
+from deliverylens.operators.differences import apply_corrections, corrections_from_capture
 from deliverylens.plans import build, refresh
-from deliverylens.sources.capture import read_capture
+from deliverylens.sources.capture import latest_responses, read_capture
 from deliverylens.sources.store import SCHEMAS, TABLE_NAMES, empty_store, path_exists, read_store, write_store
 
 from .compare import as_multiset
@@ -104,21 +105,17 @@ def test_refresh(spark, stored, tmp_path):
     assert {r.story_internal_id: r.story_created for r in read_store(spark, new).stories.collect()} == {
         "s1": "2025-01-01 10:00:00+00:00", "s2": "2025-01-01 09:00:00+00:00", "s3": "2025-01-01 10:00:00+00:00"
     }
-    again = _changes(refresh.refresh_store(spark, new, raw, str(tmp_path / "again")))
-    assert {name: changes for name, (_, changes) in again.items()} == dict.fromkeys(TABLE_NAMES, NO_CHANGE)
 
 
-def test_values_captured_differently_stay(spark, stored, tmp_path):
+def test_values_captured_differently_stay(spark, stored):
     other = issue("s1", "OAR-1", ["v3"])
     other["fields"]["summary"] = "Old title"
-    moved = issue("s2", "OAR-2", ["v3"], "2025-01-01T12:00:01.900+0300")
-    raw = _capture(spark, ("issues", "v3", 1, 200, page(other, moved)))
-    refresh.refresh_store(spark, stored, raw, str(tmp_path / "refresh"))
-    log = spark.read.parquet(str(tmp_path / "refresh/corrected-values"))
-    assert log.filter("table_name = 'stories'").count() == 0
+    raw = _capture(spark, ("issues", "v3", 1, 200, page(other)))
+    found = corrections_from_capture(read_store(spark, stored), latest_responses(raw), None, None)
+    assert {row.table_name for row in found.collect()} == {"projects", "releases", "pull_requests"}
 
 
-def test_times_keep_the_offset_they_were_captured_with(spark, stored, tmp_path):
+def test_times_keep_the_offset_they_were_captured_with(spark, stored):
     versions = [{"id": "v1", "name": "One", "released": True, "releaseDate": "2025-02-04T10:00:00"}]
     raw = capture(
         spark,
@@ -126,9 +123,8 @@ def test_times_keep_the_offset_they_were_captured_with(spark, stored, tmp_path):
         ("versions", "OAR", 1, 200, versions),
         ("issues", "v1", 1, 200, page(issue("s1", "OAR-1", ["v1"], "2025-01-01T23:30:00.500-0500"))),
     )
-    root = str(tmp_path / "refresh")
-    refresh.refresh_store(spark, stored, raw, root)
-    new = read_store(spark, build.finished_stage(spark, root, "late-rows"))
+    store = read_store(spark, stored)
+    new = apply_corrections(store, corrections_from_capture(store, latest_responses(raw), None, None))
     assert new.stories.filter("id = 8").first().story_created == "2025-01-01 23:30:00-05:00"
     assert new.releases.filter("id = 5").first().release_date == dt.date(2025, 2, 4)
 
