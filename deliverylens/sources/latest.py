@@ -1,10 +1,10 @@
 """A stored table of current responses that new captures keep up to date.
 
-The table holds the latest response of every requested page, dealt to buckets by a
-hash of the page.  An update reads only captures that came since the last one, joins
-them with the buckets they fall in and writes those buckets anew; the others stay where
-they are.  A log has one row per update: the folder it wrote, its buckets and what
-changed.  A bucket is current in the folder of the last update that names it.  An
+The table holds the responses that each update brought, the latest of every page, dealt
+to buckets by a hash of the page.  An update reads only captures that came since the last
+one and writes only these; a page's earlier rows stay, and readers leave them out.
+So the table is never larger than the captures, and an update costs what it adds.
+A log has one row per update: the folder it wrote, its buckets and what changed.  An
 update counts from the moment its row is in the log, so one that fails leaves the table
 as it was.
 """
@@ -17,14 +17,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deliverylens.functions.dates import as_utc, from_micros
 from deliverylens.sources.capture import CAPTURE_SCHEMA, PAGE_KEY, latest_responses
 from deliverylens.sources.store import path_exists
 
-#: Buckets of a new table. More of them make small updates cheaper, and files smaller.
+#: Buckets of a new table. More of them make files smaller.
 BUCKETS = 64
 
+#: A digest tells whether a body differs from an earlier one without reading both.
+ROW_SCHEMA = T.StructType([*CAPTURE_SCHEMA.fields, T.StructField("digest", T.StringType()), T.StructField("bucket", T.IntegerType())])
+
 _COUNTS = "array<struct<endpoint string, added long, changed long, confirmed long, stored long>>"
 LOG_SCHEMA = f"until timestamp, folder string, bucket_count int, buckets array<int>, counts {_COUNTS}"
 
@@ -47,14 +51,36 @@ class LatestResponses:
         """The instant up to which captures are in the table, as naive UTC."""
         return from_micros(self.log().agg(F.unix_micros(F.max("until"))).first()[0])
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current responses, of all buckets or of some."""
-        current = self.log().select("until", "folder", F.explode("buckets").alias("bucket"))
-        current = current.groupBy("bucket").agg(F.max_by("folder", "until").alias("folder")).collect()
-        paths = [f"{row.folder}/bucket={row.bucket}" for row in current if buckets is None or row.bucket in buckets]
-        if not paths:
-            return self.spark.createDataFrame([], CAPTURE_SCHEMA)
-        return self.spark.read.schema(CAPTURE_SCHEMA).parquet(*paths)
+    def updated_at(self, until: dt.datetime) -> bool:
+        """Whether an update ended at this instant."""
+        return not self.log().filter(F.col("until") == F.lit(as_utc(until))).isEmpty()
+
+    def read(self, until: dt.datetime | None = None) -> DataFrame:
+        """The current responses, or those that were current at the instant ``until`` of an update."""
+        return self._current(until).select(*CAPTURE_SCHEMA.names)
+
+    def _current(self, until: dt.datetime | None = None) -> DataFrame:
+        """All written rows but those of pages that a later update wrote again.
+
+        Only the keys of the later rows are compared, so no body is shuffled.
+        """
+        log = self.log() if until is None else self.log().filter(F.col("until") <= F.lit(as_utc(until)))
+        updates = log.filter(F.size("buckets") > 0).orderBy("until").select("folder").collect()
+        folders = [row.folder for row in updates]
+        if not folders:
+            return self.spark.createDataFrame([], ROW_SCHEMA)
+        if len(folders) == 1:
+            return self._rows(folders)
+        later = self._rows(folders[1:]).select(*PAGE_KEY, F.col("captured_at").alias("later"))
+        rows, key = self._rows(folders).alias("r"), [F.col(f"r.{name}") == F.col(f"l.{name}") for name in PAGE_KEY]
+        return rows.join(later.alias("l"), [*key, F.col("captured_at") < F.col("later")], "left_anti")
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(ROW_SCHEMA).option("basePath", self._responses).parquet(*folders)
+
+    @property
+    def _responses(self) -> str:
+        return f"{self.root.rstrip('/')}/responses"
 
     def add(self, raw: DataFrame, until: dt.datetime) -> None:
         """Bring in the captures of ``raw`` up to ``until`` that the table doesn't have yet.
@@ -71,43 +97,30 @@ class LatestResponses:
         bucket = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(count)).cast("int").alias("bucket")
 
         touched = sorted(row.bucket for row in captures.select(bucket).distinct().collect())
-        folder = f"{self.root.rstrip('/')}/responses-{uuid.uuid4().hex}"
+        folder = f"{self._responses}/update={uuid.uuid4().hex}"
         counts = []
         if touched:
-            merged = _merge(self.read(touched), latest_responses(captures)).withColumn("bucket", bucket)
-            merged = merged.repartition("bucket").sortWithinPartitions("bucket", "endpoint", "request_key")
-            merged.write.partitionBy("bucket").parquet(folder)
-            counts = self._counts(self.spark.read.parquet(folder))
+            new = latest_responses(captures).withColumn("digest", F.sha2("body", 256)).withColumn("bucket", bucket)
+            new = new.repartition("bucket").sortWithinPartitions("bucket", "endpoint", "request_key")
+            new.write.partitionBy("bucket").parquet(folder)
+            counts = self._counts(self._current().filter(F.col("bucket").isin(touched)), self._rows([folder]))
         row = self.spark.createDataFrame([(as_utc(until), folder, count, touched, counts)], LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root.rstrip('/')}/log")
 
-    def _counts(self, written: DataFrame) -> list[tuple]:
-        """Pages of each endpoint by what the update did to them, and all pages stored by then."""
-        changes = written.filter("change is not null").groupBy("endpoint").agg(
+    def _counts(self, stored: DataFrame, new: DataFrame) -> list[tuple]:
+        """Pages of each endpoint by what the new responses change, and all pages stored by then."""
+        pages = new.select(*PAGE_KEY, F.struct("status", "digest").alias("new"))
+        old = stored.join(pages, list(PAGE_KEY), "left_semi").select(*PAGE_KEY, F.struct("status", "digest").alias("old"))
+        change = F.when(F.col("old").isNull(), "added").when(F.col("old") == F.col("new"), "confirmed").otherwise("changed")
+        changes = pages.join(old, list(PAGE_KEY), "left").select("endpoint", change.alias("change")).groupBy("endpoint").agg(
             *(F.count_if(F.col("change") == name).alias(name) for name in ("added", "changed", "confirmed"))
         )
         earlier = self.log().select(F.inline("counts")).groupBy("endpoint").agg(F.sum("added").alias("before"))
-        stored = F.coalesce("before", F.lit(0)) + F.col("added")
-        rows = changes.join(earlier, "endpoint", "left").select("endpoint", "added", "changed", "confirmed", stored)
+        total = F.coalesce("before", F.lit(0)) + F.col("added")
+        rows = changes.join(earlier, "endpoint", "left").select("endpoint", "added", "changed", "confirmed", total)
         return [tuple(row) for row in rows.collect()]
 
 
-def _merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored responses with the new ones in their place, and what ``change`` each new one makes."""
-    columns = ("status", "body", "captured_at")
-    old = stored.select(*PAGE_KEY, F.struct(*columns).alias("old"))
-    both = old.join(new.select(*PAGE_KEY, F.struct(*columns).alias("new")), list(PAGE_KEY), "full")
-    same = F.col("old.status").eqNullSafe(F.col("new.status")) & F.col("old.body").eqNullSafe(F.col("new.body"))
-    change = (
-        F.when(F.col("new").isNull(), F.lit(None).cast("string"))
-        .when(F.col("old").isNull(), F.lit("added"))
-        .when(same, F.lit("confirmed"))
-        .otherwise(F.lit("changed"))
-    )
-    current = F.coalesce("new", "old")
-    return both.select(*PAGE_KEY, *(current[name].alias(name) for name in columns), change.alias("change"))
-
-
 def update_by_day(table: LatestResponses, raw: DataFrame) -> DataFrame:
     """Bring in the captures of each UTC day that the table lacks, oldest first.
 

@@ -78,3 +78,16 @@ def test_odd_captures_add_up(spark, odd_dir, tmp_path):
     assert as_multiset(stored.collect()) == as_multiset(latest.collect())
     added = {row.endpoint: row.n for row in counts.groupBy("endpoint").agg(F.sum("pages_added").alias("n")).collect()}
     assert added == {row.endpoint: row["count"] for row in latest.groupBy("endpoint").count().collect()}
+
+
+def test_an_update_writes_only_what_it_adds(spark, raw, tmp_path):
+    table = LatestResponses(spark, str(tmp_path / "table"))
+    monthly = raw.filter("endpoint = 'issues'").selectExpr("endpoint", "explode(sequence(1, 300)) as n", "seq", "status", "body", "captured_at")
+    table.add(raw.unionByName(monthly.selectExpr("endpoint", "concat('v-', n) as request_key", "seq", "status", "body", "captured_at")), at(1, 23))
+    table.add(raw, at(2, 23))
+    sizes = [spark.read.parquet(row.folder).count() for row in table.log().orderBy("until").collect()]
+    assert sizes == [303, 3]
+    assert table.read().count() == 304
+    assert as_multiset(table.read(at(1, 23)).filter("endpoint = 'pull'").select("request_key", "body").collect()) == as_multiset(
+        [("a/b/1", "one"), ("a/b/2", None)]
+    )
