@@ -16,12 +16,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverylens.functions.urls import split_pr_key
 from deliverylens.operators import metrics
 from deliverylens.operators.load import PR_KEY
 from deliverylens.plans.lineage import cut
 from deliverylens.sources.store import PR_DETAIL_COLUMNS, Store, path_exists
 from deliverylens.streaming.pages import StreamFolders
-from deliverylens.streaming.streams import PR_STATE_SCHEMA, stream_pr_details, streamed_pr_details
+from deliverylens.streaming.streams import stream_pr_details, streamed_pr_details
 
 GROUP = ["project_key", "first_day"]
 
@@ -62,8 +63,8 @@ def stream_monthly_lead_time(
         _figures(reached).write.mode("append").parquet(f"{published}/batch_id=-1")
 
     def publish(batch_id: int) -> None:
-        touched = spark.read.schema(PR_STATE_SCHEMA).parquet(f"{folders.updates}/batch_id={batch_id}")
-        touched = touched.select(F.explode("details").alias("d")).select(*(f"d.{name}" for name in PR_KEY)).distinct()
+        touched = spark.read.schema("request_key string").parquet(f"{folders.updates}/batch_id={batch_id}")
+        touched = touched.distinct().select(*split_pr_key(F.col("request_key")))
         months = reached.join(touched, PR_KEY, "left_semi").select(*GROUP).distinct()
         pairs = cut(reached.join(months, GROUP, "left_semi"))
         details, _ = streamed_pr_details(spark, folders)

@@ -1,6 +1,6 @@
 """The capture streams: commit summaries, pull request details, story links, releases with their stories.
 
-Each stream keeps per-request results current in an update log (see
+Each stream keeps what its pages contribute in a log (see
 :mod:`deliverylens.streaming.pages`).  Once the capture has arrived, the
 current results equal the batch extractors over the latest responses, because
 both run the same per-page payload and combine functions.  The stores built
@@ -18,9 +18,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deliverylens.functions.urls import split_pr_key
 from deliverylens.operators import extract, load
@@ -31,7 +30,7 @@ from deliverylens.sources.store import Store, read_table
 from deliverylens.streaming.pages import (
     StreamFolders,
     capture_stream,
-    current_results,
+    current_pages,
     latest_version,
     run_page_stream,
     write_version,
@@ -43,62 +42,27 @@ STORY_LINK_TABLES = ("pull_requests", "stories_pull_requests", "stories_without_
 
 RELEASE_TABLES = ("projects", "releases", "stories", "releases_stories", "releases_without_stories")
 
-COMMIT_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("request_key", T.StringType()),
-        T.StructField("commit_count", T.LongType()),
-        T.StructField("earliest_commit_date", T.DateType()),
-        T.StructField("latest_commit_date", T.DateType()),
-    ]
-)
+# What one response contributes to each stream.
 
-_DETAIL = T.StructType(
-    [
-        T.StructField(name, kind)
-        for name, kind in (
-            ("pr_owner", T.StringType()),
-            ("pr_repository", T.StringType()),
-            ("pr_number", T.StringType()),
-            ("pr_title", T.StringType()),
-            ("pr_open", T.DateType()),
-            ("pr_close", T.DateType()),
-            ("commit_count", T.LongType()),
-            ("changed_files_count", T.LongType()),
-            ("earliest_commit_date", T.DateType()),
-            ("latest_commit_date", T.DateType()),
-        )
-    ]
-)
 
-PR_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("request_key", T.StringType()),
-        T.StructField("details", T.ArrayType(_DETAIL)),
-        T.StructField("not_found", T.BooleanType()),
-    ]
-)
+def commit_payload() -> Column:
+    return extract.commit_page(F.col("status"), F.col("body"))
 
-_LINK = T.StructType(
-    [
-        T.StructField("pr_owner", T.StringType()),
-        T.StructField("pr_repository", T.StringType()),
-        T.StructField("pr_number", T.StringType()),
-    ]
-)
 
-STORY_LINKS_SCHEMA = T.StructType(
-    [
-        T.StructField("story_internal_id", T.StringType()),
-        T.StructField("pull_requests", T.ArrayType(_LINK)),
-    ]
-)
+def lookup_payload() -> Column:
+    return extract.link_lookup_page(F.col("status"), F.col("body"))
 
 
-# --- commit summaries ------------------------------------------------------
+def pull_request_payload() -> Column:
+    pull = (F.col("endpoint") == "pull") & (F.col("status") == 200)
+    return F.struct(
+        F.col("status"),
+        F.when(F.col("endpoint") == "commits", commit_payload()).alias("commits"),
+        F.when(pull, extract.pull_page(F.col("body"))).alias("pull"),
+    )
 
 
-def _commit_summaries(pages: DataFrame) -> DataFrame:
-    return extract.combine_commit_pages(pages)
+# --- commit summaries ------------------------------------------------------
 
 
 def stream_commit_summaries(
@@ -111,8 +75,7 @@ def stream_commit_summaries(
     run_page_stream(
         capture_stream(spark, capture, max_files_per_trigger),
         ("commits",),
-        extract.commit_page(F.col("status"), F.col("body")),
-        _commit_summaries,
+        commit_payload(),
         folders,
     )
     return commit_summaries(spark, folders)
@@ -120,40 +83,12 @@ def stream_commit_summaries(
 
 def commit_summaries(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current (request_key, commit_count, earliest and latest commit day)."""
-    return current_results(spark, folders, COMMIT_SUMMARY_SCHEMA, "request_key")
+    return extract.combine_commit_pages(current_pages(spark, folders, commit_payload()))
 
 
 # --- pull request details --------------------------------------------------
 
 
-def _pr_page(status, body, endpoint):
-    return F.struct(
-        status.alias("status"),
-        F.when(endpoint == "commits", extract.commit_page(status, body)).alias("c"),
-        F.when((endpoint == "pull") & (status == 200), extract.pull_page(body)).alias("d"),
-    )
-
-
-def _pr_states(pages: DataFrame) -> DataFrame:
-    commits = pages.filter(F.col("endpoint") == "commits").select("request_key", "seq", "c.*")
-    summary = extract.combine_commit_pages(commits)
-    pulls = pages.filter((F.col("endpoint") == "pull") & (F.col("status") == 200)).select(
-        "request_key", "d.*"
-    )
-    details = extract.pr_details(pulls, summary).select(
-        "request_key", F.struct(*extract.PR_DETAIL_OUTPUT).alias("detail")
-    )
-    flags = pages.groupBy("request_key").agg(
-        F.max((F.col("endpoint") == "pull") & (F.col("status") == 404)).alias("not_found")
-    )
-    collected = details.groupBy("request_key").agg(F.collect_list("detail").alias("details"))
-    return flags.join(collected, "request_key", "left").select(
-        "request_key",
-        F.coalesce("details", F.array().cast(T.ArrayType(_DETAIL))).alias("details"),
-        "not_found",
-    )
-
-
 def stream_pr_details(
     spark: SparkSession,
     capture: str,
@@ -167,7 +102,7 @@ def stream_pr_details(
     With ``into`` = (store, as_of), every micro-batch also upserts the current
     details into the store's pull requests and fetch-failure markers and writes
     them as a new version (see :func:`merged_store`).  Otherwise ``after_batch``
-    gets the number of each batch once its details are in the update log.
+    gets the number of each batch once its pages are in the log.
     """
     after = after_batch
     if into is not None:
@@ -180,8 +115,7 @@ def stream_pr_details(
     run_page_stream(
         capture_stream(spark, capture, max_files_per_trigger),
         ("pull", "commits"),
-        _pr_page(F.col("status"), F.col("body"), F.col("endpoint")),
-        _pr_states,
+        pull_request_payload(),
         folders,
         after_batch=after,
     )
@@ -190,10 +124,12 @@ def stream_pr_details(
 def streamed_pr_details(spark: SparkSession, folders: StreamFolders) -> tuple[DataFrame, DataFrame]:
     """(details, not_found) as :func:`extract.extract_pr_details` and
     :func:`extract.pull_requests_not_found` give them over the arrived capture."""
-    states = current_results(spark, folders, PR_STATE_SCHEMA, "request_key")
-    details = states.select(F.explode("details").alias("d")).select("d.*")
-    not_found = states.filter(F.col("not_found")).select(*split_pr_key(F.col("request_key")))
-    return details, not_found
+    pages = current_pages(spark, folders, pull_request_payload())
+    commits = pages.filter(F.col("endpoint") == "commits").select("request_key", "seq", "commits.*")
+    pulls = pages.filter(F.col("endpoint") == "pull")
+    found = pulls.filter(F.col("status") == 200).select("request_key", "pull.*")
+    details = extract.pr_details(found, extract.combine_commit_pages(commits)).select(*extract.PR_DETAIL_OUTPUT)
+    return details, pulls.filter(F.col("status") == 404).select(*split_pr_key(F.col("request_key")))
 
 
 def upsert_streamed_details(store: Store, folders: StreamFolders, as_of: dt.datetime) -> Store:
@@ -229,8 +165,7 @@ def stream_story_links(
     run_page_stream(
         capture_stream(spark, capture, max_files_per_trigger),
         ("dev_status",),
-        extract.link_lookup_page(F.col("status"), F.col("body")),
-        extract.choose_links,
+        lookup_payload(),
         folders,
         after_batch=after,
     )
@@ -238,7 +173,7 @@ def stream_story_links(
 
 def streamed_story_links(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current (story_internal_id, pull_requests), as :func:`extract.extract_story_links` gives."""
-    return current_results(spark, folders, STORY_LINKS_SCHEMA, "story_internal_id")
+    return extract.choose_links(current_pages(spark, folders, lookup_payload()))
 
 
 def store_streamed_links(store: Store, folders: StreamFolders, as_of: dt.datetime) -> Store:

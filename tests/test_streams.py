@@ -12,12 +12,13 @@ import datetime as dt
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from deliverylens.operators import extract, load
 from deliverylens.sources.capture import CAPTURE_SCHEMA, latest_responses, read_capture
-from deliverylens.sources.store import read_store
+from deliverylens.sources.store import path_exists, read_store
 from deliverylens.streaming import streams
-from deliverylens.streaming.pages import StreamFolders
+from deliverylens.streaming.pages import StreamFolders, capture_stream, current_pages, run_page_stream
 
 from .compare import as_multiset
 
@@ -167,24 +168,23 @@ def test_links_are_stored_after_every_batch(spark, latest, merged_streams):
         assert _rows(merged.table(name)) == _rows(want.table(name)), name
 
 
-def test_state_holds_one_payload_per_page():
+def test_state_holds_one_payload_per_page(spark, tmp_path):
     """Pages made up for the test: fetched again many times, and late."""
-    import pandas as pd
-
-    from deliverylens.streaming.pages import _keep_latest
-
-    class State:
-        exists, get = False, None
-
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    state, sizes = State(), []
+    capture, folders, sizes = str(tmp_path / "capture"), StreamFolders(str(tmp_path / "stream")), []
     for hour in (5, 9, 7, 9, 8):
-        at = pd.Timestamp(2025, 1, 1, hour)
-        rows = [("k", "commits", 1, at, f"at {hour}"), ("k", "commits", 2, at, f"at {hour}")]
-        batch = pd.DataFrame(rows, columns=["request_key", "endpoint", "seq", "captured_at", "payload"])
-        (out,) = _keep_latest(("k",), iter([batch]), state)
-        sizes.append(len(state.get[0]))
-    assert sorted(map(tuple, out.to_numpy().tolist())) == [("k", "commits", 1, "at 9"), ("k", "commits", 2, "at 9")]
+        at = dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc)
+        rows = [("commits", "k", 1, 200, f"at {hour}", at), ("commits", "k", 2, 200, f"at {hour}", at)]
+        spark.createDataFrame(rows, CAPTURE_SCHEMA).write.mode("append").parquet(capture)
+        run_page_stream(capture_stream(spark, capture), ("commits",), F.struct("body"), folders)
+        out = current_pages(spark, folders, F.struct("body")).select("request_key", "endpoint", "seq", "body").collect()
+        sizes.append(len(out))
+    assert sorted(map(tuple, out)) == [("k", "commits", 1, "at 9"), ("k", "commits", 2, "at 9")]
     assert len(set(sizes)) == 1
+    assert not path_exists(spark, f"{folders.checkpoint}/state")  # nothing else is kept for each page
+
+
+def test_bodies_are_parsed_once(spark):
+    responses = spark.createDataFrame([], CAPTURE_SCHEMA)
+    for payload in (streams.commit_payload(), extract.pull_page(F.col("body"))):
+        plan = responses.select(payload.alias("p")).select("p.*")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
