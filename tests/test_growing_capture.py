@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -61,6 +62,17 @@ def test_each_load_continues_on_the_store_before(spark, growing, tmp_path):
     assert [got[at, "releases_stories"] for at in times] == [(1, 1), (2, 1), (2, 0)]
 
 
+def test_later_loads_read_only_what_came_since(spark, growing, tmp_path):
+    raw = growing[0].unionByName(growing[1]).cache()
+    start, root = str(tmp_path / "store"), tmp_path / "loads"
+    write_store(empty_store(spark), start)
+    build.successive_store_loads(spark, start, raw, str(root), [NOW + dt.timedelta(hours=hours) for hours in (1, 2, 3)])
+    written = [spark.read.text(str(done)).first()[0] for done in sorted((root / "latest-responses").glob("*.done"))]
+    assert [spark.read.parquet(folder).count() for folder in written if list(Path(folder).glob("endpoint=*"))] == [4, 1]
+    # The issues that could not be read at first are no longer set aside once they came again.
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(root.glob("load-*/quarantine"))] == [1, 0, 0]
+
+
 def test_streamed_releases_wait_for_their_issues(spark, growing, tmp_path):
     folder, store = str(tmp_path / "capture"), empty_store(spark)
     folders, rng = StreamFolders(str(tmp_path / "stream")), build.BuildRange(None, NOW.date(), NOW)
