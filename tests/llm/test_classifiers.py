@@ -99,6 +99,23 @@ def test_learns_from_long_texts_alone(spark, monkeypatch, learn, label, border):
     assert held.where((F.col("score") >= border) == (F.col(label) == 1)).count() / held.count() > 0.9
 
 
+def test_toxicity_counts_every_labelled_text(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "if(id % 3 = 0, 'zwarg bade', 'bade figo') as text")
+    texts = toxicity._labelled_shards(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) as toxic"), F.lit(True))
+    counts, totals = toxicity._bucket_counts(texts)
+    assert texts.count() == 9000 and texts.select(F.spark_partition_id()).distinct().count() > 1
+    assert totals.tolist() == [6000, 3000]
+    assert counts[:, toxicity._buckets([b"bade", b"zwarg"])[:, 0]].tolist() == [[6000, 0], [3000, 3000]]
+
+
+def test_shards_learn_together_what_few_of_them_see(labelled, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 150)
+    docs, labels = labelled
+    score = toxicity.learn_toxicity(docs, labels, F.col("doc_id") % 3 != 0)
+    held = docs.where("doc_id % 3 = 0").withColumn("score", score(F.col("text"))).join(labels, "doc_id")
+    assert held.where((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count() / held.count() > 0.95
+
+
 def test_long_texts_respond_alike_in_pieces(monkeypatch):
     texts = [(text.encode(), toxic) for _, text, _, toxic in invented(60, 2)]
     model = toxicity.train(texts, epochs=1)
