@@ -46,10 +46,9 @@ def release_pull_request_pairs(store: Store, releases: DataFrame | None = None)
     """One row per distinct (release, pull request) reached through a story.
 
     Inner joins release -> project -> releases_stories -> story (must exist) ->
-    stories_pull_requests -> pull request (must exist).  The pairs are joined
-    to the pull request columns on ``pr_id`` first and de-duplicated after, so
-    the de-duplication reuses the ``pr_id`` partitioning instead of shuffling
-    again.
+    stories_pull_requests -> pull request (must exist).  Pairs are de-duplicated
+    before they get the pull request columns, so no task sorts their text, and in the
+    ``pr_id`` partitioning that the join needs anyway.
     """
     rel = releases if releases is not None else release_projects(store)
     links = store.releases_stories.select("release_id", "story_id")
@@ -70,10 +69,11 @@ def release_pull_request_pairs(store: Store, releases: DataFrame | None = None)
         .join(stories, "story_id", "left_semi")
         .join(story_prs, "story_id")
         .drop("story_id")
+        .repartition("pr_id")
+        .distinct()
     )
     return (
         paths.join(prs, "pr_id")
-        .dropDuplicates(["release_id", "pr_id"])
         .withColumn(
             "lead_time", F.datediff("release_date", "earliest_commit_date").cast("double")
         )
@@ -141,6 +141,16 @@ def eligible_lead_times(
     return eligible_pairs(store, keys, start, end).select("release_date", "lead_time")
 
 
+def counted_median(value: Column, n: Column) -> Column:
+    """The exact median of values that occur ``n`` times each."""
+    return F.percentile(value, F.lit(0.5), n)
+
+
+def counted_mean(value: Column, n: Column) -> Column:
+    """The mean of values that occur ``n`` times each, NULL values left out."""
+    return F.sum(value * n) / F.sum(F.when(value.isNotNull(), n))
+
+
 def _stat_columns() -> list[Column]:
     return [
         F.coalesce(F.avg("lead_time"), F.lit(0.0)).alias("mean_lead_time"),

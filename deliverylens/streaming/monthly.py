@@ -3,7 +3,7 @@
 A response can change or remove a pull request's first commit day, or bring the first
 one.  That changes every month in which the pull request was released, also months
 already published.  Which releases a pull request reached is read from the store once and
-kept next to the stream.  After each micro-batch only the months that its pull requests
+kept next to the stream.  After each micro-batch the months that its pull requests
 reached are computed again, from all of their lead times, and published under the number
 of the batch.  The figures of a month are those of its highest batch, so a batch that is
 run twice after a restart changes nothing.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deliverylens.functions.urls import split_pr_key
 from deliverylens.operators import metrics
 from deliverylens.operators.load import PR_KEY
-from deliverylens.plans.lineage import cut
+from deliverylens.plans.lineage import FEW_ROWS
 from deliverylens.sources.store import PR_DETAIL_COLUMNS, Store, path_exists
 from deliverylens.streaming.pages import StreamFolders
 from deliverylens.streaming.streams import stream_pr_details, streamed_pr_details
@@ -35,9 +35,16 @@ def _reached(store: Store, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def _figures(pairs: DataFrame) -> DataFrame:
+    """The figures of each month in which some pair is ``new``; equal lead times are counted first."""
     days = F.datediff("release_date", "earliest_commit_date").cast("double")
-    counted = F.when(days > 0, days)
-    return pairs.groupBy(*GROUP).agg(F.median(counted).alias("median"), F.avg(counted).alias("mean"), F.count(counted).alias("n"))
+    counts = pairs.groupBy(*GROUP, F.when(days > 0, days).alias("days")).agg(F.count("*").alias("n"), F.max("new").alias("new"))
+    days, n = F.col("days"), F.col("n")
+    return counts.groupBy(*GROUP).agg(
+        metrics.counted_median(days, n).alias("median"),
+        metrics.counted_mean(days, n).alias("mean"),
+        F.coalesce(F.sum(F.when(days.isNotNull(), n)), F.lit(0)).alias("n"),
+        F.max("new").alias("new"),
+    ).filter("new").drop("new")
 
 
 def stream_monthly_lead_time(
@@ -60,18 +67,24 @@ def stream_monthly_lead_time(
         _reached(store, start, end).write.mode("append").parquet(reached_path)
     reached = spark.read.parquet(reached_path)
     if not path_exists(spark, f"{published}/batch_id=-1/_SUCCESS"):
-        _figures(reached).write.mode("append").parquet(f"{published}/batch_id=-1")
+        _figures(reached.withColumn("new", F.lit(True))).write.mode("append").parquet(f"{published}/batch_id=-1")
 
     def publish(batch_id: int) -> None:
-        touched = spark.read.schema("request_key string").parquet(f"{folders.updates}/batch_id={batch_id}")
-        touched = touched.distinct().select(*split_pr_key(F.col("request_key")))
-        months = reached.join(touched, PR_KEY, "left_semi").select(*GROUP).distinct()
-        pairs = cut(reached.join(months, GROUP, "left_semi"))
+        arrived = spark.read.schema("request_key string").parquet(f"{folders.updates}/batch_id={batch_id}")
+        arrived = arrived.distinct().select(*split_pr_key(F.col("request_key")))
+        pairs = reached
+        if arrived.limit(FEW_ROWS + 1).count() <= FEW_ROWS:  # then they may have reached few months
+            months = reached.join(F.broadcast(arrived), PR_KEY, "left_semi").select(*GROUP).distinct()
+            pairs = reached.join(months, GROUP, "left_semi")
         details, _ = streamed_pr_details(spark, folders)
+        answers = details.select(*PR_KEY, F.struct(*PR_DETAIL_COLUMNS).alias("d"), F.lit(False).alias("new"))
+        answers = answers.unionByName(arrived.withColumn("new", F.lit(True)), allowMissingColumns=True)
         # The same choice as when details are stored, should two requests name one pull request.
-        details = details.groupBy(*PR_KEY).agg(F.max(F.struct(*PR_DETAIL_COLUMNS)).alias("d"))
+        answers = answers.groupBy(*PR_KEY).agg(F.max("d").alias("d"), F.max("new").alias("new"))
         current = F.when(F.col("d").isNotNull(), F.col("d.earliest_commit_date")).otherwise(F.col("earliest_commit_date"))
-        pairs = pairs.join(details, PR_KEY, "left").withColumn("earliest_commit_date", current)
+        pairs = pairs.join(answers.hint("shuffle_hash"), PR_KEY, "left").select(
+            *GROUP, "release_date", current.alias("earliest_commit_date"), F.coalesce("new", F.lit(False)).alias("new")
+        )
         _figures(pairs).write.mode("append").parquet(f"{published}/batch_id={batch_id}")
 
     stream_pr_details(spark, capture, folders, max_files_per_trigger, after_batch=publish)

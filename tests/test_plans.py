@@ -82,3 +82,8 @@ def test_window_filter_reaches_the_release_scan(spark, tables_dir, name):
 def test_metric_range_reaches_the_release_scan(spark, tables_dir):
     text = plan_text(jobs.monthly_lead_time(spark, tables_dir))
     assert "GreaterThanOrEqual(release_date" in text and "LessThanOrEqual(release_date" in text
+
+
+@pytest.mark.parametrize("name", ("lead_times", "monthly_lead_time"))
+def test_lead_times_are_deduplicated_without_sorting_text(spark, tables_dir, name):
+    assert "SortAggregate" not in plan_text(getattr(jobs, name)(spark, tables_dir))
