@@ -308,23 +308,27 @@ def lead_time_trends(store: Store, start: dt.date, end: dt.date, keys: Keys = No
 
     Only the projects in ``keys`` (``None`` = every project) belong to scopes.
 
-    One grouping-sets aggregation yields both the (scope, month) figures and
+    Equal lead times of a project and month are counted first.  From these counts one
+    grouping-sets aggregation yields both the (scope, month) figures and
     the whole-range figures per scope.  Each scope with data gets every month
     of the range from a generator, and missing months are filled with 0.
     Scopes without data have only zero months and are left out.
     """
-    scoped = scoped_pairs(store, start, end, keys).withColumn(
-        "first_day", F.trunc("release_date", "MM")
-    )
+    counts = eligible_pairs(store, keys, start, end).groupBy(
+        "project_key", "project_type", F.trunc("release_date", "MM").alias("first_day"), "lead_time"
+    ).agg(F.count("*").alias("pairs"))
+    scoped = counts.select(
+        _scopes_of(F.col("project_key"), F.col("project_type")).alias("s"), "first_day", "lead_time", "pairs"
+    ).select("s.scope_type", "s.scope", "first_day", "lead_time", "pairs")
     agg = scoped.groupingSets(
         [["scope_type", "scope", "first_day"], ["scope_type", "scope"]],
         "scope_type",
         "scope",
         "first_day",
     ).agg(
-        F.median("lead_time").alias("median"),
-        F.avg("lead_time").alias("mean"),
-        F.count("lead_time").alias("n"),
+        counted_median(F.col("lead_time"), F.col("pairs")).alias("median"),
+        counted_mean(F.col("lead_time"), F.col("pairs")).alias("mean"),
+        F.sum("pairs").alias("n"),
         F.grouping_id().alias("level"),
     )
     totals = agg.filter(F.col("level") == 1).select(

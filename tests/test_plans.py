@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
 from deliverylens import jobs
+from deliverylens.operators import metrics
+from deliverylens.sources.store import read_store
 
 READ_ONLY_JOBS = (
     "latest_responses",
@@ -87,3 +90,8 @@ def test_metric_range_reaches_the_release_scan(spark, tables_dir):
 @pytest.mark.parametrize("name", ("lead_times", "monthly_lead_time"))
 def test_lead_times_are_deduplicated_without_sorting_text(spark, tables_dir, name):
     assert "SortAggregate" not in plan_text(getattr(jobs, name)(spark, tables_dir))
+
+
+def test_equal_lead_times_are_counted_before_trends_repeat_them_for_each_scope(spark, tables_dir):
+    trends = metrics.lead_time_trends(read_store(spark, tables_dir), dt.date(2024, 1, 1), dt.date(2025, 12, 31))
+    assert re.search(r"Keys \[\d+\]: \[project_key[^\]]*lead_time", plan_text(trends))
