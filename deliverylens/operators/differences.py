@@ -46,7 +46,7 @@ def _matched(stored: DataFrame, captured: DataFrame, keys: tuple[str, ...], valu
         F.struct(*[_as_text(captured, name).alias(name) for name in values]).alias("new"),
         *([F.struct(*written).alias("written")] if written else []),
     )
-    return old.join(new, list(keys))
+    return old.join(new.hint("shuffle_hash"), list(keys))
 
 
 def _differing(table: str, matched: DataFrame) -> DataFrame:
@@ -88,8 +88,17 @@ def _agreed(table: str, matched: DataFrame) -> DataFrame:
     return items.select(F.lit(table).alias("table_name"), F.col("id").alias("item_id"), F.inline(wrong)).drop("agreed")
 
 
-def _matches(store: Store, latest: DataFrame, start: dt.date | None, end: dt.date | None) -> dict[str, DataFrame]:
-    """Per entity table, its stored items matched with the latest responses."""
+def whole_details(latest: DataFrame) -> DataFrame:
+    """Captured details of the pull requests none of whose requests failed."""
+    failed = requests_to_fetch_again(latest.filter(F.col("endpoint").isin("pull", "commits"))).select("request_key")
+    key = F.concat_ws("/", *PR_KEY)
+    return extract.extract_pr_details(latest).withColumn("request_key", key).join(failed, "request_key", "left_anti")
+
+
+def _matches(
+    store: Store, latest: DataFrame, start: dt.date | None, end: dt.date | None, details: DataFrame
+) -> dict[str, DataFrame]:
+    """Per entity table, its stored items matched with the latest responses and pull request details."""
     listed = extract.extract_projects(latest, check=False)
     owners = store.projects.select(F.col("id").alias("project_id"), "project_key")
     stories = store.stories.withColumns({name: instant(F.col(name)) for name in ("story_created", "story_resolved")})
@@ -97,9 +106,6 @@ def _matches(store: Store, latest: DataFrame, start: dt.date | None, end: dt.dat
         "story_created_written": stored_time_text(F.col("created_text")),
         "story_resolved_written": stored_time_text(F.col("resolved_text")),
     })
-    key = F.concat_ws("/", *PR_KEY)
-    failed = requests_to_fetch_again(latest.filter(F.col("endpoint").isin("pull", "commits"))).select("request_key")
-    details = extract.extract_pr_details(latest).withColumn("request_key", key).join(failed, "request_key", "left_anti")
     releases = extract.extract_releases(latest, start, end, listed)
     return {
         "projects": _matched(store.projects, listed, ("project_internal_id",), PROJECT_VALUES),
@@ -118,24 +124,30 @@ def differences_from_capture(store: Store, latest: DataFrame, start: dt.date | N
     details to compare yet, and pull requests whose requests partly failed are left
     out, since their captured figures are incomplete.
     """
-    found = _matches(store, latest, start, end)
+    found = _matches(store, latest, start, end, whole_details(latest))
     return reduce(DataFrame.unionByName, [_differing(table, matched) for table, matched in found.items()])
 
 
-def corrections_from_capture(store: Store, latest: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def corrections_from_capture(
+    store: Store, latest: DataFrame, start: dt.date | None, end: dt.date | None, details: DataFrame | None = None
+) -> DataFrame:
     """The differences that a refresh may correct: those whose captured values all agree.
 
     Keys of projects and stories are left out, as other systems refer to them.
     ``written_value`` is the text to store; story times keep the UTC offset they were captured with.
+    ``details`` are those of :func:`whole_details`, if they were extracted before.
     """
-    found = _matches(store, latest, start, end)
+    found = _matches(store, latest, start, end, whole_details(latest) if details is None else details)
     return reduce(DataFrame.unionByName, [_agreed(table, matched) for table, matched in found.items()])
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> Store:
     """The store with the ``written_value`` of each correction in place of the stored value."""
     changed = {}
+    wrong = {row["table_name"] for row in corrections.select("table_name").distinct().collect()}
     for table, values in CORRECTED.items():
+        if table not in wrong:
+            continue
         ours = corrections.filter(F.col("table_name") == table)
         value = {name: F.when(F.col("column_name") == name, F.struct("written_value")) for name in values}
         new = ours.groupBy(F.col("item_id").alias("id")).agg(*[F.max(value[name]).alias(f"new_{name}") for name in values])

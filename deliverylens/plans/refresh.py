@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from deliverylens.operators import extract, load
 from deliverylens.operators.differences import apply_corrections, corrections_from_capture
-from deliverylens.operators.responses import release_capture_completeness
+from deliverylens.operators.responses import quarantine_responses, release_capture_completeness
 from deliverylens.plans.build import (
     BUILD_STAGES,
     BuildRange,
+    build_pr_details,
     build_store,
     complete_story_batch,
     store_lookups,
@@ -34,25 +35,41 @@ from deliverylens.plans.build import (
 from deliverylens.sources.store import SCHEMAS, TABLE_NAMES, Store, read_store
 
 
-def correct_values(store: Store, latest: DataFrame, rng: BuildRange, log: str) -> Store:
-    """First stage: captured values replace the stored ones they contradict; ``log`` keeps both."""
-    return apply_corrections(store, written_once(corrections_from_capture(store, latest, rng.start, rng.end), log))
+def parsed_details(latest: DataFrame, root: str) -> DataFrame:
+    """Details of all captured pull requests, kept under ``root``, since three stages need them."""
+    return written_once(extract.requested_pr_details(latest), f"{root}/pull-request-details")
 
 
-def add_late_rows(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
+def correct_values(store: Store, latest: DataFrame, rng: BuildRange, root: str) -> Store:
+    """First stage: captured values replace the stored ones they contradict; ``corrected-values`` keeps both."""
+    failed = F.col("endpoint").isin("pull", "commits") & (F.col("status") != 200)
+    failed = latest.filter(failed & ~((F.col("endpoint") == "pull") & (F.col("status") == 404))).select("request_key")
+    unusable = written_once(quarantine_responses(latest), f"{root}/quarantine")
+    unusable = unusable.filter(F.col("endpoint").isin("pull", "commits")).select("request_key")
+    details = parsed_details(latest, root).join(failed.unionByName(unusable), "request_key", "left_anti")
+    found = corrections_from_capture(store, latest, rng.start, rng.end, details)
+    return apply_corrections(store, written_once(found, f"{root}/corrected-values"))
+
+
+def fill_pending(store: Store, latest: DataFrame, rng: BuildRange, root: str) -> Store:
+    """The last stage of a build, with the details that the first stage extracted."""
+    return build_pr_details(store, latest, rng, parsed_details(latest, root))
+
+
+def add_late_rows(store: Store, latest: DataFrame, rng: BuildRange, root: str) -> Store:
     """Last stage: what was captured for items that are no longer pending."""
     batch = complete_story_batch(latest, release_capture_completeness(latest))
     store = load.link_release_stories(load.load_stories(store, batch, rng.as_of), batch)
     store = store_lookups(store, latest.filter(F.col("endpoint") == "dev_status"), rng)
-    return drop_outdated_markers(_fill_stubs(store, latest, rng))
+    return drop_outdated_markers(_fill_stubs(store, latest, rng, parsed_details(latest, root)))
 
 
-def _fill_stubs(store: Store, latest: DataFrame, rng: BuildRange) -> Store:
+def _fill_stubs(store: Store, latest: DataFrame, rng: BuildRange, details: DataFrame) -> Store:
     """Apply captured details to stubs, those marked as not found included; other pull requests stay."""
     stub = F.col("pr_title").isNull()
     filled = load.apply_pr_details(
         store.with_tables(pull_requests=store.pull_requests.filter(stub)),
-        extract.extract_pr_details(latest),
+        details,
         extract.pull_requests_not_found(latest),
         rng.as_of,
     )
@@ -77,12 +94,14 @@ def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """Row count of a stored table and how many rows were added, changed and removed.
 
     Rows with the same id are the same row; link tables are identified by both ids.
-    Copies count one by one.  Both versions are shuffled once, by that key.
+    Copies count one by one.  Both versions are shuffled once, by that key, with a hash of
+    each row's values and of which are NULL instead of the values.
     """
     columns = SCHEMAS[name].names
     key = columns if "processed_at" not in columns and "id" not in columns else columns[:1]
-    both = before.select("*", F.lit(-1).alias("side")).unionByName(after.select("*", F.lit(1).alias("side")))
-    rows = both.repartition(*key).groupBy(*columns).agg(
+    row = F.xxhash64(*columns, *[F.col(name).isNull() for name in columns]).alias("row")
+    both = before.select(*key, row, F.lit(-1).alias("side")).unionByName(after.select(*key, row, F.lit(1).alias("side")))
+    rows = both.repartition(*key).groupBy(*key, "row").agg(
         F.sum("side").alias("more"), F.count_if(F.col("side") == 1).alias("kept")
     )
     items = rows.groupBy(*key).agg(
@@ -110,8 +129,9 @@ def refresh_store(spark: SparkSession, store_root: str, raw: DataFrame, root: st
     corrected values goes to ``corrected-values`` under ``root``.  A refresh that fails
     leaves no new store, and a second one on the same capture changes nothing.
     """
-    log = f"{root.rstrip('/')}/corrected-values"
-    stages = {"corrections": partial(correct_values, log=log), **BUILD_STAGES, "late-rows": add_late_rows}
+    at = {"root": root.rstrip("/")}
+    stages = {"corrections": partial(correct_values, **at), **BUILD_STAGES, "late-rows": partial(add_late_rows, **at)}
+    stages["pr-details"] = partial(fill_pending, **at)
     after = build_store(spark, store_root, raw, root, stages=stages, **options)
     before = read_store(spark, store_root)
     changes = [table_changes(name, before.table(name), after.table(name)) for name in TABLE_NAMES]

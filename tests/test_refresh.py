@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -13,6 +14,7 @@ from deliverylens.sources.store import SCHEMAS, TABLE_NAMES, empty_store, path_e
 
 from .compare import as_multiset
 from .test_load_rules import NOW, capture, issue, page
+from .test_plans import plan_text
 
 DAY = dt.date(2025, 2, 3)
 COMMITS = [{"commit": {"author": {"date": "2025-02-03T01:00:00Z"}}}]
@@ -148,3 +150,13 @@ def test_a_second_refresh_of_odd_tables_changes_nothing(spark, odd_dir, tmp_path
         assert (count, added + changed, removed + changed) == (sum(now.values()), sum((now - old).values()), sum((old - now).values()))
     again = _changes(refresh.refresh_store(spark, new, raw, second))
     assert {name: found for name, (_, found) in again.items()} == dict.fromkeys(TABLE_NAMES, NO_CHANGE)
+
+
+def test_changes_are_found_without_shuffling_values(spark):
+    """Of three made-up projects one stays, one has a value moved to an empty column, and one goes."""
+    rows = [(1, "70", "OAR", "Oar", None, NOW), (2, "71", "KEEL", "Keel", None, NOW), (3, "72", "MAST", "Mast", None, NOW)]
+    before = spark.createDataFrame(rows, SCHEMAS["projects"])
+    after = spark.createDataFrame([rows[0], (2, "71", "KEEL", None, "Keel", NOW)], SCHEMAS["projects"])
+    changes = refresh.table_changes("projects", before, after)
+    assert _changes(changes) == {"projects": (2, (0, 1, 1))}
+    assert not re.search(r"Keys \[\d+\]: [^\n]*project_title", plan_text(changes))
